@@ -13,8 +13,8 @@ from lagwood.columns import TARGET
 from lagwood.models.errors import NoTrainingRows
 from lagwood.operators.metrics import exact_mean
 
-# A combination of standardised features with less variance than this is taken to be constant.
-_COLLINEAR = 1e-13
+# A combination of standardised features that deviates less than this is taken to be constant.
+_COLLINEAR = 1e-10
 
 
 @dataclass(frozen=True)
@@ -37,54 +37,76 @@ class LinearModel:
 
 
 @dataclass(frozen=True)
-class Moments:
-    """Means and covariances of the features and, last, the target."""
+class Design:
+    """The train rows seen through uncorrelated variables of unit variance.
+
+    Those variables are ``(features - centre) @ whitening``. The matrix has no part along which
+    the features are constant, so of all coefficients that predict alike it gives the smallest.
+    ``least_squares`` holds the best level, followed by the best weight of each variable.
+    """
 
     features: tuple[str, ...]
     n_rows: int
-    means: np.ndarray
-    covariance: np.ndarray
+    centre: np.ndarray
+    whitening: np.ndarray
+    least_squares: np.ndarray
+    target_deviation: float
 
     @classmethod
-    def measure(cls, train: DataFrame, features: Sequence[str]) -> Moments:
-        """Aggregate the moments of finite rows in one pass."""
-        names = [*features, TARGET]
-        n_rows, means, varies, matrix = train.agg(
-            F.count("*"),
-            F.array(*map(exact_mean, names)),
-            F.array(*(F.min(name) < F.max(name) for name in names)),
-            F.array(*(F.array(*(F.covar_pop(*sorted([a, b])) for b in names)) for a in names)),
-        ).first()
-        if n_rows == 0:
-            raise NoTrainingRows
-        return cls(tuple(features), n_rows, np.array(means), matrix * np.outer(varies, varies))
-
-    def whitening(self) -> np.ndarray:
-        """Return the map (features, k) from centred features to k uncorrelated unit variables.
+    def measure(cls, train: DataFrame, features: Sequence[str]) -> Design:
+        """Describe stored, finite rows in two aggregations.
 
-        Its columns have no part along which the features are constant, so coefficients that
-        come from it are the smallest of all that predict alike.
+        A lag and the rolling mean are so alike that their covariances lose most digits of their
+        difference. The first pass finds the principal axes, and the second measures along them.
         """
-        covariance = self.covariance[:-1, :-1]
+        n_rows, centre, covariance = _moments(train, [F.col(name) for name in features])
         deviations = np.sqrt(np.diag(covariance))
         units = np.where(deviations > 0, deviations, 1.0)
-        variances, axes = np.linalg.eigh(covariance / np.outer(units, units))
-        varies, axes = variances > _COLLINEAR, axes / units[:, None]
-        directions = axes[:, varies] / np.sqrt(variances[varies])
-        constant, _ = np.linalg.qr(axes[:, ~varies])
-        return directions - constant @ (constant.T @ directions)
-
-    def least_squares_weights(self) -> np.ndarray:
-        """Return the best level, followed by the best weights of the whitened features."""
-        return np.concatenate([self.means[-1:], self.whitening().T @ self.covariance[:-1, -1]])
+        axes = np.linalg.eigh(covariance / np.outer(units, units)).eigenvectors / units[:, None]
+
+        offsets = [F.col(name) - mean for name, mean in zip(features, centre.tolist())]
+        rotated = [sum(x * share for x, share in zip(offsets, axis)) for axis in axes.T.tolist()]
+        _, means, covariance = _moments(train, [*rotated, F.col(TARGET)])
+        among_axes, with_target = covariance[:-1, :-1], covariance[:-1, -1]
+
+        varies = np.sqrt(np.diag(among_axes)) > _COLLINEAR
+        unmix = np.linalg.inv(np.linalg.cholesky(among_axes[np.ix_(varies, varies)]))
+        directions, (constant, _) = axes[:, varies] @ unmix.T, np.linalg.qr(axes[:, ~varies])
+        return cls(
+            tuple(features),
+            n_rows,
+            centre,
+            whitening=directions - constant @ (constant.T @ directions),
+            least_squares=np.concatenate([means[-1:], unmix @ with_target[varies]]),
+            target_deviation=float(np.sqrt(covariance[-1, -1])),
+        )
 
     def model(self, weights: np.ndarray) -> LinearModel:
-        """Turn a level and weights of the whitened features into a model of the raw ones."""
-        coefficients = self.whitening() @ weights[1:]
-        intercept = weights[0] - coefficients @ self.means[:-1]
+        """Turn a level and weights of the whitened variables into a model of the features."""
+        coefficients = self.whitening @ weights[1:]
+        intercept = weights[0] - coefficients @ self.centre
         return LinearModel(float(intercept), dict(zip(self.features, coefficients.tolist())))
 
 
-def fit_least_squares(moments: Moments) -> LinearModel:
+def fit_least_squares(design: Design) -> LinearModel:
     """Minimise the squared error; of several solutions, take the smallest coefficients."""
-    return moments.model(moments.least_squares_weights())
+    return design.model(design.least_squares)
+
+
+def _moments(rows: DataFrame, values: Sequence[Column]) -> tuple[int, np.ndarray, np.ndarray]:
+    """Return the row count, the means and the covariance matrix."""
+    names = [f"v{index}" for index in range(len(values))]
+    n_rows, means, varies, matrix = (
+        rows.select(*values)
+        .toDF(*names)
+        .agg(
+            F.count("*"),
+            F.array(*map(exact_mean, names)),
+            F.array(*(F.min(name) < F.max(name) for name in names)),
+            F.array(*(F.array(*(F.covar_pop(*sorted([a, b])) for b in names)) for a in names)),
+        )
+        .first()
+    )
+    if n_rows == 0:
+        raise NoTrainingRows
+    return n_rows, np.array(means), matrix * np.outer(varies, varies)

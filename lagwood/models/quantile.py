@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lagwood.columns import TARGET
-from lagwood.models.linear import LinearModel, Moments
+from lagwood.models.linear import Design, LinearModel
 
 # A search ends when its loss is within this share of a lower bound on the least loss.
 TOLERANCE = 1e-4
@@ -32,17 +32,16 @@ def pinball_loss(error: Column, quantile: Column | float) -> Column:
 
 
 def fit_quantiles(
-    train: DataFrame, moments: Moments, quantiles: Sequence[float]
+    train: DataFrame, design: Design, quantiles: Sequence[float]
 ) -> list[LinearModel]:
-    """Fit one model per quantile on the stored rows that ``moments`` describes."""
-    start = moments.least_squares_weights()
-    deviation = float(np.sqrt(moments.covariance[-1, -1]))
+    """Fit one model per quantile on the stored rows that ``design`` describes."""
+    start, deviation = design.least_squares, design.target_deviation
     searches = [_Search(q, start[None, :], deviation / 4, 1e-12 * deviation) for q in quantiles]
     for _ in range(_MAX_PASSES):
         active = [search for search in searches if search.smoothing > 0]
         if not active:
-            return [moments.model(search.trials[0]) for search in searches]
-        for search, means in zip(active, _evaluate(train, moments, active)):
+            return [design.model(search.trials[0]) for search in searches]
+        for search, means in zip(active, _evaluate(train, design, active)):
             search.advance(means)
     raise RuntimeError(f"Quantile regression did not settle in {_MAX_PASSES} passes.")
 
@@ -56,9 +55,9 @@ class _Search:
     smoothing: float
     negligible: float
 
-    def sums(self, design: np.ndarray, products: np.ndarray, y: np.ndarray) -> np.ndarray:
+    def sums(self, variables: np.ndarray, products: np.ndarray, y: np.ndarray) -> np.ndarray:
         """Sum what :meth:`advance` needs over some rows, one line per trial."""
-        tilt, error = self.quantile - 0.5, y - self.trials @ design.T
+        tilt, error = self.quantile - 0.5, y - self.trials @ variables.T
         soft = np.sqrt(error * error + self.smoothing**2)
         weight = 0.5 / soft
         pull = tilt + error * weight
@@ -68,7 +67,7 @@ class _Search:
                 tilted + soft.sum(axis=1) / 2,
                 tilted + np.abs(error).sum(axis=1) / 2,
                 (pull * error).sum(axis=1),
-                pull @ design,
+                pull @ variables,
                 (weight * np.square(self.smoothing / soft)) @ products,
                 weight @ products,
             ]
@@ -94,25 +93,25 @@ class _Search:
         self.trials = current + np.vstack([np.outer(_STEP_LENGTHS, newton), cautious])
 
 
-def _evaluate(train: DataFrame, moments: Moments, searches: Sequence[_Search]) -> list[np.ndarray]:
+def _evaluate(train: DataFrame, design: Design, searches: Sequence[_Search]) -> list[np.ndarray]:
     """Average every search's sums over all rows, in one pass."""
-    centre, whitening = moments.means[:-1], moments.whitening()
+    centre, whitening = design.centre, design.whitening
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             *x, y = (column.to_numpy() for column in batch.columns)
-            design = np.column_stack([np.ones(len(y)), (np.column_stack(x) - centre) @ whitening])
-            products = (design[:, :, None] * design[:, None, :]).reshape(len(y), -1)
-            sums = np.concatenate([search.sums(design, products, y) for search in searches])
+            variables = np.insert((np.column_stack(x) - centre) @ whitening, 0, 1.0, axis=1)
+            products = (variables[:, :, None] * variables[:, None, :]).reshape(len(y), -1)
+            sums = np.concatenate([search.sums(variables, products, y) for search in searches])
             yield pa.record_batch({"slot": np.arange(sums.size), "amount": sums.ravel()})
 
     totals = (
-        train.select(*moments.features, TARGET)
+        train.select(*design.features, TARGET)
         .mapInArrow(partial_sums, "slot bigint, amount double")
         .groupBy("slot")
         .agg(F.sum("amount"))
         .collect()
     )
     ends = np.cumsum([len(search.trials) for search in searches])
-    means = np.array([amount for _, amount in sorted(totals)]) / moments.n_rows
+    means = np.array([amount for _, amount in sorted(totals)]) / design.n_rows
     return np.split(means.reshape(ends[-1], -1), ends[:-1])

@@ -108,4 +108,4 @@ def daily_means(transactions: DataFrame, time: str, amount: str) -> DataFrame:
 
 
 def _has_no_date_text() -> Column:
-    return F.coalesce(F.trim("date_text"), F.lit("")) == ""
+    return F.col("ts").isNull() & (F.coalesce(F.trim("date_text"), F.lit("")) == "")

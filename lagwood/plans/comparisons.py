@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lagwood.columns import OUTCOME, SERIES, TARGET
 from lagwood.models.boosting import BoostingSettings, fit_boosted_trees
-from lagwood.models.linear import Moments, fit_least_squares
+from lagwood.models.linear import Design, fit_least_squares
 from lagwood.models.quantile import fit_quantiles, pinball_loss
 from lagwood.models.serving import with_outcome
 from lagwood.models.training import fit_forest
@@ -35,10 +35,10 @@ def baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def linear_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the plain linear model that the forest should beat, and score it on the same rows."""
     samples = Samples.prepare(spark, data_dir)
-    moments = Moments.measure(samples.train, samples.features)
-    model = fit_least_squares(moments)
+    design = Design.measure(samples.train, samples.features)
+    model = fit_least_squares(design)
     scored = with_outcome(samples.test.withColumn("predicted", model.prediction))
-    n_train = F.lit(moments.n_rows).cast("bigint").alias("n_train")
+    n_train = F.lit(design.n_rows).cast("bigint").alias("n_train")
     return regression_metrics(scored).select(
         n_train, F.col("n").alias("n_test"), *model.as_columns(), "mse", "r2"
     )
@@ -47,9 +47,9 @@ def linear_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 def tail_quantile_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the 5%, 50% and 95% quantiles of the price change, and check their test coverage."""
     samples = Samples.prepare(spark, data_dir)
-    moments = Moments.measure(samples.train, samples.features)
+    design = Design.measure(samples.train, samples.features)
     quantiles = [percent / 100 for percent in TAIL_PERCENTS]
-    models = fit_quantiles(samples.train, moments, quantiles)
+    models = fit_quantiles(samples.train, design, quantiles)
 
     reports = []
     for percent, quantile, model in zip(TAIL_PERCENTS, quantiles, models):

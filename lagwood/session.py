@@ -20,12 +20,14 @@ PLANNER_DEFAULTS = {
 }
 
 
-def create_session(master: str | None = None, **settings: str) -> SparkSession:
+def create_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Return a session for the jobs; without ``master``, the submit command decides."""
     builder = SparkSession.builder.appName("lagwood").config("spark.ui.enabled", "false")
     if master:
         builder = builder.master(master)
-    spark = builder.config(map=settings).getOrCreate()
+    spark = builder.config(map=dict(settings or {})).getOrCreate()
     apply_defaults(spark, PLANNER_DEFAULTS)
     return spark
 

@@ -53,10 +53,15 @@ class SchemaError(ValueError):
     """An input lacks a required column, or holds it in an unusable type."""
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Return where a table lies."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the declared columns of a table, failing at once if the table does not have them."""
     apply_defaults(spark, PLANNER_DEFAULTS)
-    return conform(spark.read.parquet(f"{data_dir}/{name}.parquet"), SCHEMAS[name], name)
+    return conform(spark.read.parquet(table_path(data_dir, name)), SCHEMAS[name], name)
 
 
 def conform(rows: DataFrame, schema: str, name: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from lagwood.session import apply_defaults
 from lagwood.sources.keyed_table import KeyedTable
-from lagwood.workspace import complete_subfolders, mark_complete, stage
+from lagwood.workspace import complete_subfolders, make_folder, mark_complete, stage
 
 # Nothing is ever too late for these streams, so their state has no bound and belongs on disk.
 STATE_DEFAULTS = {
@@ -40,6 +40,7 @@ class Inbox:
 
     def stream(self) -> DataFrame:
         """Return all past and future deliveries as a stream."""
+        make_folder(self.spark, self.folder)
         reader = self.spark.readStream.schema(self.schema)
         return reader.parquet(self.folder, recursiveFileLookup=True)
 

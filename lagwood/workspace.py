@@ -54,6 +54,12 @@ def freeze(summary: DataFrame) -> DataFrame:
     return summary.checkpoint()
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder unless it exists."""
+    filesystem, path = _locate(spark, folder)
+    filesystem.mkdirs(path)
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Tell whether a file or folder exists."""
     filesystem, path = _locate(spark, location)
