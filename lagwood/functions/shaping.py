@@ -22,6 +22,11 @@ def names_where(test: Callable[[Column], Column], columns: Iterable[str]) -> Col
     return F.array_compact(F.array(*(F.when(test(F.col(name)), name) for name in columns)))
 
 
+def doubles(values: Iterable[float]) -> Column:
+    """Return a literal array of finite doubles, sent to the JVM in a single call."""
+    return F.expr(f"array({', '.join(f'{float(value)!r}D' for value in values)})")
+
+
 def each_index(count: Column | int) -> Column:
     """Repeat the row for every index from 0 below ``count``, which must be positive."""
     return F.explode(F.sequence(F.lit(0), F.lit(count) - 1))

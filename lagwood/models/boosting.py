@@ -20,8 +20,7 @@ from lagwood.columns import BASE_FEATURES, SERIES, TARGET
 from lagwood.functions.numeric import signed_log
 from lagwood.models import cells
 from lagwood.models.errors import NoTrainingRows
-from lagwood.models.training import bin_rows
-from lagwood.workspace import shared_root, stage
+from lagwood.workspace import stage
 
 _TO_PRICE_UNITS = "SELECT *, signum(prediction) * expm1(abs(prediction)) AS predicted FROM __THIS__"
 
@@ -46,19 +45,12 @@ def fit_boosted_trees(
     n_rows = train.count()
     if n_rows == 0:
         raise NoTrainingRows
-    rows = train.select(
-        *features,
-        signed_log(TARGET).alias("label"),
-        F.lit(1.0).alias("weight"),
-        cells.row_hash(identity, settings.seed),
-    )
-    binned, _ = bin_rows(rows, features, n_rows)
-    if binned is not None:
-        means = (F.avg(name).alias(name) for name in [*features, "label"])
-        rows = stage(binned.groupBy("cell").agg(*means, F.sum("weight").alias("weight")))
+    label = signed_log(TARGET).alias("label")
+    rows = train.select(*features, label, cells.row_hash(identity, settings.seed))
+    binned, _ = cells.bin_rows(rows, features, n_rows)
+    means = (F.avg(name).alias(name) for name in [*features, "label"])
+    summary = stage(binned.groupBy("cell").agg(*means, F.count("*").alias("weight")))
 
-    # Spark ML cuts its own long lineage with checkpoints once it has a folder for them.
-    shared_root(train.sparkSession)
     trees = GBTRegressor(
         weightCol="weight",
         maxIter=settings.n_trees,
@@ -69,4 +61,5 @@ def fit_boosted_trees(
         seed=settings.seed,
     )
     assembler = VectorAssembler(inputCols=features, outputCol="features")
-    return Pipeline(stages=[assembler, trees, SQLTransformer(statement=_TO_PRICE_UNITS)]).fit(rows)
+    in_price_units = SQLTransformer(statement=_TO_PRICE_UNITS)
+    return Pipeline(stages=[assembler, trees, in_price_units]).fit(summary)

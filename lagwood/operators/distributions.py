@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lagwood.functions.numeric import is_finite
 from lagwood.functions.shaping import each_index
-from lagwood.operators.groups import Groups
+from lagwood.operators.groups import Groups, look_up
 from lagwood.workspace import freeze, stage
 
 RESIDUAL_BINS = 50
@@ -81,7 +81,7 @@ def binned_density_curve(rows: DataFrame, column: str) -> DataFrame:
     """
     values = stage(rows.select(column).where(is_finite(column)))
     totals = values.agg(*(total.alias(name) for name, total in _curve_totals(column).items()))
-    described = Groups.bounded(values, ()).attach(freeze(_with_bandwidth(totals))).rows
+    described = look_up(values, freeze(_with_bandwidth(totals)), on=())
     cell = F.floor((F.col(column) - F.col("least")) / F.col("bandwidth") * _CELLS_PER_BANDWIDTH)
     cells = described.groupBy(*_CURVE_FACTS, cell).agg(
         F.avg(column).alias("centre"), F.count("*").alias("weight")

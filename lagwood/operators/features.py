@@ -24,6 +24,7 @@ from lagwood.functions.numeric import (
     percent_change,
 )
 from lagwood.functions.shaping import names_where
+from lagwood.operators.feeds import dated
 from lagwood.operators.groups import Groups, top_rows
 from lagwood.operators.sequences import (
     Sequences,
@@ -32,13 +33,13 @@ from lagwood.operators.sequences import (
     last_known,
     next_known,
     position,
+    previous,
 )
 
 
 def dated_signal(readings: Groups) -> Groups:
     """Leave out the readings without a time, and read NaN as missing."""
-    dated = readings.where(F.col("ts").isNotNull())
-    return dated.with_columns(data_value=nan_to_null("data_value"))
+    return readings.map(dated).with_columns(data_value=nan_to_null("data_value"))
 
 
 def order_signal(readings: Groups, tiebreak: Sequence[str] = ("reading_id",)) -> Sequences:
@@ -123,11 +124,11 @@ def match_prices(signal: Groups, quotes: DataFrame) -> Sequences:
 
     The change is taken between successive pairs, so it skips quotes without a reading.
     """
-    matched = signal.join(quotes.withColumn("price", nan_to_null("price")), on=["ts"])
+    prices = dated(quotes).withColumn("price", nan_to_null("price"))
+    matched = signal.gather().join(prices, on=["ts"])
     return (
         Sequences.ordered(matched, "ts", "reading_id", "quote_id")
-        .with_running(row_idx=position())
-        .with_lags("price", ["previous_price"])
+        .with_running(row_idx=position(), previous_price=previous(F.col("price")))
         .with_columns(price_change=difference(F.col("price"), F.col("previous_price")))
     )
 
@@ -167,12 +168,12 @@ def latest_readings(readings: DataFrame, keys: Sequence[str] = SERIES) -> DataFr
     These are its last five known and its last five missing readings. Reducing such a result
     together with any new readings equals reducing the whole history.
     """
-    dated = readings.where(F.col("ts").isNotNull()).select(
-        *keys, "reading_id", "ts", nan_to_null("data_value").alias("data_value")
+    value = nan_to_null("data_value")
+    flagged = dated(readings).select(
+        *keys, "reading_id", "ts", value.alias("data_value"), value.isNull().alias("missing")
     )
-    flagged = dated.withColumn("missing", F.col("data_value").isNull())
     newest_first = [F.desc("ts"), F.desc("reading_id")]
-    return top_rows(flagged, [*keys, "missing"], newest_first, len(LAGS)).select(dated.columns)
+    return top_rows(flagged, [*keys, "missing"], newest_first, len(LAGS)).drop("missing", "rank")
 
 
 def upcoming_features(readings: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:

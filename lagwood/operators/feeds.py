@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from lagwood.columns import SERIES
 from lagwood.functions.dates import start_of_day
 from lagwood.functions.numeric import is_finite, nan_to_null
+from lagwood.functions.shaping import once
 from lagwood.operators.groups import Groups
 from lagwood.operators.sequences import Sequences, position
 
@@ -29,6 +30,11 @@ def as_lines(readings: DataFrame, quotes: DataFrame) -> DataFrame:
     return signal.unionByName(lines(quotes, "price", "quote_id", "price"))
 
 
+def dated(lines: DataFrame) -> DataFrame:
+    """Return the lines that have a time, without parsing it again for the test."""
+    return lines.withColumn("ts", once(F.col("ts"))).where(F.col("ts").isNotNull())
+
+
 def undated_lines(lines: DataFrame) -> DataFrame:
     """Return the lines without a readable date, with the ``reason``."""
     reason = F.when(_has_no_date_text(), "missing_date").otherwise("bad_date")
@@ -62,7 +68,7 @@ def number_by_time(lines: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
 def match_coverage(lines: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     """Count what matching the feeds on time keeps, loses and multiplies, without matching them."""
     per_time = (
-        lines.where(F.col("ts").isNotNull())
+        dated(lines)
         .groupBy(*keys, "ts")
         .agg(
             F.count_if(F.col("feed") == "signal").alias("readings"),
@@ -87,7 +93,7 @@ def newest_values(rows: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     A row holds a reading, a quote or both, so earlier results can be merged with new lines.
     """
     return (
-        rows.where(F.col("ts").isNotNull())
+        dated(rows)
         .groupBy(*keys, "ts")
         .agg(
             F.max("reading_id").alias("reading_id"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lagwood.functions.shaping import once
 from lagwood.operators.groups import Groups
 
 # English month names. Any beginning of three letters or more stands for the month.
@@ -50,6 +51,7 @@ def parse_free_form(files: Groups, column: str) -> DataFrame:
         files.with_columns(_text=tidy)
         .with_columns(_date=_date_words(F.col("_text")))
         .with_columns(_parts=F.split("_date", " "), _shape=_shape_of(F.col("_date")))
+        .with_columns(_clock=once(_time_of_day(F.col("_text"))))
         .with_totals(_votes=F.sum(vote))
     )
     votes = F.col("_votes")
@@ -58,9 +60,9 @@ def parse_free_form(files: Groups, column: str) -> DataFrame:
     parsed = F.col("ts").isNotNull()
     return (
         voted.rows.withColumn("layout", layout)
-        .withColumn("ts", _midnight() + _time_of_day(F.col("_text")))
+        .withColumn("ts", _midnight() + F.col("_clock"))
         .select(
-            *files.light.columns,
+            *files.columns,
             "ts",
             F.when(parsed, F.col("layout")).alias("layout"),
             (parsed & open_order & (votes == 0) & (first != second)).alias("guessed"),

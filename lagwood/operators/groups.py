@@ -14,58 +14,71 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lagwood.session import parallelism
+from lagwood.session import parallelism, tasks_for
 from lagwood.workspace import freeze, stage
 
-HEAVY_ROWS_SETTING = "spark.lagwood.heavyGroupRows"
-DEFAULT_HEAVY_ROWS = 65_536
+# A group is heavy above this many rows, if it also exceeds this part of an even task's rows.
+HEAVY_ROWS_SETTING = "spark.lagwood.heavyGroup.minRows"
+HEAVY_SHARE_SETTING = "spark.lagwood.heavyGroup.minTaskShare"
 
 
 def heavy_threshold(spark: SparkSession) -> int:
     """Return the size up to which a group is always left to a single task."""
-    return int(spark.conf.get(HEAVY_ROWS_SETTING, str(DEFAULT_HEAVY_ROWS)))
+    return int(spark.conf.get(HEAVY_ROWS_SETTING, "65536"))
 
 
 @dataclass(frozen=True)
-class HeavyKeys:
-    """The hashes of the keys of the heavy groups, and how many rows those hold together."""
+class Census:
+    """Which groups of a table are heavy, by the hash of their key, and how large both sides are."""
 
     keys: tuple[str, ...]
-    hashes: tuple[int, ...] = ()
-    n_rows: int = 0
+    heavy_hashes: tuple[int, ...] = ()
+    heavy_rows: int = 0
+    light_rows: int | None = None
 
     @classmethod
-    def measure(cls, rows: DataFrame, keys: Sequence[str]) -> HeavyKeys:
-        """Find the heavy groups with one pre-aggregated count over the key columns.
+    def take(cls, rows: DataFrame, keys: Sequence[str]) -> Census:
+        """Count the groups with one pre-aggregated pass over the key columns.
 
-        At most two groups per task are named, which bounds everything that is later broadcast
-        for them. Any further group has at most half the rows of an average task.
+        A group is heavy if it is large and would overfill a task. At most two groups per task
+        are named, which bounds everything that is later broadcast for them.
         """
-        spark = rows.sparkSession
+        spark, n = rows.sparkSession, F.col("n")
+        n_tasks = parallelism(spark)
+        # The groups below the threshold are summed up in one row without a hash.
         largest = (
             rows.groupBy(_group_hash(keys).alias("hash"))
             .agg(F.count("*").alias("n"))
-            .where(F.col("n") > heavy_threshold(spark))
-            .orderBy(F.desc("n"), "hash")
-            .take(2 * parallelism(spark))
+            .groupBy(F.when(n > heavy_threshold(spark), F.col("hash")).alias("hash"))
+            .agg(F.sum(n).alias("n"))
+            .orderBy(F.isnotnull("hash"), n.desc(), "hash")
+            .take(2 * n_tasks)
         )
-        return cls(tuple(keys), tuple(row.hash for row in largest), sum(row.n for row in largest))
+        total = sum(row.n for row in largest)
+        limit = float(spark.conf.get(HEAVY_SHARE_SETTING, "1")) * total / n_tasks
+        heavy = [row for row in largest if row.hash is not None and row.n > limit]
+        heavy_rows = sum(row.n for row in heavy)
+        return cls(tuple(keys), tuple(row.hash for row in heavy), heavy_rows, total - heavy_rows)
 
     def divide(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         """Return the rows of the light groups, and those of the heavy groups if there are any."""
-        if not self.hashes:
+        if not self.heavy_hashes:
             return rows, None
-        is_heavy = _group_hash(self.keys).isin(*self.hashes)
+        is_heavy = _group_hash(self.keys).isin(*self.heavy_hashes)
         return rows.where(~is_heavy), rows.where(is_heavy)
 
 
 @dataclass(frozen=True)
 class Groups:
-    """A table grouped by key, with the rows of light and of heavy groups held apart."""
+    """A table grouped by key, with the rows of light and of heavy groups held apart.
+
+    ``gathered`` tells that each light group already lies in one partition.
+    """
 
     light: DataFrame
     heavy: DataFrame | None
-    heavy_keys: HeavyKeys
+    census: Census
+    gathered: bool
 
     @staticmethod
     def of(rows: DataFrame, keys: Sequence[str], sized_by: DataFrame | None = None) -> Groups:
@@ -73,18 +86,23 @@ class Groups:
 
         ``sized_by`` is a table with the same keys to count in place of ``rows``.
         """
-        heavy_keys = HeavyKeys.measure(rows if sized_by is None else sized_by, keys)
-        return Groups(*heavy_keys.divide(rows), heavy_keys)
+        census = Census.take(rows if sized_by is None else sized_by, keys)
+        return Groups(*census.divide(rows), census, gathered=False)
 
     @staticmethod
     def bounded(rows: DataFrame, keys: Sequence[str]) -> Groups:
         """Group rows whose groups are small by construction, without counting them."""
-        return Groups(rows, None, HeavyKeys(tuple(keys)))
+        return Groups(rows, None, Census(tuple(keys)), gathered=False)
 
     @property
     def keys(self) -> tuple[str, ...]:
         """The grouping columns."""
-        return self.heavy_keys.keys
+        return self.census.keys
+
+    @property
+    def columns(self) -> list[str]:
+        """The names of all columns."""
+        return self.light.columns
 
     @property
     def rows(self) -> DataFrame:
@@ -110,49 +128,57 @@ class Groups:
         """Add or replace columns that depend on their own row only."""
         return self.map(lambda rows: rows.withColumns(columns))
 
+    def gather(self) -> Self:
+        """Bring each light group together, in one shuffle for all later per-group steps.
+
+        The number of tasks follows the row count. Left to itself, Spark would go by the bytes of
+        these narrow rows and leave cores idle during the costly steps after the shuffle.
+        """
+        if self.gathered or not self.keys or self.census.light_rows is None:
+            return self
+        n_tasks = tasks_for(self.light.sparkSession, self.census.light_rows)
+        return replace(self, light=self.light.repartition(n_tasks, *self.keys), gathered=True)
+
     def staged(self, *columns: str) -> Groups:
         """Compute the keys and the given columns once, for several steps to read."""
-        unordered = Groups(self.light, self.heavy, self.heavy_keys)
+        unordered = Groups(self.light, self.heavy, self.census, gathered=False)
         return unordered.map(lambda rows: stage(rows.select(*self.keys, *columns)))
 
     def distinct(self, *identity: str) -> Self:
-        """Keep one of the rows of a group that agree in ``identity``.
-
-        Light groups are brought together first, so that later per-group steps need no further
-        shuffle. Copies in heavy groups are reduced before theirs.
-        """
-        together = replace(self, light=self.light.repartition(*self.keys)) if self.keys else self
-        return together.map(lambda rows: rows.dropDuplicates([*self.keys, *identity]))
+        """Keep one of the rows of a group that agree in ``identity``."""
+        return self.gather().map(lambda rows: rows.dropDuplicates([*self.keys, *identity]))
 
     def with_totals(self, **aggregates: Column) -> Self:
         """Add aggregates over the whole group to each of its rows."""
-        group = Window.partitionBy(*self.keys)
-        light = self.light.withColumns({n: total.over(group) for n, total in aggregates.items()})
+        groups, group = self.gather(), Window.partitionBy(*self.keys)
+        light = groups.light.withColumns({n: total.over(group) for n, total in aggregates.items()})
         if self.heavy is None:
-            return replace(self, light=light)
+            return replace(groups, light=light)
         named = [total.alias(name) for name, total in aggregates.items()]
         totals = freeze(self.heavy.groupBy(*self.keys).agg(*named))
-        return replace(self, light=light, heavy=look_up(self.heavy, totals, self.keys))
+        return replace(groups, light=light, heavy=look_up(self.heavy, totals, self.keys))
 
     def attach(self, facts: DataFrame) -> Self:
         """Join a table with at most one row per group; groups that it lacks are dropped."""
-        light_facts, heavy_facts = self.heavy_keys.divide(facts)
+        light_facts, heavy_facts = self.census.divide(facts)
         heavy = None if self.heavy is None else look_up(self.heavy, heavy_facts, self.keys)
         return replace(self, light=_join_facts(self.light, light_facts, self.keys), heavy=heavy)
 
     def join(self, other: DataFrame, on: Sequence[str]) -> Groups:
         """Inner-join another large table on the keys and the further columns ``on``."""
-        light_other, heavy_other = self.heavy_keys.divide(other)
+        light_other, heavy_other = self.census.divide(other)
         columns = [*self.keys, *on]
-        light = self.light.join(light_other, columns)
-        if self.heavy is None:
-            return Groups(light, None, self.heavy_keys)
-        heavy = self.heavy.join(heavy_other, columns).select(light.columns)
-        return Groups(light, heavy, self.heavy_keys)
+        light, heavy = self.light.join(light_other, columns), None
+        if self.heavy is not None:
+            heavy = self.heavy.join(heavy_other, columns).select(light.columns)
+        return Groups(light, heavy, self.census, self.gathered)
 
 
 def look_up(rows: DataFrame, summary: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Join a summary of the heavy groups, whose size is bounded by the number of tasks."""
+    """Join a summary with a row per heavy group or block, of which there are a few per task.
+
+    Without columns to join ``on``, the summary is a single row.
+    """
     return _join_facts(rows, F.broadcast(summary) if on else summary, on)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lagwood.columns import TARGET
 from lagwood.functions.numeric import difference, is_finite
-from lagwood.operators.sequences import Sequences
+from lagwood.operators.sequences import Sequences, previous
 from lagwood.operators.splits import is_test, is_train
 
 
@@ -53,7 +53,7 @@ def naive_predictions(split: Sequences) -> DataFrame:
     learned = F.when(is_train(), F.col(TARGET))
     history = (
         split.where(is_finite(TARGET))
-        .with_lags(TARGET, ["previous"])
+        .with_running(previous=previous(F.col(TARGET)))
         .with_totals(mean=F.avg(learned), least=F.min(learned), greatest=F.max(learned))
     )
     # Clamping keeps the mean of equal values from drifting off them.

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lagwood.functions.normal import normal_quantile
 from lagwood.functions.numeric import is_finite
+from lagwood.functions.shaping import doubles, once
 from lagwood.operators.correlation import fit_lines
 from lagwood.operators.groups import Groups
 from lagwood.operators.sequences import Sequences, group_size, position
@@ -90,10 +91,11 @@ def normal_qq_points(groups: Groups, column: str, tiebreak: Sequence[str]) -> Da
     return (
         rank_values(groups, column, tiebreak)
         .withColumn("p", probability)
+        .withColumn("theoretical", normal_quantile(F.col("p")))
         .select(
             *groups.keys,
             rank.alias("position"),
-            normal_quantile(F.col("p")).alias("theoretical"),
+            once(F.col("theoretical")).alias("theoretical"),
             F.col(column).alias("observed"),
         )
     )
@@ -107,7 +109,7 @@ def normal_qq_line(points: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 def normal_qq_curve_approx(rows: DataFrame, column: str, steps: int = 1000) -> DataFrame:
     """Return a Q-Q curve of ``steps - 1`` points for a whole table, from one sketch."""
-    shares = F.expr(f"array({', '.join(f'{point / steps}D' for point in range(1, steps))})")
+    shares = doubles(point / steps for point in range(1, steps))
     sketched = rows.where(is_finite(column)).agg(
         F.count("*").alias("n"),
         F.percentile_approx(column, shares, _CURVE_ACCURACY).alias("quantiles"),

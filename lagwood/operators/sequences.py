@@ -36,8 +36,8 @@ class Running:
     across: Callable[[str, WindowSpec], Column]
     """What a block takes from the others, given the summaries' column and ordered window."""
 
-    merge: Callable[[Column, Column], Column] = F.coalesce
-    """The final value, given the results of ``within`` and ``across``."""
+    merge: Callable[[Column, Column, WindowSpec], Column]
+    """The final value, given the results of ``within`` and ``across`` and the block's window."""
 
 
 def position() -> Running:
@@ -46,7 +46,7 @@ def position() -> Running:
         within=lambda rows: F.row_number().over(rows).cast("bigint") - 1,
         summary=lambda _: F.count("*"),
         across=lambda count, blocks: F.sum(count).over(_so_far(blocks)) - F.col(count),
-        merge=lambda inside, offset: inside + offset,
+        merge=lambda inside, offset, _: inside + offset,
     )
 
 
@@ -56,7 +56,17 @@ def group_size() -> Running:
         within=lambda rows: F.count("*").over(_all(rows)),
         summary=lambda _: F.count("*"),
         across=lambda count, blocks: F.sum(count).over(_all(blocks)),
-        merge=lambda _, total: total,
+        merge=_carry_alone,
+    )
+
+
+def previous(value: Column) -> Running:
+    """The value in the row before, null or not."""
+    return Running(
+        within=lambda rows: F.lag(value).over(rows),
+        summary=lambda order: F.max_by(value, order),
+        across=lambda last, blocks: F.lag(last).over(blocks),
+        merge=lambda lag, carry, rows: F.when(F.row_number().over(rows) > 1, lag).otherwise(carry),
     )
 
 
@@ -66,6 +76,7 @@ def last_known(value: Column) -> Running:
         within=lambda rows: F.last(value, ignorenulls=True).over(_so_far(rows)),
         summary=lambda order: F.max_by(value, F.when(value.isNotNull(), order)),
         across=lambda known, blocks: F.last(known, ignorenulls=True).over(_earlier(blocks)),
+        merge=_carry_if_null,
     )
 
 
@@ -75,7 +86,7 @@ def first_known(value: Column) -> Running:
         within=lambda rows: F.first(value, ignorenulls=True).over(_all(rows)),
         summary=lambda order: F.min_by(value, F.when(value.isNotNull(), order)),
         across=lambda known, blocks: F.first(known, ignorenulls=True).over(_all(blocks)),
-        merge=lambda _, first: first,
+        merge=_carry_alone,
     )
 
 
@@ -85,7 +96,7 @@ def running_max(value: Column) -> Running:
         within=lambda rows: F.max(value).over(_so_far(rows)),
         summary=lambda _: F.max(value),
         across=lambda greatest, blocks: F.max(greatest).over(_earlier(blocks)),
-        merge=F.greatest,
+        merge=lambda inside, carry, _: F.greatest(inside, carry),
     )
 
 
@@ -96,6 +107,7 @@ def next_known(name: str) -> Running:
         within=lambda rows: F.coalesce(value, _following_known(name, rows)),
         summary=lambda order: F.min_by(value, F.when(value.isNotNull(), order)),
         across=_following_known,
+        merge=_carry_if_null,
     )
 
 
@@ -112,14 +124,14 @@ class Sequences(Groups):
         The blocks are written out because range partitioning samples its bounds, and the
         summaries must describe the very blocks that later steps read.
         """
-        heavy = groups.heavy
+        groups, heavy = groups.gather(), groups.heavy
         if heavy is not None:
             spark = heavy.sparkSession
-            wanted = math.ceil(_BLOCKS_PER_TASK * groups.heavy_keys.n_rows / heavy_threshold(spark))
+            wanted = math.ceil(_BLOCKS_PER_TASK * groups.census.heavy_rows / heavy_threshold(spark))
             n_blocks = min(wanted, _BLOCKS_PER_TASK * parallelism(spark))
             ranges = heavy.repartitionByRange(n_blocks, *groups.keys, *order)
             heavy = stage(ranges.withColumn(_BLOCK, F.spark_partition_id()))
-        return Sequences(groups.light, heavy, groups.heavy_keys, order)
+        return Sequences(groups.light, heavy, groups.census, groups.gathered, order)
 
     def with_running(self, **functions: Running) -> Sequences:
         """Add window functions of the ordered group as columns."""
@@ -137,7 +149,8 @@ class Sequences(Groups):
         )
         block = self._window(*self._block_keys)
         merged = {
-            name: f.merge(f.within(block), F.col(f"_carry_{name}")) for name, f in functions.items()
+            name: f.merge(f.within(block), F.col(f"_carry_{name}"), block)
+            for name, f in functions.items()
         }
         heavy = self._with_carry(carried).withColumns(merged).drop(*carries)
         return replace(self, light=light, heavy=heavy)
@@ -194,6 +207,14 @@ class Sequences(Groups):
         return Window.partitionBy(*self.keys).orderBy(_BLOCK)
 
 
+def _carry_alone(inside: Column, carry: Column, rows: WindowSpec) -> Column:
+    return carry
+
+
+def _carry_if_null(inside: Column, carry: Column, rows: WindowSpec) -> Column:
+    return F.coalesce(inside, carry)
+
+
 def _following_known(name: str, window: WindowSpec) -> Column:
     """Look ahead in linear time; a frame that runs to the end of the group is quadratic."""
     return F.expr(f"lead(`{name}`) IGNORE NULLS").over(window)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lagwood.columns import TARGET
+from lagwood.columns import BASE_FEATURES, TARGET
 from lagwood.functions.numeric import all_finite, is_finite
 from lagwood.functions.shaping import names_where
 from lagwood.operators.sequences import Sequences, group_size, position
@@ -50,7 +50,7 @@ def is_test() -> Column:
     return F.col("split") == "test"
 
 
-def is_usable(features: Sequence[str]) -> Column:
+def is_usable(features: Sequence[str] = BASE_FEATURES) -> Column:
     """True for rows whose features and target are all finite, as a model needs them."""
     return all_finite([*features, TARGET])
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lagwood.columns import FEATURE_SETS
 from lagwood.operators.archives import METRIC_FIELDS, compare_feature_sets, parse_metrics
-from lagwood.sources.files import ARCHIVE_LEVELS, read_files, unpack_files
+from lagwood.sources.files import METRICS
 from lagwood.sources.outputs import Outputs
 from lagwood.sources.tables import read_table
 from lagwood.workspace import stage
@@ -20,12 +20,11 @@ def metrics_json_read(
 ) -> DataFrame:
     """Read archived metrics files, indented or not, into one typed table.
 
-    Unpacks the files to ``archives``, and writes the malformed ones to ``quarantine``.
+    Reads them from a folder of JSON files, and writes the malformed ones to ``quarantine``.
     """
     outputs = Outputs.open(spark, output_dir, "metrics_json_read")
-    folder = outputs.path("archives")
-    unpack_files(read_table(spark, data_dir, "metric_files"), folder, ARCHIVE_LEVELS)
-    metrics = stage(parse_metrics(read_files(spark, folder, ARCHIVE_LEVELS)))
+    folder = METRICS.unpack(read_table(spark, data_dir, "metric_files"))
+    metrics = stage(parse_metrics(METRICS.read(spark, folder)))
     outputs.table("quarantine", metrics.where(F.col("status") != "ok").select(*_FILE, "content"))
     return metrics.select(*_FILE, "status", *METRIC_FIELDS)
 

@@ -9,6 +9,7 @@ from lagwood.columns import FEATURE_TABLE, SERIES
 from lagwood.functions.dates import timestamp
 from lagwood.operators.feeds import (
     audit_dates,
+    dated,
     match_coverage,
     newest_values,
     number_by_time,
@@ -31,11 +32,11 @@ def feed_date_validation(
     Writes the lines with a typed time to ``dated_lines`` and the others to ``quarantine``.
     """
     lines = Feeds.read(spark, data_dir).lines
-    dated, undated = Outputs.open(spark, output_dir, "feed_date_validation").tables(
-        dated_lines=lines.where(F.col("ts").isNotNull()).drop("date_text"),
+    readable, quarantined = Outputs.open(spark, output_dir, "feed_date_validation").tables(
+        dated_lines=dated(lines).drop("date_text"),
         quarantine=undated_lines(lines),
     )
-    return audit_dates(dated.unionByName(undated, allowMissingColumns=True))
+    return audit_dates(readable.unionByName(quarantined, allowMissingColumns=True))
 
 
 def time_sort(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +104,7 @@ def refresh_features(table: KeyedTable, history: Feeds, delivery: Feeds) -> None
 
     One late line can renumber all later rows of its series, so a series is replaced whole.
     """
-    touched = stage(delivery.lines.where(F.col("ts").isNotNull()).select(*SERIES).distinct())
+    touched = stage(dated(delivery.lines).select(*SERIES).distinct())
     affected = Feeds(
         history.signal.join(touched, list(SERIES), "left_semi"),
         history.price.join(touched, list(SERIES), "left_semi"),

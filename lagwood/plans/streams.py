@@ -69,9 +69,12 @@ def score_stream(
 ) -> DataFrame:
     """Answer requests as they arrive, appending to ``responses`` and resuming after a stop."""
     outputs = Outputs.open(spark, output_dir, "score_stream")
-    forest, responses = Registry(spark, data_dir).forest(model_name), outputs.path("responses")
-    backfill = Backfill.in_halves(data_dir, outputs, ["score_requests"], by="received_at")
-    backfill.run(lambda requests: scoring.answer_every_request(requests, forest, responses))
+    registry, responses = Registry(spark, data_dir), outputs.path("responses")
+
+    def service(requests: DataFrame) -> DataStreamWriter:
+        return scoring.answer_every_request(requests, registry.forest(model_name), responses)
+
+    Backfill.in_halves(data_dir, outputs, ["score_requests"], by="received_at").run(service)
     return spark.read.parquet(responses).drop("payload")
 
 
@@ -129,11 +132,15 @@ def forecast_stream(
 ) -> DataFrame:
     """Keep the table ``forecasts`` current as signal lines arrive, late ones included."""
     outputs = Outputs.open(spark, output_dir, "forecast_stream")
-    forest = Registry(spark, data_dir).forest(model_name)
+    registry = Registry(spark, data_dir)
     history = KeyedTable(spark, outputs.path("history"), SERIES)
     forecasts = KeyedTable(spark, outputs.path("forecasts"), SERIES)
-    backfill = Backfill.in_halves(data_dir, outputs, ["signal_readings"], by="received_at")
-    backfill.run(lambda signal: series.keep_forecasts_current(signal, forest, history, forecasts))
+
+    def service(signal: DataFrame) -> DataStreamWriter:
+        forest = registry.forest(model_name)
+        return series.keep_forecasts_current(signal, forest, history, forecasts)
+
+    Backfill.in_halves(data_dir, outputs, ["signal_readings"], by="received_at").run(service)
     return forecasts.read()
 
 

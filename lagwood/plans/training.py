@@ -33,10 +33,10 @@ _ROW = (*SERIES, "row_idx")
 
 @dataclass(frozen=True)
 class Release:
-    """A saved forest, the folder that holds it, and its predictions for the test rows."""
+    """A saved forest, its metrics record, and its predictions for the test rows."""
 
     forest: Forest
-    model_dir: str
+    metrics: DataFrame
     predictions: DataFrame
 
 
@@ -49,13 +49,13 @@ def release_forest(samples: Samples, settings: ForestSettings, outputs: Outputs)
         "target_transform", F.lit(settings.target_transform)
     )
     writes = [
-        partial(forest.save, outputs.path("model")),
         partial(outputs.json, "metrics", record),
+        partial(forest.save, outputs.path("model")),
         partial(outputs.csv, "test_predictions", predictions),
         partial(outputs.table, "set_aside", samples.set_aside),
     ]
-    concurrently(outputs.spark, writes)
-    return Release(forest, outputs.path("model"), predictions)
+    metrics, *_ = concurrently(outputs.spark, writes)
+    return Release(forest, metrics, predictions)
 
 
 def metrics_record(samples: Samples, predictions: DataFrame) -> DataFrame:
@@ -110,14 +110,22 @@ def train_evaluate_extended(
     return release.predictions
 
 
+def train_and_save(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Train the three-feature forest without diagnostics, and return its metrics record.
+
+    Writes to ``base`` what :func:`release_forest` writes; ``base/model`` is ready to be served.
+    """
+    outputs = Outputs.open(spark, output_dir, "train_and_save").subfolder("base")
+    return release_forest(Samples.prepare(spark, data_dir), BASE_FOREST, outputs).metrics
+
+
 def train_then_serve(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Release a model end to end: train and save it, then answer all requests from its folder."""
     outputs = Outputs.open(spark, output_dir, "train_then_serve")
-    samples = Samples.prepare(spark, data_dir)
-    model_dir = release_forest(samples, BASE_FOREST, outputs.subfolder("base")).model_dir
-    return serve_saved_model(spark, data_dir, model_dir, outputs.folder)
+    train_and_save(spark, data_dir, outputs.folder)
+    return serve_saved_model(spark, data_dir, outputs.path("base/model"), outputs.folder)
 
 
 def target_transform_comparison(

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
+_ROWS_WORTH_A_TASK = 10_000
+
 # These change plans, never results.
 PLANNER_DEFAULTS = {
     # Lets the join on (series, time) reuse the partitioning by series of the windows around it.
@@ -45,13 +47,18 @@ def parallelism(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
+def tasks_for(spark: SparkSession, n_rows: int) -> int:
+    """Return how many tasks are worth starting for window or model work on so many rows."""
+    return min(parallelism(spark), 1 + n_rows // _ROWS_WORTH_A_TASK)
+
+
 def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a small scan before costly per-row work.
+    """Give every core a share of a scan of few files, before costly per-row work.
 
-    A scan that already has a partition per core is returned as it is, without a shuffle.
+    A scan with a file per core is returned as it is, without a shuffle.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)
+    return rows if len(rows.inputFiles()) >= cores else rows.repartition(cores)
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

@@ -16,6 +16,7 @@ from lagwood.functions.numeric import nan_to_null
 from lagwood.models.forest import Forest
 from lagwood.models.serving import quote_change
 from lagwood.operators.features import derived_features, latest_readings, upcoming_features
+from lagwood.operators.feeds import dated
 from lagwood.operators.groups import Groups, top_rows
 from lagwood.operators.sequences import Sequences, last_known, running_max
 from lagwood.sources.feeds import with_time
@@ -112,7 +113,7 @@ def keep_forecasts_current(
 
 
 def _dated(feed: DataFrame) -> DataFrame:
-    return with_time(feed).where(F.col("ts").isNotNull())
+    return dated(with_time(feed))
 
 
 def _with_history(rows: DataFrame, history: DataFrame | None) -> DataFrame:

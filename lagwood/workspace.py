@@ -60,6 +60,13 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     filesystem.mkdirs(path)
 
 
+def mounted_path(spark: SparkSession, folder: str) -> str | None:
+    """Return the operating system's path of a folder; None if it is in HDFS or an object store."""
+    filesystem, path = _locate(spark, folder)
+    uri = filesystem.makeQualified(path).toUri()
+    return uri.getPath() if uri.getScheme() == "file" else None
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Tell whether a file or folder exists."""
     filesystem, path = _locate(spark, location)

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from lagwood.operators.groups import HEAVY_ROWS_SETTING
+from lagwood.operators.groups import HEAVY_ROWS_SETTING, HEAVY_SHARE_SETTING
 from lagwood.session import create_session
 from tests.odd_tables import write_odd_tables
 
@@ -47,8 +47,10 @@ def odd_data(tmp_path_factory):
 def tiny_blocks(spark):
     """Count every group above eight rows as heavy, so that small data takes the blocked path."""
     spark.conf.set(HEAVY_ROWS_SETTING, "8")
+    spark.conf.set(HEAVY_SHARE_SETTING, "0")
     yield
     spark.conf.unset(HEAVY_ROWS_SETTING)
+    spark.conf.unset(HEAVY_SHARE_SETTING)
 
 
 @pytest.fixture(params=["whole", "blocked"])

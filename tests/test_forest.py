@@ -85,23 +85,27 @@ def test_every_tree_gets_a_poisson_sample_of_all_rows(spark):
     assert np.abs(draws.corr() - np.eye(50)).max(axis=None) < 0.08
 
 
-def test_spark_ml_takes_over_when_cells_are_too_many_and_is_as_accurate(spark, monkeypatch):
+def test_spark_ml_gives_an_equally_accurate_forest(spark):
     wide = replace(SMALL, features=EXTENDED_FEATURES)
     rows, unseen = samples(spark, 3000, noisy), samples(spark, 1000, noisy, seed=1)
     from_cells = r_squared(fit_forest(rows, wide).predict(unseen))
-    monkeypatch.setattr(cells, "MAX_CELLS", 100)
-    fitted = fit_forest(rows, wide)
+    fitted = fit_forest(rows, replace(wide, use_spark_ml=True))
     assert from_cells > 0.9
     assert r_squared(fitted.predict(unseen)) == pytest.approx(from_cells, abs=0.01)
     assert importances(fitted).where("rank = 1").first().feature == "change_prev"
 
 
-def test_bins_are_merged_to_keep_the_summary_bounded(spark, monkeypatch):
-    monkeypatch.setattr(cells, "MAX_CELLS", 2 * 16 * 16)
-    fitted = fit_forest(samples(spark, 4000, lambda rows: noisy(rows) + step(rows)), SMALL)
-    cuts = fitted.nodes.groupBy("feature").agg(F.count_distinct("threshold").alias("n"))
-    assert cuts.agg(F.max("n")).first()[0] <= 15
-    unseen = samples(spark, 1000, lambda rows: noisy(rows) + step(rows), seed=1)
+def test_bins_of_weak_features_are_merged_to_keep_the_summary_bounded(spark, monkeypatch):
+    monkeypatch.setattr(cells, "MAX_CELLS", 8192)
+    wide = replace(SMALL, features=EXTENDED_FEATURES)
+    rows, unseen = samples(spark, 30_000, noisy), samples(spark, 1000, noisy, seed=1)
+    labelled = rows.select("*", wide.label, cells.row_hash(["row_idx"], 0))
+    binned, _ = cells.bin_rows(labelled, wide.features, 30_000)
+    assert binned.count() == 30_000 and 2000 < binned.select("cell").distinct().count() < 8600
+
+    fitted = fit_forest(rows, wide)
+    cuts = dict(fitted.nodes.groupBy("feature").agg(F.count_distinct("threshold")).collect())
+    assert cuts.pop("change_prev") >= 15 and max(cuts.values()) <= 3
     assert r_squared(fitted.predict(unseen)) > 0.9
 
 

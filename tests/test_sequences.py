@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lagwood.operators import sequences
-from lagwood.operators.groups import Groups, HeavyKeys, top_rows
+from lagwood.operators.groups import Census, Groups, top_rows
 from lagwood.operators.sequences import Sequences
 from lagwood.session import parallelism
 from tests.support import assert_rows, frame
@@ -101,10 +101,16 @@ def test_a_crowd_on_one_sort_value_is_cut_into_even_blocks(spark):
     assert max(sizes) < 2 * 30_000 / len(sizes)
 
 
+def test_a_group_with_a_third_of_the_rows_is_heavy(spark):
+    rows = spark.range(300_000).select(F.expr("least(id div 100, 2000)").alias("key"))
+    census = Census.take(rows, ["key"])
+    assert (len(census.heavy_hashes), census.heavy_rows, census.light_rows) == (1, 100_000, 200_000)
+
+
 @pytest.mark.usefixtures("tiny_blocks")
 def test_the_number_of_heavy_groups_is_bounded(spark):
     many = spark.range(50_000).select(F.expr("id div 10").alias("key"))
-    assert len(HeavyKeys.measure(many, ["key"]).hashes) <= 2 * parallelism(spark)
+    assert 0 < len(Census.take(many, ["key"]).heavy_hashes) <= 2 * parallelism(spark)
 
 
 def test_top_rows_are_limited_before_the_shuffle(spark, capsys):

@@ -58,10 +58,13 @@ def test_pairs_form_whichever_side_comes_first(spark, odd_data, scatter, tmp_pat
     assert_same_table(spark.read.parquet(folder).select(expected.column_names), expected)
 
 
-def test_forecasts_do_not_depend_on_arrival_order(spark, odd_data, scatter, inbox, catch_up, tmp_path):
+def test_forecasts_ignore_arrival_order(spark, odd_data, scatter, inbox, catch_up, tmp_path):
     history, forecasts = (KeyedTable(spark, f"{tmp_path}/{n}", ["series_id"]) for n in "hf")
     forest = Registry(spark, odd_data).forest()
-    job = partial(series.keep_forecasts_current, forest=forest, history=history, forecasts=forecasts)
+
+    def job(signal):
+        return series.keep_forecasts_current(signal, forest, history, forecasts)
+
     scatter(job, "signal_readings")
     assert_same_table(forecasts.read(), run_sql(streams_sql.FORECAST_STREAM, odd_data))
 

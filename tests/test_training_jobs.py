@@ -20,7 +20,8 @@ def usable_rows(data_dir, features=BASE_FEATURES):
     """Return the train rows, the test rows and those set aside, worked out in SQL."""
     rows = run_sql(f"WITH {SAMPLES} FROM samples", data_dir).to_pandas()
     finite = np.isfinite(rows[[*features, TARGET]]).all(axis=1)
-    return rows[finite & (rows.split == "train")], rows[finite & (rows.split == "test")], rows[~finite]
+    early = rows.split == "train"
+    return rows[finite & early], rows[finite & ~early], rows[~finite]
 
 
 @pytest.fixture(scope="module")
