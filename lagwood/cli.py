@@ -7,10 +7,10 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import DataFrame
 
-from lagwood.models.errors import MissingModel, NoTrainingRows
+from lagwood.models.errors import MissingInputs, MissingModel, NoTrainingRows
 from lagwood.plans import (
     archives,
     comparisons,
@@ -32,7 +32,16 @@ _JOB_MODULES = (
     uploads, feeds, features, exploration, samples, training,
     comparisons, serving, runs, archives, streams,
 )
-_INPUT_ERRORS = (AnalysisException, FileNotFoundError, MissingModel, NoTrainingRows, SchemaError)
+# Faults of the input, which end the command with a message instead of a traceback.
+_INPUT_ERRORS = (
+    AnalysisException,
+    FileNotFoundError,
+    MissingInputs,
+    MissingModel,
+    NoTrainingRows,
+    SchemaError,
+    SparkRuntimeException,
+)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -62,6 +71,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(message)s")
     logging.getLogger("lagwood").setLevel(logging.INFO)
     spark = create_session(master)
+    spark.sparkContext.setLogLevel(options["log_level"])
     try:
         result = job(spark, **{key: value for key, value in options.items() if key in accepted})
     except _INPUT_ERRORS as error:
@@ -81,6 +91,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--data-dir", required=True, help="folder of the input tables")
         command.add_argument("--output-dir", help="folder for everything that the job writes")
         command.add_argument("--master", help="Spark master, unless the submit command sets it")
+        command.add_argument("--log-level", default="ERROR", help="level of Spark's own log")
         command.add_argument("--show", type=int, default=10, help="number of result rows to print")
         for parameter in inspect.signature(job).parameters.values():
             if parameter.name not in ("spark", "data_dir", "output_dir"):

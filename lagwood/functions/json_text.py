@@ -9,7 +9,6 @@ from lagwood.functions.numeric import is_finite
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
 _STRING_LITERAL = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
-_ODD_INFINITY = r"INF|\+Infinity"
 
 
 def parse_object(text: Column, fields: str) -> Column:
@@ -58,5 +57,8 @@ def _typed(value: Column, variant_types: str, spark_type: str) -> Column:
 
 def _spells_infinity_oddly(text: Column) -> Column:
     """Detect the bare ``+INF``, ``-INF`` and ``+Infinity`` that Spark would let through."""
-    outside_strings = F.regexp_replace(text, _STRING_LITERAL, "")
-    return text.rlike(_ODD_INFINITY) & outside_strings.rlike(_ODD_INFINITY)
+
+    def has_spelling(within: Column) -> Column:
+        return within.contains("INF") | within.contains("+Infinity")
+
+    return has_spelling(text) & has_spelling(F.regexp_replace(text, _STRING_LITERAL, ""))

@@ -8,5 +8,9 @@ class NoTrainingRows(ValueError):
         super().__init__("There are no usable train rows; the series are too short or too sparse.")
 
 
+class MissingInputs(ValueError):
+    """The rows to be scored lack features that the model was fitted on."""
+
+
 class MissingModel(LookupError):
     """A model, or a part that it cannot work without, is not there."""

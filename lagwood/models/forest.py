@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from lagwood.functions.numeric import all_finite, signed_log_inverse
-from lagwood.models.errors import MissingModel
+from lagwood.models.errors import MissingInputs, MissingModel
 from lagwood.models.scaler import Scaler
 from lagwood.models.trees import LEAF, Trees
 from lagwood.workspace import exists
@@ -103,6 +103,8 @@ class Forest:
 
         Both are null where a feature is not finite. Scoring needs no shuffle.
         """
+        if absent := [name for name in self.features if name not in rows.columns]:
+            raise MissingInputs(f"The model also needs {', '.join(absent)}.")
         trees = self.trees
 
         @F.arrow_udf("double")

@@ -81,7 +81,7 @@ def grow(
     """Grow least-squares trees, all nodes of a level at once.
 
     Each point has ordered integer ``codes`` (features, points), belongs to one ``tree`` counted
-    from 0, and has ``sums`` (3, points): its weight, label sum and sum of squared labels.
+    from 0, and has ``sums`` (3, points): its row count, label sum and sum of squared labels.
     ``random`` only decides between features that split equally well.
     """
     node, node_tree = tree, np.arange(tree.max() + 1)
@@ -123,24 +123,32 @@ def _best_cuts(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Return each node's greatest fall in squared error on one feature, and the codes around it."""
     bits = int(code.max()).bit_length()
-    slot = (node << bits) + code
-    if len(node_weight) << bits <= 8 * len(slot):
-        slot_weight = np.bincount(slot, weight)
-        slots = np.flatnonzero(slot_weight > 0)
-        slot_weight, slot_sum = slot_weight[slots], np.bincount(slot, centred)[slots]
-    else:
-        slots, which = np.unique(slot, return_inverse=True)
-        slot_weight, slot_sum = np.bincount(which, weight), np.bincount(which, centred)
+    slots, weight, centred = _in_slot_order((node << bits) + code, weight, centred)
 
     # Centred labels sum to zero in every node, so one running sum serves all nodes.
-    owner, left_sum = slots >> bits, np.cumsum(slot_sum)
-    right = np.cumsum(node_weight)[owner] - np.cumsum(slot_weight)
-    balance = right * (node_weight[owner] - right)
-    score = np.divide(left_sum * left_sum, balance, out=np.zeros(len(slots)), where=right > 0)
+    owner, left_sum = slots >> bits, np.cumsum(centred)
+    right = np.cumsum(node_weight).take(owner) - np.cumsum(weight)
+    balance = right * (node_weight.take(owner) - right)
+    can_cut = right > 0
+    can_cut[:-1] &= slots[:-1] < slots[1:]
+    score = left_sum * left_sum / np.maximum(balance, 1) * can_cut
 
     best = np.zeros(len(node_weight))
     np.maximum.at(best, owner, score)
-    tied = np.flatnonzero(score >= best[owner] * (1 - _TIE))
-    cut = tied[np.flatnonzero(np.diff(owner[tied], prepend=-1))]
+    tied = np.flatnonzero(score >= (best * (1 - _TIE)).take(owner))
+    cut = tied[np.diff(owner.take(tied), prepend=-1) > 0]
     mask = (1 << bits) - 1
-    return best * node_weight, slots[cut] & mask, slots.take(cut + 1, mode="clip") & mask
+    return best * node_weight, slots.take(cut) & mask, slots.take(cut + 1, mode="clip") & mask
+
+
+def _in_slot_order(slot: np.ndarray, weight: np.ndarray, centred: np.ndarray) -> list[np.ndarray]:
+    """Order the points by slot: by adding them up if slots are few, and otherwise by sorting."""
+    if slot.max() < 4 * len(slot):
+        slot_weight = np.bincount(slot, weight)
+        used = np.flatnonzero(slot_weight > 0)
+        return [used, slot_weight.take(used), np.bincount(slot, centred).take(used)]
+    # Sorting values that carry their own index is several times faster than ``argsort``.
+    bits = len(slot).bit_length()
+    tagged = np.sort((slot << bits) + np.arange(len(slot)))
+    order = tagged & (1 << bits) - 1
+    return [tagged >> bits, weight.take(order), centred.take(order)]

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from lagwood.columns import RUN, SERIES
 from lagwood.functions.dates import timestamp
+from lagwood.session import spread
 from lagwood.sources.keyed_table import KeyedTable
 from lagwood.sources.outputs import Outputs
 from lagwood.sources.registry import DEFAULT_MODEL, Registry
@@ -51,7 +52,7 @@ class Backfill:
         streams = []
         for table in self.tables:
             inbox = Inbox(spark, self.outputs.path(f"inbox/{table}"), SCHEMAS[table])
-            inbox.deliver(delivery, read_table(spark, self.data_dir, table).where(belongs))
+            inbox.deliver(delivery, spread(read_table(spark, self.data_dir, table).where(belongs)))
             streams.append(inbox.stream())
         start(spark, job(*streams), self.outputs.path("progress")).awaitTermination()
 

@@ -39,3 +39,18 @@ def test_import_train_and_serve(spark, odd_data, tmp_path):
 def test_bad_input_ends_with_a_message(tmp_path):
     with pytest.raises(SystemExit, match="gap_fill: .*signal_readings.parquet"):
         cli.main(["gap_fill", "--data-dir", str(tmp_path)])
+
+
+@pytest.mark.usefixtures("spark")
+def test_requests_cannot_feed_the_extended_model(odd_data):
+    with pytest.raises(SystemExit, match="also needs lag_2, lag_3"):
+        cli.main(["score_batch", "--data-dir", odd_data, "--model-name", "extended"])
+
+
+@pytest.mark.usefixtures("spark")
+def test_a_failed_import_creates_no_table(tmp_path):
+    (tmp_path / "both.csv").write_text("Date,Data,Price\n2024-01-01,1,cheap\n")
+    files = ["--signal-csv", f"{tmp_path}/both.csv", "--price-csv", f"{tmp_path}/both.csv"]
+    with pytest.raises(SystemExit, match="Price is not a number: cheap"):
+        cli.main(["import_csv_feeds", "--data-dir", f"{tmp_path}/data", *files])
+    assert not (tmp_path / "data").exists()
