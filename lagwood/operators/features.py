@@ -8,7 +8,7 @@ share a time. Further columns are carried along.
 from __future__ import annotations
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -26,8 +26,7 @@ from lagwood.functions.numeric import (
 from lagwood.functions.shaping import names_where
 from lagwood.operators.feeds import dated
 from lagwood.operators.groups import Groups, top_rows
-from lagwood.operators.sequences import (
-    Sequences,
+from lagwood.operators.running import (
     first_known,
     group_size,
     last_known,
@@ -35,6 +34,7 @@ from lagwood.operators.sequences import (
     position,
     previous,
 )
+from lagwood.operators.sequences import Sequences
 
 
 def dated_signal(readings: Groups) -> Groups:
@@ -47,17 +47,6 @@ def order_signal(readings: Groups, tiebreak: Sequence[str] = ("reading_id",)) ->
     return Sequences.ordered(dated_signal(readings), "ts", *tiebreak)
 
 
-def fill_gaps(signal: Sequences) -> Sequences:
-    """Add ``forward_value``, the last known reading, and ``value``, the gap-free signal.
-
-    Only a leading gap is left after filling forward, and it takes the series' first known
-    reading. That looks ahead in time.
-    """
-    reading = F.col("data_value")
-    filled = signal.with_running(forward_value=last_known(reading), value=first_known(reading))
-    return filled.with_columns(value=F.coalesce("forward_value", "value"))
-
-
 def trace_fills(signal: Sequences) -> Sequences:
     """Fill in both directions, and name the ``source`` of each row's ``value``."""
     both_ways = signal.with_running(
@@ -69,10 +58,15 @@ def trace_fills(signal: Sequences) -> Sequences:
 
 def find_gaps(signal: Sequences) -> DataFrame:
     """Return one row per unbroken stretch of missing readings, with the value that fills it."""
-    observed = F.when(F.col("data_value").isNotNull(), F.col("reading_id"))
-    filled = fill_gaps(signal.with_running(follows=last_known(observed))).rows
+    reading = F.col("data_value")
+    traced = signal.with_running(
+        follows=last_known(F.when(reading.isNotNull(), F.col("reading_id"))),
+        forward_value=last_known(reading),
+        first_value=first_known(reading),
+    )
     return (
-        filled.where(F.col("data_value").isNull())
+        traced.rows.where(reading.isNull())
+        .withColumn("value", F.coalesce("forward_value", "first_value"))
         .groupBy(*signal.keys, "follows", _fill_source().alias("source"))
         .agg(
             F.min(F.struct("ts", "reading_id"))["reading_id"].alias("first_reading_id"),
@@ -88,8 +82,11 @@ def find_gaps(signal: Sequences) -> DataFrame:
 
 
 def lag_signal(signal: Sequences) -> Sequences:
-    """Fill the signal and add its five lags, which count rows rather than days."""
-    return fill_gaps(signal).with_lags("value", LAGS)
+    """Add the gap-free ``value`` and its five lags, which count rows rather than days.
+
+    Gaps are filled forward. A leading gap takes the first known reading, which looks ahead.
+    """
+    return signal.with_filled_lags("data_value", ["value", *LAGS], backfill=True)
 
 
 def derived_features() -> dict[str, Column]:
@@ -111,23 +108,24 @@ def signal_features(signal: Sequences) -> Sequences:
     return lag_signal(signal).with_columns(**derived_features())
 
 
-def group_feeds(readings: DataFrame, quotes: DataFrame, keys: Sequence[str]) -> Groups:
-    """Group the readings by series, counting a series as heavy by both of its feeds."""
-    signal_keys, price_keys = readings.select(*keys), quotes.select(*keys)
-    if signal_keys.dtypes != price_keys.dtypes:
-        raise TypeError(f"The feeds' keys differ: {signal_keys.dtypes} and {price_keys.dtypes}.")
-    return Groups.of(readings, keys, sized_by=signal_keys.union(price_keys))
-
-
-def match_prices(signal: Groups, quotes: DataFrame) -> Sequences:
+def match_prices(
+    readings: DataFrame,
+    quotes: DataFrame,
+    keys: Sequence[str] = SERIES,
+    prepare: Callable[[Sequences], Sequences] = lambda signal: signal,
+) -> Sequences:
     """Pair readings and quotes of equal time, and add ``row_idx`` and ``price_change``.
 
     The change is taken between successive pairs, so it skips quotes without a reading.
+    ``prepare`` is applied to the whole ordered signal before the match.
     """
+    signal_keys, price_keys = readings.select(*keys), quotes.select(*keys)
+    if signal_keys.dtypes != price_keys.dtypes:
+        raise TypeError(f"The feeds' keys differ: {signal_keys.dtypes} and {price_keys.dtypes}.")
+    signal = dated_signal(Groups.of(readings, keys, sized_by=signal_keys.union(price_keys)))
     prices = dated(quotes).withColumn("price", nan_to_null("price"))
-    matched = signal.gather().join(prices, on=["ts"])
     return (
-        Sequences.ordered(matched, "ts", "reading_id", "quote_id")
+        Sequences.matched(signal, prices, "ts", ("reading_id", "quote_id"), prepare)
         .with_running(row_idx=position(), previous_price=previous(F.col("price")))
         .with_columns(price_change=difference(F.col("price"), F.col("previous_price")))
     )
@@ -140,9 +138,7 @@ def featured_pairs(
 
     Lags are taken before the match, so they see readings that have no price.
     """
-    signal = lag_signal(order_signal(group_feeds(readings, quotes, keys)))
-    needed = signal.map(lambda rows: rows.drop("data_value", "forward_value"))
-    return match_prices(needed, quotes).with_columns(**derived_features())
+    return match_prices(readings, quotes, keys, lag_signal).with_columns(**derived_features())
 
 
 def drop_incomplete(pairs: Sequences) -> Sequences:
@@ -183,13 +179,12 @@ def upcoming_features(readings: DataFrame, keys: Sequence[str] = SERIES) -> Data
     """
     recent = order_signal(Groups.bounded(latest_readings(readings, keys), keys))
     last_rows = (
-        fill_gaps(recent.with_running(position=position(), n_rows=group_size()))
-        .with_lags("value", LAGS[1:])
-        .with_columns(lag_1=F.col("value"))
+        recent.with_running(position=position(), n_rows=group_size())
+        .with_filled_lags("data_value", LAGS, backfill=True)
         .where((F.col("position") == F.col("n_rows") - 1) & all_finite(LAGS))
-        .with_columns(**derived_features())
     )
-    return last_rows.select(F.col("ts").alias("as_of"), "lag_1", "change_prev", "rolling_mean")
+    derived = [derived_features()[name].alias(name) for name in ("change_prev", "rolling_mean")]
+    return last_rows.select(F.col("ts").alias("as_of"), "lag_1", *derived)
 
 
 def _is_complete() -> Column:

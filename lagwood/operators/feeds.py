@@ -16,7 +16,8 @@ from lagwood.functions.dates import start_of_day
 from lagwood.functions.numeric import is_finite, nan_to_null
 from lagwood.functions.shaping import once
 from lagwood.operators.groups import Groups
-from lagwood.operators.sequences import Sequences, position
+from lagwood.operators.running import position
+from lagwood.operators.sequences import Sequences
 
 
 def as_lines(readings: DataFrame, quotes: DataFrame) -> DataFrame:

@@ -111,6 +111,10 @@ class Groups:
             return self.light
         return self.light.unionByName(self.heavy.select(self.light.columns))
 
+    def alike(self, other: DataFrame) -> Groups:
+        """Group another table by the same keys, with the same groups counted as heavy."""
+        return Groups(*self.census.divide(other), self.census, gathered=False)
+
     def select(self, *columns: Column | str) -> DataFrame:
         """Return the keys and the given columns as one DataFrame."""
         return self.rows.select(*self.keys, *columns)
@@ -160,18 +164,18 @@ class Groups:
 
     def attach(self, facts: DataFrame) -> Self:
         """Join a table with at most one row per group; groups that it lacks are dropped."""
-        light_facts, heavy_facts = self.census.divide(facts)
-        heavy = None if self.heavy is None else look_up(self.heavy, heavy_facts, self.keys)
-        return replace(self, light=_join_facts(self.light, light_facts, self.keys), heavy=heavy)
+        theirs = self.alike(facts)
+        heavy = None if self.heavy is None else look_up(self.heavy, theirs.heavy, self.keys)
+        return replace(self, light=_join_facts(self.light, theirs.light, self.keys), heavy=heavy)
 
     def join(self, other: DataFrame, on: Sequence[str]) -> Groups:
         """Inner-join another large table on the keys and the further columns ``on``."""
-        light_other, heavy_other = self.census.divide(other)
+        ours, theirs = self.gather(), self.alike(other).gather()
         columns = [*self.keys, *on]
-        light, heavy = self.light.join(light_other, columns), None
-        if self.heavy is not None:
-            heavy = self.heavy.join(heavy_other, columns).select(light.columns)
-        return Groups(light, heavy, self.census, self.gathered)
+        light, heavy = ours.light.join(theirs.light, columns), None
+        if ours.heavy is not None:
+            heavy = ours.heavy.join(theirs.heavy, columns).select(light.columns)
+        return Groups(light, heavy, self.census, ours.gathered)
 
 
 def look_up(rows: DataFrame, summary: DataFrame, on: Sequence[str]) -> DataFrame:

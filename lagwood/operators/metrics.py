@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from lagwood.columns import TARGET
 from lagwood.functions.numeric import difference, is_finite
-from lagwood.operators.sequences import Sequences, previous
+from lagwood.operators.running import previous
+from lagwood.operators.sequences import Sequences
 from lagwood.operators.splits import is_test, is_train
 
 

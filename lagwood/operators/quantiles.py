@@ -12,7 +12,8 @@ from lagwood.functions.numeric import is_finite
 from lagwood.functions.shaping import doubles, once
 from lagwood.operators.correlation import fit_lines
 from lagwood.operators.groups import Groups
-from lagwood.operators.sequences import Sequences, group_size, position
+from lagwood.operators.running import group_size, position
+from lagwood.operators.sequences import Sequences
 
 QUARTILES = {"q25": 0.25, "median": 0.5, "q75": 0.75}
 

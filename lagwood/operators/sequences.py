@@ -1,9 +1,8 @@
 """Exact window functions over ordered groups of any length.
 
-Light groups use one ordinary window. Heavy groups are range-partitioned by their full sort key
-into blocks of similar size. Each block is windowed by itself, and what it needs from the other
-blocks (a row offset, the last known value, the last few rows) comes from a summary with one row
-per block.
+Light groups use one ordinary window. Heavy groups are range-partitioned into blocks of similar
+size. Each block is windowed by itself, and what it needs from the other blocks (a row offset, the
+last known value, the last few rows) comes from a summary with one row per block.
 """
 
 from __future__ import annotations
@@ -16,127 +15,70 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lagwood.operators.groups import Groups, heavy_threshold, look_up, top_rows
+from lagwood.operators.running import Running, first_known, last_known
 from lagwood.session import parallelism
 from lagwood.workspace import freeze, stage
 
 _BLOCK = "_block"
-_BLOCKS_PER_TASK = 4
-
-
-@dataclass(frozen=True)
-class Running:
-    """A window function, stated so that it can be evaluated block by block."""
-
-    within: Callable[[WindowSpec], Column]
-    """Its value over the rows of one block, given their ordered window."""
-
-    summary: Callable[[Column], Column]
-    """The aggregate that sums up a block, given the rows' sort key."""
-
-    across: Callable[[str, WindowSpec], Column]
-    """What a block takes from the others, given the summaries' column and ordered window."""
-
-    merge: Callable[[Column, Column, WindowSpec], Column]
-    """The final value, given the results of ``within`` and ``across`` and the block's window."""
-
-
-def position() -> Running:
-    """The number of earlier rows in the group."""
-    return Running(
-        within=lambda rows: F.row_number().over(rows).cast("bigint") - 1,
-        summary=lambda _: F.count("*"),
-        across=lambda count, blocks: F.sum(count).over(_so_far(blocks)) - F.col(count),
-        merge=lambda inside, offset, _: inside + offset,
-    )
-
-
-def group_size() -> Running:
-    """The number of rows in the group."""
-    return Running(
-        within=lambda rows: F.count("*").over(_all(rows)),
-        summary=lambda _: F.count("*"),
-        across=lambda count, blocks: F.sum(count).over(_all(blocks)),
-        merge=_carry_alone,
-    )
-
-
-def previous(value: Column) -> Running:
-    """The value in the row before, null or not."""
-    return Running(
-        within=lambda rows: F.lag(value).over(rows),
-        summary=lambda order: F.max_by(value, order),
-        across=lambda last, blocks: F.lag(last).over(blocks),
-        merge=lambda lag, carry, rows: F.when(F.row_number().over(rows) > 1, lag).otherwise(carry),
-    )
-
-
-def last_known(value: Column) -> Running:
-    """The latest value that is not null, at or before the row."""
-    return Running(
-        within=lambda rows: F.last(value, ignorenulls=True).over(_so_far(rows)),
-        summary=lambda order: F.max_by(value, F.when(value.isNotNull(), order)),
-        across=lambda known, blocks: F.last(known, ignorenulls=True).over(_earlier(blocks)),
-        merge=_carry_if_null,
-    )
-
-
-def first_known(value: Column) -> Running:
-    """The group's earliest value that is not null."""
-    return Running(
-        within=lambda rows: F.first(value, ignorenulls=True).over(_all(rows)),
-        summary=lambda order: F.min_by(value, F.when(value.isNotNull(), order)),
-        across=lambda known, blocks: F.first(known, ignorenulls=True).over(_all(blocks)),
-        merge=_carry_alone,
-    )
-
-
-def running_max(value: Column) -> Running:
-    """The greatest value at or before the row."""
-    return Running(
-        within=lambda rows: F.max(value).over(_so_far(rows)),
-        summary=lambda _: F.max(value),
-        across=lambda greatest, blocks: F.max(greatest).over(_earlier(blocks)),
-        merge=lambda inside, carry, _: F.greatest(inside, carry),
-    )
-
-
-def next_known(name: str) -> Running:
-    """The earliest value of the named column that is not null, at or after the row."""
-    value = F.col(name)
-    return Running(
-        within=lambda rows: F.coalesce(value, _following_known(name, rows)),
-        summary=lambda order: F.min_by(value, F.when(value.isNotNull(), order)),
-        across=_following_known,
-        merge=_carry_if_null,
-    )
+_ROW_NO = "_row_no"
+_BLOCKS_PER_TASK = 2
+# A block with this many times its share of the rows is too crowded.
+_CROWDED = 2
 
 
 @dataclass(frozen=True)
 class Sequences(Groups):
-    """Groups whose rows are ordered by the columns ``order``, ascending with nulls first."""
+    """Groups whose rows are ordered by the columns ``order``, ascending with nulls first.
+
+    ``blocks_gathered`` tells that each block already lies in one partition.
+    """
 
     order: tuple[str, ...]
+    blocks_gathered: bool = False
 
     @staticmethod
     def ordered(groups: Groups, *order: str) -> Sequences:
-        """Order each group by columns that are unique within it.
+        """Order each group by columns that are unique within it."""
+        if groups.heavy is None:
+            return _sequences(groups, None, order)
+        return _sequences(groups, _cut(groups, groups.heavy, order), order)
 
-        The blocks are written out because range partitioning samples its bounds, and the
-        summaries must describe the very blocks that later steps read.
+    @staticmethod
+    def matched(
+        groups: Groups,
+        other: DataFrame,
+        on: str,
+        ids: tuple[str, str],
+        prepare: Callable[[Sequences], Sequences] = lambda ordered: ordered,
+    ) -> Sequences:
+        """Order by ``on`` and the first id, ``prepare``, and join ``other`` on the keys and ``on``.
+
+        The pairs are ordered by ``on`` and both ids. Both sides are cut into the same blocks, so
+        that the join and all windows around it share one shuffle. Only if a single value of
+        ``on`` crowds a block are the rows cut by their ids too, before and after the join.
         """
-        groups, heavy = groups.gather(), groups.heavy
-        if heavy is not None:
-            spark = heavy.sparkSession
-            wanted = math.ceil(_BLOCKS_PER_TASK * groups.census.heavy_rows / heavy_threshold(spark))
-            n_blocks = min(wanted, _BLOCKS_PER_TASK * parallelism(spark))
-            ranges = heavy.repartitionByRange(n_blocks, *groups.keys, *order)
-            heavy = stage(ranges.withColumn(_BLOCK, F.spark_partition_id()))
-        return Sequences(groups.light, heavy, groups.census, groups.gathered, order)
+        blocks = None if groups.heavy is None else _cut_alike(groups, other, on)
+        if blocks is None:
+            pairs = prepare(Sequences.ordered(groups, on, ids[0])).join(other, [on])
+            return Sequences.ordered(pairs, on, *ids)
+
+        own = prepare(_sequences(groups, blocks[0], (on, ids[0])))._gather_blocks()
+        light_other = groups.alike(other).gather().light
+        heavy_other = blocks[1].repartitionById(_block_count(groups), _BLOCK)
+        return replace(
+            own,
+            light=own.light.join(light_other, [*own.keys, on]),
+            heavy=own.heavy.join(heavy_other, [*own._block_keys, on]),
+            order=(on, *ids),
+        )
 
     def with_running(self, **functions: Running) -> Sequences:
         """Add window functions of the ordered group as columns."""
-        group = self._window(*self.keys)
-        light = self.light.withColumns({name: f.within(group) for name, f in functions.items()})
+
+        def windowed(rows: DataFrame, window: WindowSpec) -> DataFrame:
+            return rows.withColumns({name: f.within(window) for name, f in functions.items()})
+
+        light = windowed(self.light, self._window(*self.keys))
         if self.heavy is None:
             return replace(self, light=light)
 
@@ -147,53 +89,76 @@ class Sequences(Groups):
         carried = summaries.withColumns(
             {carry: f.across(carry, self._blocks) for carry, f in carries.items()}
         )
-        block = self._window(*self._block_keys)
         merged = {
-            name: f.merge(f.within(block), F.col(f"_carry_{name}"), block)
+            name: f.merge(F.col(name), F.col(f"_carry_{name}"), F.col(_ROW_NO))
             for name, f in functions.items()
         }
-        heavy = self._with_carry(carried).withColumns(merged).drop(*carries)
-        return replace(self, light=light, heavy=heavy)
+        return replace(self._by_blocks(windowed, carried, merged), light=light)
+
+    def with_filled_lags(self, reading: str, names: Sequence[str], backfill: bool) -> Sequences:
+        """Add ``reading`` filled forward, then that value one row earlier, and so on, as ``names``.
+
+        With ``backfill``, a leading gap takes the group's first known reading.
+        """
+        value, *lags = names
+
+        def windowed(rows: DataFrame, window: WindowSpec, gap: Column | None = None) -> DataFrame:
+            known = last_known(F.col(reading)).within(window)
+            earlier = {name: F.lag(value, k).over(window) for k, name in enumerate(lags, start=1)}
+            return rows.withColumn(value, F.coalesce(known, F.lit(gap))).withColumns(earlier)
 
-    def with_lags(self, column: str, names: Sequence[str]) -> Sequences:
-        """Add the column's value one row earlier, two rows earlier and so on, under ``names``."""
-        distances = dict(zip(names, range(1, len(names) + 1)))
         group = self._window(*self.keys)
-        light = self.light.withColumns(
-            {name: F.lag(column, distance).over(group) for name, distance in distances.items()}
-        )
+        opening = first_known(F.col(reading)).within(group) if backfill else F.lit(None)
+        light = windowed(self.light, group, opening)
         if self.heavy is None:
             return replace(self, light=light)
 
-        block = self._window(*self._block_keys)
-        row = F.row_number().over(block)
-        lags = {
-            name: F.when(row > distance, F.lag(column, distance).over(block)).otherwise(
-                F.get("_carry", distance - row)
-            )
-            for name, distance in distances.items()
-        }
-        carried = self._values_before_blocks(column, len(names))
-        heavy = self._with_carry(carried).withColumns(lags).drop("_carry")
-        return replace(self, light=light, heavy=heavy)
-
-    def _values_before_blocks(self, column: str, depth: int) -> DataFrame:
-        """Return, for each block, the ``depth`` values that precede it, latest first."""
-        tails = top_rows(self.heavy, self._block_keys, [F.desc(c) for c in self.order], depth)
-        tail = F.sort_array(F.collect_list(F.struct("rank", column)))[column]
-        # No block is empty, so the rows wanted lie within as many blocks.
-        earlier = F.collect_list("_tail").over(self._blocks.rowsBetween(-depth, -1))
-        before = F.slice(F.flatten(F.reverse(earlier)), 1, depth)
-        return (
-            tails.groupBy(*self._block_keys)
-            .agg(tail.alias("_tail"))
-            .select(*self._block_keys, before.alias("_carry"))
+        # A block inherits the last values of the block before it, latest first. The first of
+        # them also fills the block's own leading gap.
+        before = F.lag("_tail").over(self._blocks)
+        deciding = self._deciding_rows(reading, len(lags)).withColumn("_gap", opening)
+        carried = (
+            windowed(deciding, group, F.col("_gap"))
+            .groupBy(*self._block_keys, "_gap")
+            .agg(F.max_by(F.array(*names[:-1]), F.struct(*self.order)).alias("_tail"))
+            .withColumns({"_tail": before, "_gap": F.coalesce(before[0], "_gap")})
         )
+        row = F.col(_ROW_NO)
+        merged = {
+            name: F.when(row > k, F.coalesce(name, "_gap")).otherwise(F.col("_tail")[k - row])
+            for k, name in enumerate(names)
+        }
+        return replace(self._by_blocks(windowed, carried, merged), light=light)
 
-    def _with_carry(self, carried: DataFrame) -> DataFrame:
-        """Join the carry after the shuffle into blocks, so that the shuffle stays narrow."""
-        blocks = self.heavy.repartition(*self._block_keys)
-        return look_up(blocks, freeze(carried), self._block_keys)
+    def _deciding_rows(self, reading: str, depth: int) -> DataFrame:
+        """Return the few rows that decide the last ``depth`` filled values of every block.
+
+        These are its last known and its last missing readings, and the group's first known one.
+        """
+        columns = dict.fromkeys([*self._block_keys, *self.order, reading])
+        rows = self.heavy.select(*columns, F.isnull(reading).alias("_missing"))
+        last = top_rows(rows, [*self._block_keys, "_missing"], [*map(F.desc, self.order)], depth)
+        first = top_rows(rows.where(~F.col("_missing")), self.keys, self.order, 1)
+        return last.union(first).select(*columns).distinct()
+
+    def _by_blocks(
+        self,
+        windowed: Callable[[DataFrame, WindowSpec], DataFrame],
+        carried: DataFrame,
+        merged: dict[str, Column],
+    ) -> Sequences:
+        """Window each block by itself, then correct the result with its row of ``carried``."""
+        blocks, window = self._gather_blocks(), self._window(*self._block_keys)
+        alone = windowed(blocks.heavy.withColumn(_ROW_NO, F.row_number().over(window)), window)
+        informed = look_up(alone, freeze(carried), self._block_keys)
+        corrected = informed.withColumns(merged).select(alone.columns).drop(_ROW_NO)
+        return replace(blocks, heavy=corrected)
+
+    def _gather_blocks(self) -> Sequences:
+        if self.blocks_gathered:
+            return self
+        one_task_each = self.heavy.repartitionById(_block_count(self), _BLOCK)
+        return replace(self, heavy=one_task_each, blocks_gathered=True)
 
     def _window(self, *partition: str) -> WindowSpec:
         return Window.partitionBy(*partition).orderBy(*self.order)
@@ -207,26 +172,39 @@ class Sequences(Groups):
         return Window.partitionBy(*self.keys).orderBy(_BLOCK)
 
 
-def _carry_alone(inside: Column, carry: Column, rows: WindowSpec) -> Column:
-    return carry
-
-
-def _carry_if_null(inside: Column, carry: Column, rows: WindowSpec) -> Column:
-    return F.coalesce(inside, carry)
-
+def _sequences(groups: Groups, blocks: DataFrame | None, order: tuple[str, ...]) -> Sequences:
+    groups = groups.gather()
+    return Sequences(groups.light, blocks, groups.census, groups.gathered, order)
 
-def _following_known(name: str, window: WindowSpec) -> Column:
-    """Look ahead in linear time; a frame that runs to the end of the group is quadratic."""
-    return F.expr(f"lead(`{name}`) IGNORE NULLS").over(window)
 
+def _block_count(groups: Groups) -> int:
+    """Aim at blocks of a quarter of the heavy threshold, within a bound set by the task count."""
+    spark = groups.light.sparkSession
+    wanted = math.ceil(4 * groups.census.heavy_rows / heavy_threshold(spark))
+    return min(wanted, _BLOCKS_PER_TASK * parallelism(spark))
 
-def _so_far(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
+def _cut(groups: Groups, rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add each row's block.
 
-def _earlier(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)
+    The result is written out because range partitioning samples its bounds, and the summaries
+    must describe the very blocks that later steps read. It is written in order, which leaves
+    almost nothing to do for the sorts of those steps.
+    """
+    ranges = rows.repartitionByRange(_block_count(groups), *groups.keys, *by)
+    in_order = ranges.sortWithinPartitions(*groups.keys, *by)
+    return stage(in_order.withColumn(_BLOCK, F.spark_partition_id()))
 
 
-def _all(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+def _cut_alike(groups: Groups, other: DataFrame, on: str) -> list[DataFrame] | None:
+    """Cut the heavy rows of both tables at the same values of ``on``; None if that is uneven."""
+    sides = [groups.heavy, groups.alike(other).heavy]
+    own, theirs = (side.withColumn("_side", F.lit(no)) for no, side in enumerate(sides))
+    both = _cut(groups, own.unionByName(theirs, allowMissingColumns=True), [on])
+    crowded = F.max("count") > _CROWDED * F.sum("count") / _block_count(groups)
+    if both.groupBy(_BLOCK).count().agg(crowded).first()[0]:
+        return None
+    return [
+        both.where(F.col("_side") == no).select(*side.columns, _BLOCK)
+        for no, side in enumerate(sides)
+    ]

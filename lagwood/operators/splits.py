@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from lagwood.columns import BASE_FEATURES, TARGET
 from lagwood.functions.numeric import all_finite, is_finite
 from lagwood.functions.shaping import names_where
-from lagwood.operators.sequences import Sequences, group_size, position
+from lagwood.operators.running import group_size, position
+from lagwood.operators.sequences import Sequences
 
 TRAIN_SHARE = 0.8
 

@@ -9,10 +9,8 @@ from lagwood.columns import EXTENDED_FEATURES, FEATURE_TABLE, LAGS, SERIES, TARG
 from lagwood.functions.numeric import nan_to_null
 from lagwood.operators.features import (
     build_features,
-    dated_signal,
     featured_pairs,
     find_gaps,
-    group_feeds,
     incomplete_rows,
     match_prices,
     order_signal,
@@ -21,7 +19,8 @@ from lagwood.operators.features import (
 )
 from lagwood.operators.feeds import daily_means, undated_lines
 from lagwood.operators.groups import Groups
-from lagwood.operators.sequences import Sequences, position
+from lagwood.operators.running import position
+from lagwood.operators.sequences import Sequences
 from lagwood.sources.feeds import Feeds, read_readings
 from lagwood.sources.outputs import Outputs
 from lagwood.sources.tables import read_table
@@ -70,8 +69,7 @@ def rolling_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def align_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match signal and price on the exact time, and take the price change between matches."""
     feeds = Feeds.read(spark, data_dir)
-    signal = dated_signal(group_feeds(feeds.readings, feeds.quotes, SERIES))
-    return match_prices(signal, feeds.quotes).select(*_PAIR, "data_value", "price", TARGET)
+    return match_prices(feeds.readings, feeds.quotes).select(*_PAIR, "data_value", "price", TARGET)
 
 
 def dropped_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,10 +30,23 @@ def create_session(
     if master:
         builder = builder.master(master)
     spark = builder.config(map=dict(settings or {})).getOrCreate()
-    apply_defaults(spark, PLANNER_DEFAULTS)
+    tune(spark)
     return spark
 
 
+def tune(spark: SparkSession) -> None:
+    """Apply the planner defaults. A single machine also gets one shuffle partition per core."""
+    apply_defaults(spark, PLANNER_DEFAULTS)
+    if is_single_machine(spark):
+        cores = spark.sparkContext.defaultParallelism
+        apply_defaults(spark, {"spark.sql.shuffle.partitions": str(cores)})
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    """Tell whether the session runs without a cluster."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def apply_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
     """Apply those settings for which the session's owner has made no choice."""
     for name, value in settings.items():

@@ -57,8 +57,11 @@ class Outputs:
         return read_json(self.spark, self.path(name), rows.schema)
 
 
-def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
-    """Read CSV output. A header that differs from ``schema`` or a damaged line is an error."""
+def read_csv(spark: SparkSession, folder: str, schema: StructType | str | None = None) -> DataFrame:
+    """Read CSV output, as text unless there is a ``schema``.
+
+    A header that differs from the schema is an error, and so is a damaged line.
+    """
     _require(spark, folder)
     return spark.read.csv(folder, schema, header=True, enforceSchema=False, mode="FAILFAST")
 

@@ -18,7 +18,8 @@ from lagwood.models.serving import quote_change
 from lagwood.operators.features import derived_features, latest_readings, upcoming_features
 from lagwood.operators.feeds import dated
 from lagwood.operators.groups import Groups, top_rows
-from lagwood.operators.sequences import Sequences, last_known, running_max
+from lagwood.operators.running import running_max
+from lagwood.operators.sequences import Sequences
 from lagwood.sources.feeds import with_time
 from lagwood.sources.keyed_table import KeyedTable
 from lagwood.streaming.runtime import append_to, for_each_batch
@@ -87,8 +88,8 @@ def features_on_arrival(readings: DataFrame, history: DataFrame | None = None) -
     )
     on_time = (
         arrived.where(~F.col("late"))
-        .with_running(value=last_known(nan_to_null("data_value")))
-        .with_lags("value", LAGS)
+        .with_columns(data_value=nan_to_null("data_value"))
+        .with_filled_lags("data_value", ["value", *LAGS], backfill=False)
         .with_columns(**derived_features())
     )
     return (

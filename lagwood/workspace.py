@@ -7,6 +7,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lagwood.session import is_single_machine
+
 _COMPLETE_MARKER = "_COMPLETE"
 
 
@@ -18,7 +20,7 @@ def shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root is None:
-        if not context.master.startswith("local"):
+        if not is_single_machine(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         root = tempfile.mkdtemp(prefix="lagwood-")
     if context.getCheckpointDir() is None:

@@ -2,11 +2,12 @@
 
 import random
 from collections import defaultdict
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
 
-from lagwood.operators import sequences
+from lagwood.operators import running
 from lagwood.operators.groups import Census, Groups, top_rows
 from lagwood.operators.sequences import Sequences
 from lagwood.session import parallelism
@@ -33,6 +34,9 @@ def _by_hand(rows):
         groups[key].append((step, x))
     for key, members in groups.items():
         xs = [x for _, x in members]
+        first = next((x for x in xs if x is not None), None)
+        forward = list(accumulate(xs, lambda last, x: last if x is None else x))
+        filled = [first if x is None else x for x in forward]
         for at, (step, x) in enumerate(members):
             before = [v for v in xs[: at + 1] if v is not None]
             after = [v for v in xs[at:] if v is not None]
@@ -40,22 +44,25 @@ def _by_hand(rows):
                 key, step, x, at, len(xs),
                 before[-1] if before else None,
                 after[0] if after else None,
-                next(iter(before + after), None),
+                first,
                 max(before, default=None),
-                *(xs[at - k] if at >= k else None for k in range(1, 8)),
+                *(forward[at - k] if at >= k else None for k in range(8)),
+                *(filled[at - k] if at >= k else None for k in range(2)),
             )
 
 
 def _all_windows(ordered):
     x = F.col("x")
-    return ordered.with_running(
-        position=sequences.position(),
-        size=sequences.group_size(),
-        last=sequences.last_known(x),
-        next=sequences.next_known("x"),
-        first=sequences.first_known(x),
-        greatest=sequences.running_max(x),
-    ).with_lags("x", [f"lag_{k}" for k in range(1, 8)])
+    windowed = ordered.with_running(
+        position=running.position(),
+        size=running.group_size(),
+        last=running.last_known(x),
+        next=running.next_known("x"),
+        first=running.first_known(x),
+        greatest=running.running_max(x),
+    )
+    forward = windowed.with_filled_lags("x", [f"lag_{k}" for k in range(8)], backfill=False)
+    return forward.with_filled_lags("x", ["filled", "filled_1"], backfill=True)
 
 
 @pytest.mark.parametrize("seed", [1, 2])
@@ -83,6 +90,27 @@ def test_a_table_without_keys_is_one_sequence(spark):
     assert_rows(totals, [(len(rows),)])
 
 
+@pytest.mark.parametrize("crowds", [(1, 1), (400, 2), (2, 400)])
+@pytest.mark.usefixtures("tiny_blocks")
+def test_matched_pairs_are_numbered_in_even_blocks(spark, crowds):
+    rng = random.Random(6)
+    left, right = (
+        list(enumerate(rng.sample([*rng.choices(range(700), k=900), *[50] * n], 900 + n)))
+        for n in crowds
+    )
+    pairs = Sequences.matched(
+        Groups.of(frame(spark, left, "a int, step int"), []),
+        frame(spark, right, "b int, step int"),
+        on="step",
+        ids=("a", "b"),
+    )
+    expected = sorted((step, a, b) for a, step in left for b, other in right if step == other)
+    numbered = pairs.with_running(position=running.position())
+    assert_rows(numbered.rows, [(*pair, at) for at, pair in enumerate(expected)])
+    largest = pairs.heavy.groupBy("_block").count().agg(F.max("count")).first()[0]
+    assert largest < len(expected) / 6
+
+
 @pytest.mark.usefixtures("either_path")
 def test_totals_facts_and_copies(spark):
     rows = _rows(5)
