@@ -40,9 +40,12 @@ class Backfill:
 
     @classmethod
     def in_halves(cls, data_dir: str, outputs: Outputs, tables: Sequence[str], by: str) -> Backfill:
-        """Divide the tables near the median that ``by`` has in the first of them."""
+        """Divide the tables in the middle of the range that ``by`` has in the first of them.
+
+        The middle is exact, so a rerun after a stop continues with the very rows that are left.
+        """
         log = read_table(outputs.spark, data_dir, tables[0])
-        middle = freeze(log.agg(F.percentile_approx(by, 0.5, 100))).scalar()
+        middle = freeze(log.agg(F.min(by) + (F.max(by) - F.min(by)) / 2)).scalar()
         return cls(data_dir, outputs, tables, F.coalesce(F.col(by) <= middle, F.lit(True)))
 
     def advance(self, delivery: str, job: Callable[..., DataStreamWriter]) -> None:

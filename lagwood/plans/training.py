@@ -179,7 +179,7 @@ def per_series_forests(
     samples = Samples.prepare(spark, data_dir)
     SeriesForests.fit(samples.usable.where(is_train())).save(outputs.path("models"))
     forests = SeriesForests.load(spark, outputs.path("models"))
-    scored = with_outcome(forests.predict(samples.usable.where(is_test()), samples.features))
+    scored = with_outcome(forests.predict(samples.usable.where(is_test())))
     predictions = outputs.table("test_predictions", scored.select(*_ROW, "n_train", *OUTCOME))
 
     n_samples = (F.col("n_train") + F.col("n")).alias("n_samples")

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from lagwood.session import apply_defaults
 from lagwood.sources.keyed_table import KeyedTable
-from lagwood.workspace import complete_subfolders, make_folder, mark_complete, stage
+from lagwood.workspace import complete_subfolders, make_folder, mark_complete, scratch_scope, stage
 
 # Nothing is ever too late for these streams, so their state has no bound and belongs on disk.
 STATE_DEFAULTS = {
@@ -73,7 +73,12 @@ def upsert_into(aggregates: DataFrame, table: KeyedTable) -> DataStreamWriter:
 
 def for_each_batch(rows: DataFrame, step: Callable[[DataFrame, int], None]) -> DataStreamWriter:
     """Run a step on each batch, which it may read as often as it likes."""
-    return rows.writeStream.foreachBatch(lambda batch, batch_no: step(stage(batch), batch_no))
+
+    def run(batch: DataFrame, batch_no: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            step(stage(batch), batch_no)
+
+    return rows.writeStream.foreachBatch(run)
 
 
 def first_arrivals(rows: DataFrame, identity: Sequence[str]) -> DataFrame:

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +14,8 @@ from lagwood.session import is_single_machine
 
 _COMPLETE_MARKER = "_COMPLETE"
 
+_made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
+
 
 def shared_root(spark: SparkSession) -> str:
     """Return the folder named by ``spark.checkpoint.dir``.
@@ -34,14 +39,30 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Create a new folder that is removed again when the application ends."""
+    """Create a new folder that is removed with its :func:`scratch_scope`, or else at exit."""
     folder = new_folder(spark, "scratch")
     filesystem, path = _locate(spark, folder)
     filesystem.mkdirs(path)
     filesystem.deleteOnExit(path)
+    _made_in_scope.get([]).append(folder)
     return folder
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that a step creates as soon as that step has ended."""
+    made: list[str] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            filesystem, path = _locate(spark, folder)
+            filesystem.delete(path, True)
+            filesystem.cancelDeleteOnExit(path)
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a Parquet table, for results that several steps read."""
     spark = rows.sparkSession

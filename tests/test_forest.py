@@ -178,7 +178,7 @@ def test_each_series_gets_a_forest_of_its_own(spark, tmp_path, monkeypatch):
         )
         train, test = (Groups.of(_union(parts), SERIES) for parts in (train, test))
         SeriesForests.fit(train, SMALL).save(folder)
-        return SeriesForests.load(spark, folder).predict(test, BASE_FEATURES).toPandas()
+        return SeriesForests.load(spark, folder).predict(test).toPandas()
 
     found = answers({1: 400, 2: 900, 3: 30, 4: 1}, tmp_path / "all")
     assert dict(found.groupby(["series_id", "n_train"]).size()) == {
