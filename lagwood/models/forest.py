@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 from dataclasses import dataclass
 from functools import cached_property
@@ -19,6 +20,8 @@ from lagwood.models.scaler import Scaler
 from lagwood.models.trees import LEAF, Trees
 from lagwood.workspace import exists
 
+logger = logging.getLogger(__name__)
+
 # A row goes left when its scaled feature is at most the threshold. Leaves have no feature,
 # threshold or children. The last three describe the train labels that reached the node.
 NODE_SCHEMA = (
@@ -39,6 +42,9 @@ class Forest:
     """Trees as a table of ``nodes``, with all that is needed to apply them to raw features.
 
     With ``target_transform`` the trees predict the signed log of the price change.
+
+    Damaged splits are reported but do not stop the scoring. A node without a feature is a leaf,
+    no row meets a missing threshold, and a tree whose path breaks off has no say for that row.
     """
 
     scaler: Scaler
@@ -110,7 +116,7 @@ class Forest:
         @F.arrow_udf("double")
         def mean_of_trees(*scaled: pa.Array) -> pa.Array:
             x = np.stack([column.to_numpy(zero_copy_only=False) for column in scaled])
-            return pa.array(Trees(*trees.value).mean_prediction(x))
+            return pa.array(Trees(*trees.value).mean_prediction(x), from_pandas=True)
 
         raw = F.when(all_finite(self.features), mean_of_trees(*self.scaler.scaled().values()))
         in_price_units = signed_log_inverse if self.target_transform else F.col
@@ -121,13 +127,23 @@ class Forest:
 
 def _as_trees(nodes: pa.Table, features: tuple[str, ...]) -> Trees:
     nodes = nodes.sort_by([("tree_no", "ascending"), ("node_no", "ascending")])
-    node_no = nodes["node_no"]
-    root = np.arange(len(nodes)) - node_no.to_numpy()
-    sides = [pc.coalesce(nodes[side], node_no).to_numpy() for side in ("left_no", "right_no")]
+    index = np.arange(len(nodes))
+    root = index - nodes["node_no"].to_numpy()
+    feature = pc.index_in(nodes["feature"], pa.array(features)).fill_null(LEAF).to_numpy()
+    threshold = nodes["threshold"].fill_null(np.nan).to_numpy()
+    sides = np.stack([nodes[side].fill_null(-1).to_numpy() for side in ("left_no", "right_no")])
+
+    parts = np.vstack([feature != LEAF, ~np.isnan(threshold), sides >= 0])
+    if n_damaged := np.sum(parts.any(axis=0) & ~parts.all(axis=0)):
+        logger.warning("%d splits of the forest lack a feature, a threshold or a child.", n_damaged)
+
+    # A missing child leads to one extra leaf, which has no value.
+    dead_end = len(nodes)
+    children = np.where(feature == LEAF, index, np.where(sides < 0, dead_end, root + sides))
     return Trees(
         roots=np.unique(root),
-        feature=pc.index_in(nodes["feature"], pa.array(features)).fill_null(LEAF).to_numpy(),
-        threshold=nodes["threshold"].fill_null(0.0).to_numpy(),
-        children=root[:, None] + np.stack(sides, axis=1),
-        value=nodes["node_value"].to_numpy(),
+        feature=np.append(feature, LEAF),
+        threshold=np.append(threshold, np.nan),
+        children=np.vstack([children.T, [dead_end, dead_end]]),
+        value=np.append(nodes["node_value"].to_numpy(), np.nan),
     )

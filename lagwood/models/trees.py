@@ -45,25 +45,30 @@ class Trees(NamedTuple):
     def leaf_values(self, x: np.ndarray) -> Iterator[np.ndarray]:
         """For inputs of shape (features, rows), yield (trees, rows) a few trees at a time."""
         n_rows = x.shape[1]
-        inputs, row, children = x.ravel(), np.arange(n_rows), self.children.ravel()
+        inputs, row, right_then_left = x.ravel(), np.arange(n_rows), self.children[:, ::-1].ravel()
         input_offset = np.maximum(self.feature, 0).astype(np.intp) * n_rows
         step = max(1, _WALK_BATCH // max(n_rows, 1))
         for first in range(0, len(self.roots), step):
             node = np.repeat(self.roots[first : first + step, None], n_rows, axis=1)
             while True:
-                goes_right = inputs.take(input_offset.take(node) + row) > self.threshold.take(node)
-                previous, node = node, children.take(2 * node + goes_right)
+                goes_left = inputs.take(input_offset.take(node) + row) <= self.threshold.take(node)
+                previous, node = node, right_then_left.take(2 * node + goes_left)
                 if np.array_equal(previous, node):
                     break
             yield self.value.take(node)
 
     def mean_prediction(self, x: np.ndarray) -> np.ndarray:
-        """Return each row's mean over all trees, added up in tree order whatever the batch."""
-        total = np.zeros(x.shape[1])
+        """Return each row's mean of the leaves that have a value.
+
+        They are added in tree order, so the result does not depend on the size of the batch.
+        """
+        total, count = np.zeros((2, x.shape[1]))
         for values in self.leaf_values(x):
-            for of_one_tree in values:
+            has_value = ~np.isnan(values)
+            count += has_value.sum(axis=0)
+            for of_one_tree in np.where(has_value, values, 0):
                 total += of_one_tree
-        return total / len(self.roots)
+        return total / np.where(count > 0, count, np.nan)
 
 
 def left_children(feature: np.ndarray) -> np.ndarray:

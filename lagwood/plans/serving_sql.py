@@ -52,7 +52,7 @@ walks AS (
     FROM walks JOIN splits USING (model_name, tree_no, node_no)
 ),
 leaves AS (
-    FROM walks JOIN forest_nodes USING (model_name, tree_no, node_no) WHERE left_no IS NULL
+    FROM walks JOIN forest_nodes USING (model_name, tree_no, node_no) WHERE feature IS NULL
 ),
 answers AS (
     SELECT case_id, model_name, avg(node_value) AS m,
@@ -150,7 +150,7 @@ gains AS (
         ON (l.model_name, l.tree_no, l.node_no) = (p.model_name, p.tree_no, p.left_no)
     JOIN forest_nodes AS r
         ON (r.model_name, r.tree_no, r.node_no) = (p.model_name, p.tree_no, p.right_no)
-    QUALIFY tree_gain > 0
+    WHERE p.feature IS NOT NULL QUALIFY tree_gain > 0
 ),
 shares AS (
     SELECT model_name, feature, sum(gain / tree_gain / n_trees) AS share
@@ -171,12 +171,12 @@ levels AS (
     SELECT model_name, tree_no, node_no, 0 AS depth FROM forest_nodes WHERE node_no = 0
     UNION ALL
     SELECT model_name, tree_no, unnest([left_no, right_no]), depth + 1
-    FROM levels JOIN splits USING (model_name, tree_no, node_no)
+    FROM levels JOIN forest_nodes USING (model_name, tree_no, node_no)
 ),
 shapes AS (
-    SELECT model_name, tree_no, count(*) AS n_nodes, count(*) - count(left_no) AS n_leaves,
-        max(depth) AS depth
-    FROM levels JOIN forest_nodes USING (model_name, tree_no, node_no) GROUP BY model_name, tree_no
+    SELECT model_name, tree_no, count(*) AS n_nodes,
+        count(*) - count(coalesce(left_no, right_no)) AS n_leaves, max(depth) AS depth
+    FROM forest_nodes LEFT JOIN levels USING (model_name, tree_no, node_no) GROUP BY ALL
 )
 SELECT shapes.*, features, target_transform, node_value AS probe_value
-FROM shapes JOIN leaves USING (model_name, tree_no) JOIN cases USING (model_name)"""
+FROM shapes LEFT JOIN leaves USING (model_name, tree_no) JOIN cases USING (model_name)"""

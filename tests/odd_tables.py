@@ -175,13 +175,16 @@ def _metric_files(rng):
 
 
 def _models(rng):
+    """Three forests in which one split in five lacks its feature, its threshold or a child."""
     models, nodes = [], []
 
     def add_node(tree, features, numbers, node_no, n_rows, depth):
         split = (None,) * 4
         if depth and rng.random() < 0.8:
             right, left = next(numbers), next(numbers)
-            split = (rng.choice(features), rng.gauss(0, 1), left, right)
+            split = [rng.choice(features), rng.gauss(0, 1), left, right]
+            if rng.random() < 0.2:
+                split[rng.randrange(4)] = None
             for child in (left, right):
                 add_node(tree, features, numbers, child, n_rows // 2, depth - 1)
         nodes.append((*tree, node_no, *split, rng.gauss(0, 1), n_rows, depth + rng.random()))

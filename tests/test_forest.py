@@ -165,6 +165,16 @@ def test_the_registry_refuses_incomplete_models(spark, tmp_path, name, complaint
         Registry(spark, str(tmp_path)).forest(name)
 
 
+def test_a_tree_whose_path_breaks_off_is_reported_and_has_no_say(spark, tmp_path, caplog):
+    leaf = (None, None, None, None)
+    nodes = [(0, 0, *leaf, 1.0), (1, 0, "lag_1", 0.0, None, 1, 50.0), (1, 1, *leaf, 5.0)]
+    write_table(tmp_path, "forest_nodes", [("base", *node, 1, 0.0) for node in nodes])
+    write_table(tmp_path, "stored_models", [("base", False, [("lag_1", 0, 1)])])
+    scored = Registry(spark, str(tmp_path)).forest().predict(frame(spark, [0, 1], "lag_1 double"))
+    assert tuples(scored.select("lag_1", "predicted")) == [(0, 1), (1, 3)]
+    assert "1 splits of the forest lack" in caplog.text
+
+
 @pytest.mark.usefixtures("either_path")
 def test_each_series_gets_a_forest_of_its_own(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(per_series, "SHORT_SERIES_ROWS", 500)
