@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lagwood.functions.shaping import once
 from lagwood.operators.groups import Groups
+from lagwood.workspace import stage
 
 # English month names. Any beginning of three letters or more stands for the month.
 MONTHS = (
@@ -18,12 +21,12 @@ _CENTURY_PIVOT = 69
 
 _WEEKDAY = r"\A(mon|tue|wed|thu|fri|sat|sun)[a-z]*\.?,? +"
 _ORDINAL_SUFFIX = r"(?<=\d)(st|nd|rd|th)( of)?\b"
-# Groups: hour, minute, second, am or pm, zone mark, and that zone's sign, hours and minutes.
+# Groups: hour, minute, second, am or pm, and the zone's sign, hours and minutes.
 _CLOCK = (
     r"(?:(?<=\d)t|,? (?:at )?)(\d\d?):(\d\d)(?::([0-5]\d(?:\.\d{1,6})?)(?:(?<=\.\d{6})\d+)?)?"
-    r" ?([ap]m)? ?((?:z|utc|gmt)?(?:([+-])([01]\d):?([0-5]\d)?)?)\z"
+    r" ?([ap]m)? ?(?:z|utc|gmt)?(?:([+-])([01]\d):?([0-5]\d)?)?\z"
 )
-_SEPARATOR = r"[-/., ]+"
+_BETWEEN_WORDS = r"[-/., ]+|(?<=\d)(?=[a-z])|(?<=[a-z])(?=\d)"
 _YEAR = r"(\d\d){1,2}"
 
 # Each layout's shape once its separators are single spaces, and where year, month and day are.
@@ -36,33 +39,27 @@ _LAYOUTS = {
 }
 
 
-def parse_free_form(files: Groups, column: str) -> DataFrame:
+def parse_free_form(rows: DataFrame, column: str, keys: Sequence[str]) -> DataFrame:
     """Add ``ts``, the ``layout`` it was read in, and whether that layout was only ``guessed``.
 
     Whether 03/04/2020 has its day first is decided once per group, by the majority of its dates
     that can be read one way only. If that settles nothing, dots mean day first and any other
     separator month first. Times with a zone mark are converted to UTC.
     """
-    tidy = F.regexp_replace(F.lower(F.trim(column)), f"{_WEEKDAY}|{_ORDINAL_SUFFIX}", "")
-    first, second = (F.get("_parts", index).try_cast("int") for index in (0, 1))
+    first, second = (F.get(F.split("_words", " "), index).try_cast("int") for index in (0, 1))
     open_order = F.col("_shape") == "day_month_year"
     vote = F.when(open_order, (first > 12).cast("int") - (second > 12).cast("int")).otherwise(0)
-    voted = (
-        files.with_columns(_text=tidy)
-        .with_columns(_date=_date_words(F.col("_text")))
-        .with_columns(_parts=F.split("_date", " "), _shape=_shape_of(F.col("_date")))
-        .with_columns(_clock=once(_time_of_day(F.col("_text"))))
-        .with_totals(_votes=F.sum(vote))
-    )
-    votes = F.col("_votes")
-    day_first = F.when(votes == 0, F.col("_text").rlike(r"\A\d+\.")).otherwise(votes > 0)
+    voted = Groups.of(stage(_dissect(rows, column)), keys).with_totals(_votes=F.sum(vote)).rows
+
+    votes, parsed = F.col("_votes"), F.col("ts").isNotNull()
+    day_first = F.when(votes == 0, F.col("_dotted")).otherwise(votes > 0)
     layout = F.when(open_order & ~day_first, "month_day_year").otherwise(F.col("_shape"))
-    parsed = F.col("ts").isNotNull()
     return (
-        voted.rows.withColumn("layout", layout)
-        .withColumn("ts", _midnight() + F.col("_clock"))
+        voted.withColumn("layout", layout)
+        .withColumn("_date", once(_year_month_day(F.col("_words"), F.col("layout"))))
+        .withColumn("ts", _midnight(F.col("_date")) + F.col("_time"))
         .select(
-            *files.columns,
+            *rows.columns,
             "ts",
             F.when(parsed, F.col("layout")).alias("layout"),
             (parsed & open_order & (votes == 0) & (first != second)).alias("guessed"),
@@ -70,11 +67,24 @@ def parse_free_form(files: Groups, column: str) -> DataFrame:
     )
 
 
-def _date_words(text: Column) -> Column:
-    """Cut off the clock and leave year, month and day separated by single spaces."""
-    date = F.regexp_replace(text, _CLOCK, "")
+def _dissect(rows: DataFrame, column: str) -> DataFrame:
+    """Add the date's ``_words``, their ``_shape``, whether they were ``_dotted``, and ``_time``."""
+    tidy = F.regexp_replace(F.lower(F.trim(column)), f"{_WEEKDAY}|{_ORDINAL_SUFFIX}", "")
+    # The text is in lower case by now, so a capital letter is a safe separator.
+    date_then_clock = F.split(F.regexp_replace(tidy, _CLOCK, "Q$1Q$2Q$3Q$4Q$5Q$6Q$7"), "Q")
+    date = F.col("_pieces")[0]
     spaced = F.regexp_replace(date, r"\A(\d{4})(\d\d)(\d\d)\z", "$1 $2 $3")
-    return F.trim(F.regexp_replace(spaced, rf"{_SEPARATOR}|(?<=\d)(?=[a-z])|(?<=[a-z])(?=\d)", " "))
+    return (
+        rows.withColumn("_pieces", once(date_then_clock))
+        .withColumn("_words", once(F.trim(F.regexp_replace(spaced, _BETWEEN_WORDS, " "))))
+        .select(
+            *rows.columns,
+            "_words",
+            _shape_of(F.col("_words")).alias("_shape"),
+            date.contains(".").alias("_dotted"),
+            _time_of_day(F.col("_pieces")).alias("_time"),
+        )
+    )
 
 
 def _shape_of(words: Column) -> Column:
@@ -82,36 +92,32 @@ def _shape_of(words: Column) -> Column:
     return F.coalesce(*fits)
 
 
-def _midnight() -> Column:
-    """Build the date from the columns ``_parts`` and ``layout``."""
-    places = F.coalesce(
-        *(F.when(F.col("layout") == name, F.lit(list(at))) for name, (_, at) in _LAYOUTS.items())
-    )
-    year, month, day = (F.get("_parts", places[index]) for index in range(3))
+def _year_month_day(words: Column, layout: Column) -> Column:
+    orders = (F.when(layout == name, F.lit(list(at))) for name, (_, at) in _LAYOUTS.items())
+    places = F.coalesce(*orders)
+    return F.array(*(F.get(F.split(words, " "), places[index]) for index in range(3)))
 
-    number = year.try_cast("int")
+
+def _midnight(date: Column) -> Column:
+    year, month, day = (date[index] for index in range(3))
+    number, zero = year.try_cast("int"), F.lit(0)
     century = F.when(F.length(year) == 4, 0).when(number < _CENTURY_PIVOT, 2000).otherwise(1900)
     named = (F.when(F.lit(name).startswith(month), no) for no, name in enumerate(MONTHS, start=1))
-    month_no = F.coalesce(month.try_cast("int"), *named)
-    zero = F.lit(0)
+    month_no = F.when(F.length(month) <= 2, month.try_cast("int")).otherwise(F.coalesce(*named))
     full_year = F.nullif(number + century, zero)
     return F.try_make_timestamp_ntz(full_year, month_no, day.try_cast("int"), zero, zero, zero)
 
 
-def _time_of_day(text: Column) -> Column:
+def _time_of_day(groups: Column) -> Column:
     """Return the time since midnight, less any zone offset; null for an impossible clock."""
 
-    def part(group: int) -> Column:
-        return F.regexp_extract(text, _CLOCK, group)
-
     def number(group: int, kind: str = "int") -> Column:
-        return F.concat(F.lit("0"), part(group)).cast(kind)
+        return F.concat(F.lit("0"), F.get(groups, group)).cast(kind)
 
-    written, minute, half_day = number(1), number(2), part(4)
+    written, minute, half_day = number(1), number(2), F.get(groups, 4)
     afternoon = F.when(half_day == "pm", 12).otherwise(0)
     hour = F.when(half_day == "", written).when(written.between(1, 12), written % 12 + afternoon)
-    offset = F.when(part(6) == "-", -1).otherwise(1) * (60 * number(7) + number(8))
+    offset = F.when(F.get(groups, 5) == "-", -1).otherwise(1) * (60 * number(6) + number(7))
     elapsed = F.make_dt_interval(F.lit(0), hour, minute - offset, number(3, "decimal(8, 6)"))
-    return F.when(~text.contains(":"), F.make_dt_interval()).when(
-        (hour < 24) & (minute < 60), elapsed
-    )
+    no_clock = F.size(groups) == 1
+    return F.when(no_clock, F.make_dt_interval()).when((hour < 24) & (minute < 60), elapsed)

@@ -6,11 +6,12 @@ from datetime import datetime
 import pytest
 
 from lagwood.operators.free_form_dates import parse_free_form
-from lagwood.operators.groups import Groups
 from lagwood.operators.requests import validate
+from lagwood.operators.uploads import typed_records
 from lagwood.plans import archives, runs, serving, uploads
 from lagwood.sources.csv_feeds import read_csv_feed
 from lagwood.sources.outputs import read_csv
+from lagwood.sources.tables import SCHEMAS
 from tests.support import assert_rows, frame, run_sql, tuples, write_table
 
 
@@ -32,6 +33,14 @@ def test_faulty_records_are_quarantined_with_their_line(spark, tmp_path):
     assert tuples(lines) == [(3, ",1x,y"), (4, '"cut,1,y'), (5, "1,2,3,4")]
 
 
+def test_one_long_file_is_parsed_by_many_tasks(spark):
+    content = "\n".join(["Data,Date", *map(str, range(1, 30_002))])
+    records = typed_records(frame(spark, [(1, 1, "signal", content)], SCHEMAS["upload_files"]))
+    counts = records.selectExpr("spark_partition_id() AS task", "record_no = value AS in_place")
+    totals = counts.selectExpr("count(*)", "every(in_place)", "count(DISTINCT task) > 4")
+    assert tuples(totals) == [(30_001, True, True)]
+
+
 def test_refused_uploads_are_reported(spark, odd_data, tmp_path):
     built = uploads.feature_table_from_csv(spark, odd_data, tmp_path)
     refused = spark.read.parquet(f"{tmp_path}/refused_uploads")
@@ -67,7 +76,7 @@ def test_free_form_dates(spark):
                   "2021-04-03 24:00", "2021-04-03 13:00 pm", "2021-04-03 10:61", "1:2:3"]
     expected += [(6, text, None, None, False) for text in unreadable]
     texts = frame(spark, [row[:2] for row in expected], "file_id int, date_text string")
-    assert_rows(parse_free_form(Groups.of(texts, ["file_id"]), "date_text"), expected)
+    assert_rows(parse_free_form(texts, "date_text", ["file_id"]), expected)
 
 
 def test_free_form_parsing_reads_all_that_the_strict_layouts_do_and_more(spark, medium_data):
