@@ -6,6 +6,9 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import asdict, is_dataclass, replace
+from functools import partial
+from typing import Any
 
 from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import DataFrame
@@ -63,22 +66,20 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, show the start of its result and, given an output folder, save all of it."""
-    options = vars(_parser().parse_args(arguments))
-    name, master, n_shown = options.pop("job"), options.pop("master"), options.pop("show")
-    job, output_dir = jobs()[name], options["output_dir"]
-    accepted = inspect.signature(job).parameters
+    options = _parser().parse_args(arguments)
+    job = jobs()[options.job]
 
     logging.basicConfig(format="%(message)s")
     logging.getLogger("lagwood").setLevel(logging.INFO)
-    spark = create_session(master)
-    spark.sparkContext.setLogLevel(options["log_level"])
+    spark = create_session(options.master)
+    spark.sparkContext.setLogLevel(options.log_level)
     try:
-        result = job(spark, **{key: value for key, value in options.items() if key in accepted})
+        result = job(spark, **_job_arguments(job, vars(options)))
     except _INPUT_ERRORS as error:
-        raise SystemExit(f"{name}: {error}") from error
-    if output_dir:
-        result = Outputs(spark, output_dir).subfolder("results").table(name, result)
-    result.show(n_shown, truncate=False)
+        raise SystemExit(f"{options.job}: {error}") from error
+    if options.output_dir:
+        result = Outputs(spark, options.output_dir).subfolder("results").table(options.job, result)
+    result.show(options.show, truncate=False)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -93,11 +94,39 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--master", help="Spark master, unless the submit command sets it")
         command.add_argument("--log-level", default="ERROR", help="level of Spark's own log")
         command.add_argument("--show", type=int, default=10, help="number of result rows to print")
-        for parameter in inspect.signature(job).parameters.values():
-            if parameter.name not in ("spark", "data_dir", "output_dir"):
-                option = "--" + parameter.name.replace("_", "-")
-                if parameter.default is parameter.empty:
-                    command.add_argument(option, required=True)
-                else:
-                    command.add_argument(option, default=parameter.default, help="[%(default)s]")
+        for parameter, default in _defaults(job).items():
+            if parameter not in ("data_dir", "output_dir"):
+                _add_option(command, parameter, default)
     return parser
+
+
+def _defaults(job: Callable) -> dict[str, Any]:
+    """Return the job's parameters after the session, with their defaults."""
+    _, *parameters = inspect.signature(job).parameters.values()
+    return {parameter.name: parameter.default for parameter in parameters}
+
+
+def _add_option(command: argparse.ArgumentParser, name: str, default: Any) -> None:
+    """Offer a parameter as an option, or a dataclass of settings as one option per field."""
+    add = partial(command.add_argument, "--" + name.replace("_", "-"))
+    optional = partial(add, default=default, help="default: %(default)s")
+    if is_dataclass(default):
+        for field, value in asdict(default).items():
+            _add_option(command, field, value)
+    elif default is inspect.Parameter.empty:
+        add(required=True)
+    elif isinstance(default, bool):
+        optional(action=argparse.BooleanOptionalAction)
+    elif isinstance(default, tuple):
+        optional(type=lambda text: tuple(text.split(",")))
+    else:
+        optional(type=str if default is None else type(default))
+
+
+def _job_arguments(job: Callable, options: dict[str, Any]) -> dict[str, Any]:
+    def value(name: str, default: Any) -> Any:
+        if is_dataclass(default):
+            return replace(default, **{field: options[field] for field in asdict(default)})
+        return options[name]
+
+    return {name: value(name, default) for name, default in _defaults(job).items()}

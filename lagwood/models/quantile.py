@@ -2,7 +2,7 @@
 
 The kink of the pinball loss is smoothed, ``|e|`` becoming ``sqrt(e^2 + h^2)``, and Newton's
 method follows the minimum while ``h`` shrinks. Each pass over the data sums loss, gradient and
-curvature for several step lengths of all quantiles at once, so about a dozen passes suffice.
+curvature for several trial steps of all quantiles at once, so about a dozen passes suffice.
 """
 
 from __future__ import annotations
@@ -21,7 +21,9 @@ from lagwood.models.linear import Design, LinearModel
 # A search ends when its loss is within this share of a lower bound on the least loss.
 TOLERANCE = 1e-4
 
-_STEP_LENGTHS = np.array([0.0, 1.0, 0.4, 0.1, 0.01])
+# How much of an upper bound on the curvature is added in each trial step. The first step is short
+# but never makes things worse; the last is Newton's.
+_DAMPINGS = (1.0, 0.1, 0.01, 1e-9)
 _SHRINK = 4.0
 _MAX_PASSES = 300
 
@@ -79,9 +81,8 @@ class _Search:
         current, size = self.trials[best], self.trials.shape[1]
         (_, loss, dual), gradient, curvatures = np.split(means[best], [3, 3 + size])
         exact, ceiling = curvatures.reshape(2, size, size)
-        newton = np.linalg.solve(exact + 1e-9 * ceiling, gradient)
-        # The reweighted least-squares step is short, but never makes things worse.
-        cautious = np.linalg.solve(ceiling, gradient)
+        steps = [np.linalg.solve(exact + damping * ceiling, gradient) for damping in _DAMPINGS]
+        newton = steps[-1]
 
         # Where the gradient vanishes, no model has a loss below ``dual``.
         gap, unfinished = loss - dual, np.linalg.norm(gradient) * np.linalg.norm(newton)
@@ -90,7 +91,7 @@ class _Search:
             return
         if gradient @ newton < gap and gap > TOLERANCE * loss / 2:
             self.smoothing /= _SHRINK
-        self.trials = current + np.vstack([np.outer(_STEP_LENGTHS, newton), cautious])
+        self.trials = current + np.array([*steps, newton / 3])
 
 
 def _evaluate(train: DataFrame, design: Design, searches: Sequence[_Search]) -> list[np.ndarray]:

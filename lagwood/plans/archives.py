@@ -16,14 +16,15 @@ _FILE = ("file_id", "archive_id", "feature_set")
 
 
 def metrics_json_read(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_dir: str | None = None
 ) -> DataFrame:
     """Read archived metrics files, indented or not, into one typed table.
 
-    Reads them from a folder of JSON files, and writes the malformed ones to ``quarantine``.
+    Reads the files ``<archive_id>.<feature_set>.<file_id>.json`` below ``files_dir``, or else
+    unpacks ``metric_files`` into such a folder. Writes the malformed ones to ``quarantine``.
     """
     outputs = Outputs.open(spark, output_dir, "metrics_json_read")
-    folder = METRICS.unpack(read_table(spark, data_dir, "metric_files"))
+    folder = files_dir or METRICS.unpack(read_table(spark, data_dir, "metric_files"))
     metrics = stage(parse_metrics(METRICS.read(spark, folder)))
     outputs.table("quarantine", metrics.where(F.col("status") != "ok").select(*_FILE, "content"))
     return metrics.select(*_FILE, "status", *METRIC_FIELDS)

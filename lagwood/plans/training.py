@@ -69,14 +69,19 @@ def metrics_record(samples: Samples, predictions: DataFrame) -> DataFrame:
     )
 
 
-def train_evaluate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def train_evaluate(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: ForestSettings = BASE_FOREST,
+) -> DataFrame:
     """Train, evaluate and save the three-feature forest; return its test predictions.
 
-    Writes to ``base``: what :func:`release_forest` writes, and ``feature_importance``,
-    ``actual_vs_predicted``, ``residual_histogram`` and ``residual_density``.
+    Writes to ``base``: ``model``, ``metrics``, ``test_predictions``, ``set_aside``,
+    ``feature_importance``, ``actual_vs_predicted``, ``residual_histogram``, ``residual_density``.
     """
     outputs = Outputs.open(spark, output_dir, "train_evaluate").subfolder("base")
-    release = release_forest(Samples.prepare(spark, data_dir), BASE_FOREST, outputs)
+    release = release_forest(Samples.prepare(spark, data_dir, settings.features), settings, outputs)
     pooled = Groups.of(release.predictions.select(*_ROW, *OUTCOME), ())
     outputs.tables(
         feature_importance=importances(release.forest),
@@ -88,16 +93,20 @@ def train_evaluate(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def train_evaluate_extended(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: ForestSettings = EXTENDED_FOREST,
 ) -> DataFrame:
     """Train, evaluate and save the nine-feature forest; return its test predictions.
 
-    Writes to ``extended``: what :func:`release_forest` writes, and ``series_overlay``,
-    ``correlation_matrix``, ``feature_target_pairs``, ``qq_points`` and ``qq_line``.
+    Writes to ``extended``: ``model``, ``metrics``, ``test_predictions``, ``set_aside``,
+    ``series_overlay``, ``correlation_matrix``, ``feature_target_pairs``, ``qq_points`` and
+    ``qq_line``. The base model in the same output folder is left as it is.
     """
     outputs = Outputs.open(spark, output_dir, "train_evaluate_extended").subfolder("extended")
-    samples = Samples.prepare(spark, data_dir, EXTENDED_FOREST.features, ["ts", "value", "price"])
-    release = release_forest(samples, EXTENDED_FOREST, outputs)
+    samples = Samples.prepare(spark, data_dir, settings.features, ["ts", "value", "price"])
+    release = release_forest(samples, settings, outputs)
     table = samples.groups.rows
     residuals = Groups.of(release.predictions.select(*_ROW, "residual"), ())
     points, *_ = outputs.tables(
@@ -110,13 +119,19 @@ def train_evaluate_extended(
     return release.predictions
 
 
-def train_and_save(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def train_and_save(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: ForestSettings = BASE_FOREST,
+) -> DataFrame:
     """Train the three-feature forest without diagnostics, and return its metrics record.
 
-    Writes to ``base`` what :func:`release_forest` writes; ``base/model`` is ready to be served.
+    Writes to ``base`` ``model``, ``metrics``, ``test_predictions`` and ``set_aside``.
     """
     outputs = Outputs.open(spark, output_dir, "train_and_save").subfolder("base")
-    return release_forest(Samples.prepare(spark, data_dir), BASE_FOREST, outputs).metrics
+    samples = Samples.prepare(spark, data_dir, settings.features)
+    return release_forest(samples, settings, outputs).metrics
 
 
 def train_then_serve(

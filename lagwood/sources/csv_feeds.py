@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lagwood.functions.csv_text import present
-from lagwood.functions.dates import parse_upload_time
 from lagwood.functions.numeric import parse_decimal
+from lagwood.operators.free_form_dates import parse_free_form
 from lagwood.operators.uploads import DATE_HEADER, VALUE_HEADERS
 from lagwood.sources.tables import conform
 
@@ -21,7 +21,7 @@ def read_csv_feed(
     """Read one series' 'signal' or 'price' CSV as rows of its feed table.
 
     Columns are found by header name, and further columns are ignored. Dates follow the Spark
-    pattern ``date_format`` or else any upload layout; one that does not is kept as sent, for the
+    pattern ``date_format`` or else any common layout; one that does not is kept as sent, for the
     jobs to quarantine. A value that is neither missing nor a number is an error.
     """
     line_id, value_name = _FEED_COLUMNS[kind]
@@ -29,19 +29,22 @@ def read_csv_feed(
     lines = spark.read.csv(path, header=True, enforceSchema=False, escape='"')
     cells = conform(lines, f"{DATE_HEADER} string, {header} string", path)
 
-    date, text = present(F.col(DATE_HEADER)), present(F.col(header))
-    if date_format:
-        ts = F.from_csv(
-            F.trim(date), "ts timestamp_ntz", {"timestampNTZFormat": date_format, "sep": "\t"}
-        )["ts"]
-    else:
-        ts = parse_upload_time(date)["ts"]
+    text = present(F.col(header))
     complaint = F.raise_error(F.concat(F.lit(f"{path}: {header} is not a number: "), text))
-    return cells.select(
+    records = cells.select(
         # Ids rise with a line's place in its file, and a retried task reads the same lines.
         F.monotonically_increasing_id().alias(line_id),
         F.lit(series_id).cast("bigint").alias("series_id"),
-        F.coalesce(ts.cast("string"), date).alias("date_text"),
+        present(F.col(DATE_HEADER)).alias("date_text"),
         F.when(text.isNotNull(), F.coalesce(parse_decimal(text), complaint)).alias(value_name),
         F.localtimestamp().alias("received_at"),
     )
+    if date_format:
+        # Unlike ``to_timestamp_ntz``, this gives null for text that does not fit.
+        options = {"timestampNTZFormat": date_format, "sep": "\t"}
+        parsed = F.from_csv(F.trim("date_text"), "ts timestamp_ntz", options)
+        timed = records.withColumn("ts", parsed["ts"])
+    else:
+        timed = parse_free_form(records, "date_text", keys=())
+    standard = F.coalesce(F.col("ts").cast("string"), "date_text")
+    return timed.withColumn("date_text", standard).select(records.columns)

@@ -65,18 +65,20 @@ def append_to(rows: DataFrame, folder: str) -> DataStreamWriter:
 def upsert_into(aggregates: DataFrame, table: KeyedTable) -> DataStreamWriter:
     """Keep the current result of a streaming aggregation in ``table``."""
 
-    def merge(changed: DataFrame, batch_no: int) -> None:
+    def merge(batch: DataFrame, batch_no: int) -> None:
+        # A replayed batch must be computed too, or Spark's own state would miss it.
+        changed = stage(batch)
         table.upsert(changed, changed, version=batch_no)
 
     return for_each_batch(aggregates, merge).outputMode("update")
 
 
 def for_each_batch(rows: DataFrame, step: Callable[[DataFrame, int], None]) -> DataStreamWriter:
-    """Run a step on each batch, which it may read as often as it likes."""
+    """Run a step on each batch, and remove whatever it staged afterwards."""
 
     def run(batch: DataFrame, batch_no: int) -> None:
         with scratch_scope(batch.sparkSession):
-            step(stage(batch), batch_no)
+            step(batch, batch_no)
 
     return rows.writeStream.foreachBatch(run)
 

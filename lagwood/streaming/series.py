@@ -23,6 +23,7 @@ from lagwood.operators.sequences import Sequences
 from lagwood.sources.feeds import with_time
 from lagwood.sources.keyed_table import KeyedTable
 from lagwood.streaming.runtime import append_to, for_each_batch
+from lagwood.workspace import stage
 
 _ARRIVAL_ORDER = ("received_at", "ts", "reading_id")
 
@@ -56,8 +57,8 @@ def append_live_features(signal: DataFrame, history: KeyedTable, folder: str) ->
     version, so replaying one after a stop changes nothing.
     """
 
-    def step(batch: DataFrame, batch_no: int) -> None:
-        partition = f"{folder}/batch_no={batch_no}"
+    def step(arrivals: DataFrame, batch_no: int) -> None:
+        batch, partition = stage(arrivals), f"{folder}/batch_no={batch_no}"
         earlier = history.rows_of(batch, before=batch_no)
         featured = features_on_arrival(batch, earlier)
         featured.write.mode("overwrite").parquet(partition)
@@ -104,13 +105,14 @@ def keep_forecasts_current(
 ) -> DataStreamWriter:
     """Revise the forecast of every series that gets a line, in whatever order lines arrive."""
 
-    def step(batch: DataFrame, batch_no: int) -> None:
+    def step(arrivals: DataFrame, batch_no: int) -> None:
+        batch = stage(latest_readings(arrivals))
         known = _with_history(batch, history.rows_of(batch, before=batch_no))
         history.upsert(latest_readings(known), changed=batch, version=batch_no)
         revised = quote_change(upcoming_features(history.rows_of(batch)), forest)
         forecasts.upsert(revised.drop("raw_prediction"), changed=batch, version=batch_no)
 
-    return for_each_batch(_dated(signal).select(*SERIES, "reading_id", "ts", "data_value"), step)
+    return for_each_batch(with_time(signal), step)
 
 
 def _dated(feed: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from datetime import date, timedelta
 import pytest
 
 from lagwood import cli
+from lagwood.models.forest import Forest
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -19,7 +20,7 @@ def test_every_job_is_listed_with_its_purpose(capsys):
 def test_import_train_and_serve(spark, odd_data, tmp_path):
     rng, days = random.Random(0), [date(2020, 1, 1) + timedelta(days=k) for k in range(105)]
     for name, header in [("signal", "Data"), ("price", "Price")]:
-        lines = [f"{day:%m/%d/%Y},{rng.uniform(1, 9):.2f}" for day in reversed(days)]
+        lines = [f"{day:%d/%m/%Y},{rng.uniform(1, 9):.2f}" for day in reversed(days)]
         (tmp_path / f"{name}.csv").write_text("\n".join([f"Date,{header}", *lines]))
 
     def run(command):
@@ -27,7 +28,11 @@ def test_import_train_and_serve(spark, odd_data, tmp_path):
 
     run("import_csv_feeds --data-dir {tmp}/data --signal-csv {tmp}/signal.csv "
         "--price-csv {tmp}/price.csv")
-    run("train_evaluate --data-dir {tmp}/data --output-dir {tmp}/out")
+    run("train_evaluate --data-dir {tmp}/data --output-dir {tmp}/out "
+        "--n-trees 7 --no-target-transform --features change_prev,lag_1")
+    forest = Forest.load(spark, f"{tmp_path}/out/base/model")
+    assert (forest.features, forest.target_transform) == (("change_prev", "lag_1"), False)
+    assert forest.nodes.where("node_no = 0").count() == 7
     assert spark.read.parquet(f"{tmp_path}/out/results/train_evaluate").count() == 20
     assert spark.read.json(f"{tmp_path}/out/base/metrics").first().n_samples == 100
     run(f"serve_saved_model --data-dir {odd_data} "

@@ -33,6 +33,13 @@ def test_faulty_records_are_quarantined_with_their_line(spark, tmp_path):
     assert tuples(lines) == [(3, ",1x,y"), (4, '"cut,1,y'), (5, "1,2,3,4")]
 
 
+def test_files_can_be_read_where_they_lie(spark, tmp_path):
+    (tmp_path / "in/deep").mkdir(parents=True)
+    (tmp_path / "in/deep/7.price.13.csv").write_text("Date,Price\n2024-01-01,2\n")
+    records = uploads.csv_scan(spark, "unused", files_dir=f"{tmp_path}/in")
+    assert tuples(records) == [(13, 1, 7, "price", "2024-01-01", 2.0, "ok")]
+
+
 def test_one_long_file_is_parsed_by_many_tasks(spark):
     content = "\n".join(["Data,Date", *map(str, range(1, 30_002))])
     records = typed_records(frame(spark, [(1, 1, "signal", content)], SCHEMAS["upload_files"]))

@@ -90,6 +90,17 @@ def test_a_table_without_keys_is_one_sequence(spark):
     assert_rows(totals, [(len(rows),)])
 
 
+@pytest.mark.usefixtures("tiny_blocks")
+def test_results_survive_the_loss_of_all_shuffle_output(spark):
+    rows = _rows(7)
+    shuffled = frame(spark, rows, SCHEMA).repartition(5)
+    found = _all_windows(Sequences.ordered(Groups.of(shuffled, ["key"]), "step")).rows
+    found.collect()
+    executor = spark._jvm.org.apache.spark.SparkEnv.get()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    assert_rows(found, _by_hand(rows))
+
+
 @pytest.mark.parametrize("crowds", [(1, 1), (400, 2), (2, 400)])
 @pytest.mark.usefixtures("tiny_blocks")
 def test_matched_pairs_are_numbered_in_even_blocks(spark, crowds):

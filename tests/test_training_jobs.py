@@ -197,6 +197,19 @@ def test_neither_test_rows_nor_row_order_move_a_model(spark, small_data, tmp_pat
     assert np.allclose(both.predicted_x, both.predicted_y, rtol=1e-10, atol=1e-10)
 
 
+@pytest.mark.parametrize(
+    ("job", "features"),
+    [
+        (training.train_evaluate, BASE_FEATURES),
+        (training.train_evaluate_extended, EXTENDED_FEATURES),
+        (comparisons.boosted_trees, BASE_FEATURES),
+    ],
+)
+@pytest.mark.usefixtures("tiny_blocks")
+def test_training_on_odd_rows(spark, odd_data, job, features):
+    assert np.isfinite(check_predictions(job(spark, odd_data), odd_data, features))
+
+
 def test_too_little_history(spark, tmp_path):
     def write_days(n):
         lines = [(k, 1, f"2024-01-0{k}", float(k * k), None) for k in range(1, n + 1)]
