@@ -2,30 +2,46 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lagwood.functions.numeric import is_finite
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "true",
+    "columnNameOfCorruptRecord": "corrupt",
+}
 _STRING_LITERAL = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 
 
-def parse_object(text: Column, fields: str) -> Column:
-    """Read ``fields``, given as DDL, from text that is exactly one JSON object; else null.
+def text_fields(text: Column, names: Iterable[str]) -> Column:
+    """Read the named fields as strings if the text is exactly one JSON object; else null.
 
     Standard syntax is required, except for bare ``NaN``, ``Infinity`` and ``-Infinity``.
-    ``from_json`` ignores whatever follows the first value, so the text is read as the first
-    element of an array. The closing element, which carries a hash of the text, is reached only
-    if nothing else comes between.
+    ``from_json`` is lenient in two ways. It reads on after some errors, which only its corrupt
+    record column reveals. And it ignores whatever follows the first value, so the text goes into
+    an array whose closing element, with a hash of the text, is reached only if nothing does.
     """
     seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":"'), seal, F.lit('"}]'))
-    parsed = F.from_json(sealed, f"array<struct<{fields}, _seal string>>", _STRICT)
-    intact = F.filter(
-        F.array(parsed), lambda items: (F.size(items) == 2) & (F.get(items, 1)["_seal"] == seal)
-    )
-    return F.when(~_spells_infinity_oddly(text), F.get(F.get(intact, 0), 0))
+    sealed = F.concat(F.lit('{"items":['), text, F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
+    fields = ", ".join(f"{name} string" for name in [*names, "_seal"])
+    parsed = F.from_json(sealed, f"items array<struct<{fields}>>, corrupt string", _STRICT)
+
+    def is_intact(whole: Column) -> Column:
+        closed = (F.size(whole["items"]) == 2) & (F.get(whole["items"], 1)["_seal"] == seal)
+        return whole["corrupt"].isNull() & closed
+
+    intact = F.get(F.filter(F.array(parsed), is_intact), 0)
+    return F.when(~_spells_infinity_oddly(text), F.get(intact["items"], 0))
+
+
+def variant_fields(text: Column, names: Iterable[str]) -> Column:
+    """Like :func:`text_fields`, but as variants, which remember each value's JSON type."""
+    schema = ", ".join(f"{name} variant" for name in names)
+    return F.when(text_fields(text, ()).isNotNull(), F.from_json(text, schema, _STRICT))
 
 
 def json_number(value: Column) -> Column:

@@ -58,7 +58,11 @@ class _Search:
     negligible: float
 
     def sums(self, variables: np.ndarray, products: np.ndarray, y: np.ndarray) -> np.ndarray:
-        """Sum what :meth:`advance` needs over some rows, one line per trial."""
+        """Sum over some rows, one line per trial.
+
+        A line holds the smoothed loss, the true loss, the dual value, the downhill gradient, the
+        curvature matrix and an upper bound on that matrix.
+        """
         tilt, error = self.quantile - 0.5, y - self.trials @ variables.T
         soft = np.sqrt(error * error + self.smoothing**2)
         weight = 0.5 / soft

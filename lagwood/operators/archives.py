@@ -11,7 +11,7 @@ from lagwood.functions.json_text import (
     json_integer,
     json_number,
     json_strings,
-    parse_object,
+    variant_fields,
 )
 from lagwood.functions.shaping import once
 
@@ -30,9 +30,9 @@ def parse_metrics(files: DataFrame) -> DataFrame:
 
     Fields are declared as variants, so that a mistyped one empties its own column only.
     """
-    schema = ", ".join(f"{name} variant" for name in METRIC_FIELDS)
+    parsed = files.withColumn("_record", once(variant_fields(F.col("content"), METRIC_FIELDS)))
     record = F.col("_record")
-    return files.withColumn("_record", once(parse_object(F.col("content"), schema))).select(
+    return parsed.select(
         *files.columns,
         F.when(record.isNull(), "malformed").otherwise("ok").alias("status"),
         *(read(record[name]).alias(name) for name, read in METRIC_FIELDS.items()),

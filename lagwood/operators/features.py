@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lagwood.columns import LAGS, MEASURES, SERIES
+from lagwood.columns import BASE_FEATURES, LAGS, MEASURES, SERIES
 from lagwood.functions.numeric import (
     all_finite,
     deviation_of,
@@ -178,13 +178,14 @@ def upcoming_features(readings: DataFrame, keys: Sequence[str] = SERIES) -> Data
     Series whose last five values are not all there and finite are left out.
     """
     recent = order_signal(Groups.bounded(latest_readings(readings, keys), keys))
+    # The last row's own value is the next row's first lag.
     last_rows = (
         recent.with_running(position=position(), n_rows=group_size())
         .with_filled_lags("data_value", LAGS, backfill=True)
         .where((F.col("position") == F.col("n_rows") - 1) & all_finite(LAGS))
     )
-    derived = [derived_features()[name].alias(name) for name in ("change_prev", "rolling_mean")]
-    return last_rows.select(F.col("ts").alias("as_of"), "lag_1", *derived)
+    derived = {name: rule for name, rule in derived_features().items() if name in BASE_FEATURES}
+    return last_rows.with_columns(as_of=F.col("ts"), **derived).select("as_of", *BASE_FEATURES)
 
 
 def _is_complete() -> Column:

@@ -14,10 +14,10 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lagwood.session import parallelism, tasks_for
+from lagwood.session import task_slots, tasks_for
 from lagwood.workspace import freeze, stage
 
-# A group is heavy above this many rows, if it also exceeds this part of an even task's rows.
+# A group is heavy above this many rows, if it also exceeds this many times one task slot's share.
 HEAVY_ROWS_SETTING = "spark.lagwood.heavyGroup.minRows"
 HEAVY_SHARE_SETTING = "spark.lagwood.heavyGroup.minTaskShare"
 
@@ -40,11 +40,11 @@ class Census:
     def take(cls, rows: DataFrame, keys: Sequence[str]) -> Census:
         """Count the groups with one pre-aggregated pass over the key columns.
 
-        A group is heavy if it is large and would overfill a task. At most two groups per task
-        are named, which bounds everything that is later broadcast for them.
+        A group is heavy if it is large and exceeds one task slot's share of all rows. At most two
+        groups per slot are named, which bounds everything that is later broadcast for them.
         """
         spark, n = rows.sparkSession, F.col("n")
-        n_tasks = parallelism(spark)
+        n_slots = task_slots(spark)
         # The groups below the threshold are summed up in one row without a hash.
         largest = (
             rows.groupBy(_group_hash(keys).alias("hash"))
@@ -52,10 +52,10 @@ class Census:
             .groupBy(F.when(n > heavy_threshold(spark), F.col("hash")).alias("hash"))
             .agg(F.sum(n).alias("n"))
             .orderBy(F.isnotnull("hash"), n.desc(), "hash")
-            .take(2 * n_tasks)
+            .take(2 * n_slots)
         )
         total = sum(row.n for row in largest)
-        limit = float(spark.conf.get(HEAVY_SHARE_SETTING, "1")) * total / n_tasks
+        limit = float(spark.conf.get(HEAVY_SHARE_SETTING, "1")) * total / n_slots
         heavy = [row for row in largest if row.hash is not None and row.n > limit]
         heavy_rows = sum(row.n for row in heavy)
         return cls(tuple(keys), tuple(row.hash for row in heavy), heavy_rows, total - heavy_rows)
@@ -191,7 +191,8 @@ def top_rows(
 ) -> DataFrame:
     """Return each group's first ``count`` rows, with their ``rank`` from 1.
 
-    Spark applies such a limit in every task before the shuffle, so heavy groups need no care.
+    Spark applies a limit of up to 1,000 rows in every task before the shuffle, so heavy groups
+    need no care.
     """
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("rank", rank).where(F.col("rank") <= count)

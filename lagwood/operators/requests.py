@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lagwood.functions.dates import start_of_hour
-from lagwood.functions.json_text import parse_object
+from lagwood.functions.json_text import text_fields
 from lagwood.functions.numeric import is_finite, parse_decimal
 from lagwood.functions.shaping import names_where, once
 
@@ -25,14 +25,13 @@ def validate(requests: DataFrame) -> DataFrame:
     the payload is not one JSON object, and otherwise 'invalid:' with the names to blame. Only
     rejected requests keep their ``payload``.
     """
-    fields = ", ".join(f"{name} string" for name in REQUEST_FIELDS)
     body = F.col("_body")
     blamed = F.array_join(names_where(F.isnull, REQUEST_FIELDS), ",")
     error = F.when(body.isNull(), "malformed").when(
         blamed != "", F.concat(F.lit("invalid:"), blamed)
     )
     return (
-        requests.withColumn("_body", once(parse_object(F.col("payload"), fields)))
+        requests.withColumn("_body", once(text_fields(F.col("payload"), REQUEST_FIELDS)))
         .withColumns({name: parse_decimal(body[name]) for name in REQUEST_FIELDS})
         .withColumns({name: F.when(is_finite(name), F.col(name)) for name in REQUEST_FIELDS})
         .withColumn("error", error)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 T = TypeVar("T")
 
 _ROWS_WORTH_A_TASK = 10_000
+_FEWEST_SLOTS = 8
 
 # These change plans, never results.
 PLANNER_DEFAULTS = {
@@ -35,11 +36,10 @@ def create_session(
 
 
 def tune(spark: SparkSession) -> None:
-    """Apply the planner defaults. A single machine also gets one shuffle partition per core."""
+    """Apply the planner defaults. A single machine also gets fewer shuffle partitions."""
     apply_defaults(spark, PLANNER_DEFAULTS)
     if is_single_machine(spark):
-        cores = spark.sparkContext.defaultParallelism
-        apply_defaults(spark, {"spark.sql.shuffle.partitions": str(cores)})
+        apply_defaults(spark, {"spark.sql.shuffle.partitions": str(task_slots(spark))})
 
 
 def is_single_machine(spark: SparkSession) -> bool:
@@ -60,6 +60,12 @@ def parallelism(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
+def task_slots(spark: SparkSession) -> int:
+    """Return how many tasks to plan for at once. A cluster may still grow; one machine cannot."""
+    cores = spark.sparkContext.defaultParallelism
+    return max(cores if is_single_machine(spark) else parallelism(spark), _FEWEST_SLOTS)
+
+
 def tasks_for(spark: SparkSession, n_rows: int) -> int:
     """Return how many tasks are worth starting for window or model work on so many rows."""
     return min(parallelism(spark), 1 + n_rows // _ROWS_WORTH_A_TASK)
