@@ -15,6 +15,9 @@ from lagwood.operators.metrics import exact_mean
 
 # A combination of standardised features that deviates less than this is taken to be constant.
 _COLLINEAR = 1e-10
+# So is a feature that deviates by less than this share of the largest one, as the change of a
+# steadily rising signal does.
+_FLOAT_NOISE = 1e-14
 
 
 @dataclass(frozen=True)
@@ -61,7 +64,8 @@ class Design:
         """
         n_rows, centre, covariance = _moments(train, [F.col(name) for name in features])
         deviations = np.sqrt(np.diag(covariance))
-        units = np.where(deviations > 0, deviations, 1.0)
+        magnitude = np.hypot(centre, deviations).max() or 1.0
+        units = np.where(deviations > _FLOAT_NOISE * magnitude, deviations, magnitude)
         axes = np.linalg.eigh(covariance / np.outer(units, units)).eigenvectors / units[:, None]
 
         offsets = [F.col(name) - mean for name, mean in zip(features, centre.tolist())]

@@ -80,6 +80,15 @@ def test_least_squares_takes_the_smallest_best_coefficients(spark, mixing):
     assert weights_of(model) == pytest.approx([y.mean() - slopes @ x.mean(axis=0), *slopes])
 
 
+def test_floating_point_noise_is_not_a_feature(spark):
+    ramp = 1 + 0.1 * np.arange(61)
+    x = np.column_stack([ramp[1:], np.diff(ramp), ramp[1:] - 0.2])
+    y = np.random.default_rng(0).normal(size=60)
+    half = np.polyfit(ramp[1:], y, 1)[0] / 2
+    model = fit_least_squares(Design.measure(as_rows(spark, x, y), BASE_FEATURES))
+    assert weights_of(model)[1:] == pytest.approx([half, 0, half], abs=1e-9)
+
+
 def test_fitting_nothing_is_an_error(spark):
     with pytest.raises(NoTrainingRows):
         Design.measure(as_rows(spark, np.ones((1, 3)), 1.0).where("false"), BASE_FEATURES)
