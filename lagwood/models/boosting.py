@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
@@ -22,6 +22,7 @@ from lagwood.models import cells
 from lagwood.models.errors import NoTrainingRows
 from lagwood.workspace import stage
 
+_SUMMARY_PARTITIONS = 4
 _TO_PRICE_UNITS = "SELECT *, signum(prediction) * expm1(abs(prediction)) AS predicted FROM __THIS__"
 
 
@@ -47,9 +48,13 @@ def fit_boosted_trees(
         raise NoTrainingRows
     label = signed_log(TARGET).alias("label")
     rows = train.select(*features, label, cells.row_hash(identity, settings.seed))
-    binned, _ = cells.bin_rows(rows, features, n_rows)
-    means = (F.avg(name).alias(name) for name in [*features, "label"])
-    summary = stage(binned.groupBy("cell").agg(*means, F.count("*").alias("weight")))
+    binned, edges = cells.bin_rows(rows, features, n_rows)
+    to_bins = cells.bucketizer(features, edges)
+    bins = {name: cells.bin_in_cell(index) for index, name in enumerate(to_bins.getOutputCols())}
+    totals = binned.groupBy("cell").agg(F.avg("label").alias("label"), F.count("*").alias("weight"))
+    summary = stage(totals.withColumns(bins))
+    # Spark ML picks candidate splits from a sample that depends on partitions and row order.
+    pinned = summary.repartition(_SUMMARY_PARTITIONS, "cell").sortWithinPartitions("cell")
 
     trees = GBTRegressor(
         weightCol="weight",
@@ -60,6 +65,6 @@ def fit_boosted_trees(
         maxBins=cells.BINS,
         seed=settings.seed,
     )
-    assembler = VectorAssembler(inputCols=features, outputCol="features")
-    in_price_units = SQLTransformer(statement=_TO_PRICE_UNITS)
-    return Pipeline(stages=[assembler, trees, in_price_units]).fit(summary)
+    assembler = VectorAssembler(inputCols=list(bins), outputCol="features")
+    fitted = trees.fit(assembler.transform(pinned))
+    return PipelineModel([to_bins, assembler, fitted, SQLTransformer(statement=_TO_PRICE_UNITS)])

@@ -3,14 +3,17 @@
 import math
 import shutil
 from dataclasses import replace
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lagwood.columns import BASE_FEATURES, EXTENDED_FEATURES, SERIES
 from lagwood.models import cells, per_series
+from lagwood.models.boosting import BoostingSettings, fit_boosted_trees
 from lagwood.models.errors import MissingModel, NoTrainingRows
 from lagwood.models.forest import Forest
 from lagwood.models.inspection import importances, learning_curve, tree_predictions, tree_shapes
@@ -71,6 +74,16 @@ def test_the_fit_depends_on_the_seed_but_not_on_the_layout(spark, forest):
     assert tuples(answers(fit_forest(rows, replace(SMALL, seed=1)))) != tuples(answers(forest))
 
 
+def test_boosting_does_not_depend_on_the_layout_either(spark):
+    rows = samples(spark, 40_000, noisy)
+    settings = BoostingSettings(features=("lag_2", "change_prev", "rolling_mean"), n_trees=3)
+    one, other = (
+        fit_boosted_trees(layout, settings).transform(rows).select("row_idx", "predicted")
+        for layout in (rows, rows.repartition(5, "noise"))
+    )
+    assert_same_table(one, other)
+
+
 def test_every_tree_gets_a_poisson_sample_of_all_rows(spark):
     rows = spark.range(4000).select(
         F.col("id").alias("cell"), cells.row_hash(["id"], 42), F.lit(2.0).alias("label")
@@ -178,7 +191,7 @@ def test_a_tree_whose_path_breaks_off_is_reported_and_has_no_say(spark, tmp_path
 @pytest.mark.usefixtures("either_path")
 def test_each_series_gets_a_forest_of_its_own(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(per_series, "SHORT_SERIES_ROWS", 500)
-    monkeypatch.setattr(per_series, "_SCORING_CHUNK_ROWS", 70)
+    monkeypatch.setattr(per_series, "_SMALL_CHUNK_ROWS", 70)
     targets = {1: noisy, 2: lambda rows: -noisy(rows), 3: 0.1, 4: 7.0, 5: noisy}
 
     def answers(sizes, folder):
@@ -186,7 +199,7 @@ def test_each_series_gets_a_forest_of_its_own(spark, tmp_path, monkeypatch):
             [samples(spark, n, targets[k], seed, series=k) for k, n in among.items()]
             for seed, among in enumerate([sizes, dict.fromkeys(targets, 200)])
         )
-        train, test = (Groups.of(_union(parts), SERIES) for parts in (train, test))
+        train, test = (Groups.of(reduce(DataFrame.union, parts), SERIES) for parts in (train, test))
         SeriesForests.fit(train, SMALL).save(folder)
         return SeriesForests.load(spark, folder).predict(test).toPandas()
 
@@ -200,6 +213,7 @@ def test_each_series_gets_a_forest_of_its_own(spark, tmp_path, monkeypatch):
     fewer = answers({1: 400, 2: 900}, tmp_path / "fewer").merge(found, on=["series_id", "row_idx"])
     assert np.allclose(fewer.predicted_x, fewer.predicted_y, rtol=1e-9)
 
-
-def _union(parts):
-    return parts[0] if len(parts) == 1 else parts[0].unionByName(_union(parts[1:]))
+    shutil.copytree(tmp_path / "all/trees", tmp_path / "mixed/trees")
+    shutil.copytree(tmp_path / "fewer/scalers", tmp_path / "mixed/scalers")
+    with pytest.raises(MissingModel, match="do not belong"):
+        SeriesForests.load(spark, tmp_path / "mixed")
