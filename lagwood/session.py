@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -44,7 +45,7 @@ def tune(spark: SparkSession) -> None:
 
 def is_single_machine(spark: SparkSession) -> bool:
     """Tell whether the session runs without a cluster."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def apply_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
@@ -54,6 +55,18 @@ def apply_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
             spark.conf.set(name, value)
 
 
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for one step only, those settings for which the session's owner has made no choice."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    apply_defaults(spark, settings)
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def parallelism(spark: SparkSession) -> int:
     """Return the number of tasks that keeps the cluster busy."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -72,12 +85,12 @@ def tasks_for(spark: SparkSession, n_rows: int) -> int:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a scan of few files, before costly per-row work.
+    """Give every core a share of a small scan, before costly per-row work.
 
-    A scan with a file per core is returned as it is, without a shuffle.
+    A scan that Spark already splits for most of the cores is returned as it is, without a shuffle.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if len(rows.inputFiles()) >= cores else rows.repartition(cores)
+    return rows if 2 * rows.rdd.getNumPartitions() > cores else rows.repartition(cores)
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

@@ -63,10 +63,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             filesystem.cancelDeleteOnExit(path)
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a Parquet table, for results that several steps read."""
+def stage(rows: DataFrame, scratch: str | None = None) -> DataFrame:
+    """Compute ``rows`` once into a Parquet table, for results that several steps read.
+
+    ``scratch`` is an unused :func:`scratch_folder`, for a table that must outlive the current scope.
+    """
     spark = rows.sparkSession
-    folder = f"{scratch_folder(spark)}/rows"
+    folder = f"{scratch or scratch_folder(spark)}/rows"
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
