@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from lagwood.llm.arrays import balanced, runs, text_batches
+from lagwood.llm.arrays import balanced, text_batches
 from lagwood.llm.frames import packed, unpacked, with_text
 from lagwood.llm.words import Words, folding
 from lagwood.workspace import stage
@@ -109,12 +109,7 @@ def _scanned(docs: DataFrame, benchmark: DataFrame, n: int, broadcast_chars: int
 def _index_windows(items: list, n: int) -> SimpleNamespace:
     """Build the hash set: sorted window hashes, each with its item and its place in the text."""
     words = Words([item.text.encode() for item in items], _FOLDING)
-    lengths = np.minimum(words.counts, n)
-    item, place = runs(np.where(lengths > 0, words.counts - lengths + 1, 0))
-    first, length = words.bounds[item] + place, lengths[item]
-    hashes = np.zeros(len(first), np.uint64)
-    for size, grams in words.gram_hashes(n):
-        hashes[length == size] = grams[first[length == size]]
+    item, first, end, hashes = words.windows(n)
     order = np.argsort(hashes)
     # A table of the leading hash bits that occur settles most probes without a search.
     bits = max(18, (4 * len(hashes)).bit_length())
@@ -124,12 +119,12 @@ def _index_windows(items: list, n: int) -> SimpleNamespace:
         hashes=hashes[order],
         occupied=occupied,
         shift=64 - bits,
-        lengths=set(lengths.tolist()) - {0},
+        lengths=set(np.unique(end - first).tolist()),
         text=words.folded,
         starts=words.starts[first[order]].astype(np.uint32),
-        ends=words.ends[(first + length - 1)[order]].astype(np.uint32),
+        ends=words.ends[end[order] - 1].astype(np.uint32),
         items=item[order].astype(np.uint32),
-        item_ids=[item.item_id for item in items],
+        item_ids=[each.item_id for each in items],
     )
 
 

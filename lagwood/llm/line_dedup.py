@@ -94,8 +94,9 @@ def drop_repeated_lines(
         rows = _probe_in_place(rows, index, min_documents)
     else:
         rows = _probe_at_shards(rows, index, min_documents, probes_per_task)
-    rows = unpacked(rows, **{name: F.col("result")[name] for name in _RESULT.names})
-    return with_text(rows, F.col("text"))
+    result = {name: F.col("result")[name] for name in _RESULT.names}
+    result["text"] = F.when(F.col("row.text").isNotNull(), result["text"])
+    return with_text(unpacked(rows, **result), F.col("text"))
 
 
 class _Lines:

@@ -9,13 +9,24 @@ from pyspark.sql import functions as F
 
 from lagwood.llm.corpus import read_corpus
 from lagwood.llm.decontamination import find_contamination
+from lagwood.llm.jaccard_join import jaccard_components
 from lagwood.llm.language_id import fit_language_model, identify_language
 from lagwood.llm.line_dedup import build_line_index, drop_repeated_lines
+from lagwood.llm.mixing import mix_sources
 from lagwood.llm.secret_scan import DETECTORS, find_secrets
 from lagwood.llm.sharding import assign_shards, shard_of
 from lagwood.llm.token_counts import count_tokens
+from lagwood.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
 from lagwood.session import spread
 
+URL_RULES = (
+    Rule(ALLOW, "com"),
+    Rule(BLOCK, "example.com", "/en/"),
+    Rule(ALLOW, "www.example.com", "/en/"),
+    Rule(BLOCK, "net", "/es/"),
+    Rule(BLOCK, "net", "/fr/"),
+)
+SOURCE_WEIGHTS = (5, 2, 1)
 SHARD_WEIGHTS = (1.0,) * 16
 TOKENIZER = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 4096
@@ -51,6 +62,16 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def mixture_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mix the sources at weights 5, 2, 1, 5 and so on, and show what is taken of each document."""
+    return mix_sources(read_corpus(spark, data_dir), SOURCE_WEIGHTS).usage()
+
+
+def url_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge the URL of every page, by a rule if one fits and otherwise by the character models."""
+    return judge_urls(read_corpus(spark, data_dir, "pages"), URL_RULES).drop("url")
+
+
 def language_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the languages from two thirds of the documents, and predict them for all."""
     docs = read_corpus(spark, data_dir)
@@ -82,6 +103,11 @@ def token_report(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     return counted.select("doc_id", "n_bytes", "n_tokens", over_limit)
 
 
+def similarity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that are linked by a Jaccard similarity of 0.85 on 4-word shingles."""
+    return jaccard_components(_texts(spark, data_dir), n=4, percent=85).drop("text_hash")
+
+
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's words in 13-word windows of the benchmark, and digest their items."""
     found = find_contamination(_texts(spark, data_dir), read_corpus(spark, data_dir, "benchmark"))

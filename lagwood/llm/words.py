@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 
@@ -19,6 +20,15 @@ def folding(separators: bytes) -> bytes:
     return re.sub(separators, b" ", bytes(range(256)).lower())
 
 
+class Windows(NamedTuple):
+    """Word n-grams in text order: the text of each, its range of words, and its hash."""
+
+    row: np.ndarray
+    first: np.ndarray
+    end: np.ndarray
+    hashes: np.ndarray
+
+
 class Words:
     """The words of some texts, laid end to end.
 
@@ -57,3 +67,14 @@ class Words:
             grams *= _ODD_MULTIPLIER
             grams[: len(following)] += following
             yield length, grams
+
+    def windows(self, n: int) -> Windows:
+        """List every ``n`` consecutive words of a text; a shorter text with words is one window."""
+        lengths = np.minimum(self.counts, n)
+        row, place = runs(np.where(lengths > 0, self.counts - lengths + 1, 0))
+        first, length = self.bounds[row] + place, lengths[row]
+        hashes = np.empty(len(first), np.uint64)
+        for size, grams in self.gram_hashes(n):
+            chosen = length == size
+            hashes[chosen] = grams[first[chosen]]
+        return Windows(row, first, first + length, hashes)
