@@ -208,8 +208,8 @@ def _probe_at_shards(
     copies = lookup_table(probes.groupBy("shard").agg(n_copies))
     any_copy = F.pmod(F.xxhash64("doc_id", "text_hash", "line_no"), "n_copies")
     each_copy = F.explode(F.sequence(F.lit(0), F.col("n_copies") - 1))
-    probes = probes.join(copies, "shard").withColumn("copy", any_copy)
-    shards = index.shards.join(copies, "shard").withColumn("copy", each_copy)
+    probes = probes.join(copies, "shard").withColumn("copy", any_copy).drop("n_copies")
+    shards = index.shards.join(copies, "shard").withColumn("copy", each_copy).drop("n_copies")
 
     def answer(asked: pa.Table, stored: pa.Table) -> pa.Table:
         places = asked.select(["doc_id", "text_hash", "line_no"])
