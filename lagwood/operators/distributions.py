@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from lagwood.functions.numeric import is_finite
 from lagwood.functions.shaping import each_index
 from lagwood.operators.groups import Groups, look_up
-from lagwood.workspace import freeze, stage
+from lagwood.workspace import stage
 
 RESIDUAL_BINS = 50
 TARGET_BINS = 80
 CURVE_POINTS = 200
+DISTRIBUTION_TOTALS = ("n", "least", "greatest", "deviation")
 
 # Ten bandwidths away a Gaussian kernel is 2e-22 of its peak, far below double precision.
 _KERNEL_REACH = 10.0
@@ -37,12 +38,15 @@ def bin_index(x: Column, axis: Column, bins: int) -> Column:
     return F.least(F.lit(bins - 1), F.floor(share * bins)).cast("int")
 
 
+def with_distribution_totals(groups: Groups, column: str) -> Groups:
+    """Add what histogram and curve need to know of each group, sparing them a shuffle each."""
+    return groups.with_totals(**_curve_totals(F.when(is_finite(column), F.col(column))))
+
+
 def histogram(groups: Groups, column: str, bins: int) -> DataFrame:
     """Count each group's finite values in equal-width bins: ``bin, lo, hi, n``, empty or not."""
     keys, axis = groups.keys, F.col("axis")
-    ranged = groups.where(is_finite(column)).with_totals(
-        least=F.min(column), greatest=F.max(column)
-    )
+    ranged = _finite_with(groups, column, least=F.min(column), greatest=F.max(column))
     binned = ranged.rows.withColumn("axis", bin_range(F.col("least"), F.col("greatest"))).select(
         *keys, "axis.*", bin_index(F.col(column), axis, bins).alias("bin")
     )
@@ -66,7 +70,7 @@ def density_curve(groups: Groups, column: str, bins: int) -> DataFrame:
     ``scaled`` is the curve's height over a histogram with ``bins`` bins. A group whose finite
     values are all equal has no curve.
     """
-    values = groups.where(is_finite(column)).with_totals(**_curve_totals(column)).rows
+    values = _finite_with(groups, column, **_curve_totals(column)).rows
     curve = _kernel_sums(_with_bandwidth(values), groups.keys, F.col(column), F.lit(1))
     scaled = F.col("density") * F.col("n") * (F.col("greatest") - F.col("least")) / bins
     return curve.select(
@@ -81,7 +85,7 @@ def binned_density_curve(rows: DataFrame, column: str) -> DataFrame:
     """
     values = stage(rows.select(column).where(is_finite(column)))
     totals = values.agg(*(total.alias(name) for name, total in _curve_totals(column).items()))
-    described = look_up(values, freeze(_with_bandwidth(totals)), on=())
+    described = look_up(values, stage(_with_bandwidth(totals)), on=())
     cell = F.floor((F.col(column) - F.col("least")) / F.col("bandwidth") * _CELLS_PER_BANDWIDTH)
     cells = described.groupBy(*_CURVE_FACTS, cell).agg(
         F.avg(column).alias("centre"), F.count("*").alias("weight")
@@ -90,7 +94,12 @@ def binned_density_curve(rows: DataFrame, column: str) -> DataFrame:
     return curve.select("grid_idx", "n", "x", "bandwidth", "density")
 
 
-def _curve_totals(column: str) -> dict[str, Column]:
+def _finite_with(groups: Groups, column: str, **totals: Column) -> Groups:
+    finite = groups.where(is_finite(column))
+    return finite if set(DISTRIBUTION_TOTALS) <= set(groups.columns) else finite.with_totals(**totals)
+
+
+def _curve_totals(column: Column | str) -> dict[str, Column]:
     return {
         "n": F.count(column),
         "least": F.min(column),

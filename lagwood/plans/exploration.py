@@ -10,10 +10,12 @@ from lagwood.models.robust import fit_huber_lines
 from lagwood.operators import views
 from lagwood.operators.correlation import correlation, correlations, slope_significance
 from lagwood.operators.distributions import (
+    DISTRIBUTION_TOTALS,
     TARGET_BINS,
     binned_density_curve,
     density_curve,
     histogram,
+    with_distribution_totals,
 )
 from lagwood.operators.quantiles import describe_columns_approx
 from lagwood.operators.sequences import Sequences
@@ -32,7 +34,8 @@ def exploration_report(
     Writes ``shape``, ``head``, ``change_against_target``, ``target_histogram`` and
     ``target_density``.
     """
-    features = number_rows(_features(spark, data_dir)).staged(*FEATURE_TABLE, "position")
+    described = with_distribution_totals(number_rows(_features(spark, data_dir)), TARGET)
+    features = described.staged(*FEATURE_TABLE, "position", *DISTRIBUTION_TOTALS)
     Outputs.open(spark, output_dir, "exploration_report").tables(
         shape=views.shape(features.select(*FEATURE_TABLE)),
         head=features.where(F.col("position") < views.HEAD_ROWS).select(*FEATURE_TABLE),

@@ -24,7 +24,7 @@ from lagwood.operators.sequences import Sequences
 from lagwood.sources.feeds import Feeds, read_readings
 from lagwood.sources.outputs import Outputs
 from lagwood.sources.tables import read_table
-from lagwood.workspace import freeze
+from lagwood.workspace import stage
 
 _READING = ("reading_id", *SERIES, "ts")
 _PAIR = ("row_idx", "ts", "reading_id", "quote_id")
@@ -103,7 +103,7 @@ def daily_order_features(spark: SparkSession, data_dir: str) -> DataFrame:
     mean, only_line = F.col("mean"), F.lit(0)
     readings = shipped.select("ts", only_line.alias("reading_id"), mean.alias("data_value"))
     quotes = ordered.select("ts", only_line.alias("quote_id"), (mean / 1000).alias("price"))
-    return build_features(freeze(readings), freeze(quotes), keys=()).select(*FEATURE_TABLE)
+    return build_features(stage(readings), stage(quotes), keys=()).select(*FEATURE_TABLE)
 
 
 def _signal(spark: SparkSession, data_dir: str) -> Sequences:

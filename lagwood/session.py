@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -14,6 +15,7 @@ T = TypeVar("T")
 
 _ROWS_WORTH_A_TASK = 10_000
 _FEWEST_SLOTS = 8
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # These change plans, never results.
 PLANNER_DEFAULTS = {
@@ -32,15 +34,13 @@ def create_session(
     if master:
         builder = builder.master(master)
     spark = builder.config(map=dict(settings or {})).getOrCreate()
-    tune(spark)
+    apply_defaults(spark, PLANNER_DEFAULTS | partition_default(spark))
     return spark
 
 
-def tune(spark: SparkSession) -> None:
-    """Apply the planner defaults. A single machine also gets fewer shuffle partitions."""
-    apply_defaults(spark, PLANNER_DEFAULTS)
-    if is_single_machine(spark):
-        apply_defaults(spark, {"spark.sql.shuffle.partitions": str(task_slots(spark))})
+def partition_default(spark: SparkSession) -> dict[str, str]:
+    """Return the shuffle partitions that suit a single machine; a cluster keeps Spark's own."""
+    return {_SHUFFLE_PARTITIONS: str(task_slots(spark))} if is_single_machine(spark) else {}
 
 
 def is_single_machine(spark: SparkSession) -> bool:
@@ -69,8 +69,9 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
 
 def parallelism(spark: SparkSession) -> int:
     """Return the number of tasks that keeps the cluster busy."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+    if is_single_machine(spark) and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+        return task_slots(spark)
+    return max(int(spark.conf.get(_SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism)
 
 
 def task_slots(spark: SparkSession) -> int:
@@ -96,5 +97,6 @@ def spread(rows: DataFrame) -> DataFrame:
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor() as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        targets = (inheritable_thread_target(spark)(action) for action in actions)
+        pending = [pool.submit(copy_context().run, target) for target in targets]
         return [future.result() for future in pending]

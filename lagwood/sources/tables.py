@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lagwood.session import tune
-
 # The columns that jobs need of each table. A table may have more.
 SCHEMAS = {
     "signal_readings": (
@@ -60,7 +58,6 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the declared columns of a table, failing at once if the table does not have them."""
-    tune(spark)
     return conform(spark.read.parquet(table_path(data_dir, name)), SCHEMAS[name], name)
 
 

@@ -74,12 +74,6 @@ def stage(rows: DataFrame, scratch: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def freeze(summary: DataFrame) -> DataFrame:
-    """Checkpoint a small summary, so that plans which use it do not repeat its input."""
-    shared_root(summary.sparkSession)
-    return summary.checkpoint()
-
-
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder unless it exists."""
     filesystem, path = _locate(spark, folder)
@@ -99,6 +93,24 @@ def exists(spark: SparkSession, location: str) -> bool:
     return filesystem.exists(path)
 
 
+def same_place(spark: SparkSession, one: str, other: str) -> bool:
+    """Tell whether two locations are spellings of one path."""
+    located = (_locate(spark, str(location)) for location in (one, other))
+    return len({filesystem.makeQualified(path).toString() for filesystem, path in located}) == 1
+
+
+def size_of(spark: SparkSession, location: str) -> int:
+    """Return the bytes of a file, or of all files below a folder."""
+    filesystem, path = _locate(spark, location)
+    return filesystem.getContentSummary(path).getLength()
+
+
+def is_folder(spark: SparkSession, location: str) -> bool:
+    """Tell whether there is a folder at a location."""
+    filesystem, path = _locate(spark, location)
+    return filesystem.isDirectory(path)
+
+
 def mark_complete(spark: SparkSession, folder: str) -> None:
     """Record that everything in ``folder`` has been written."""
     filesystem, path = _locate(spark, f"{folder}/{_COMPLETE_MARKER}")
