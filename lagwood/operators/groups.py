@@ -7,6 +7,7 @@ first and keeps the few heavy groups apart, so that each side gets the plan that
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
@@ -14,12 +15,19 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lagwood.session import task_slots, tasks_for
-from lagwood.workspace import freeze, stage
+from lagwood.functions.shaping import each_index
+from lagwood.session import parallelism, task_slots, tasks_for
+from lagwood.workspace import stage
 
 # A group is heavy above this many rows, if it also exceeds this many times one task slot's share.
 HEAVY_ROWS_SETTING = "spark.lagwood.heavyGroup.minRows"
 HEAVY_SHARE_SETTING = "spark.lagwood.heavyGroup.minTaskShare"
+# Above this many rows a group is heavy whatever its share.
+ALWAYS_HEAVY_SETTING = "spark.lagwood.heavyGroup.maxRows"
+
+# Bounds on what is collected or broadcast. Beyond them, the smallest cases stay in one task each.
+_MAX_HEAVY_GROUPS = 10_000
+_MAX_CROWDED_KEYS = 100_000
 
 
 def heavy_threshold(spark: SparkSession) -> int:
@@ -40,8 +48,7 @@ class Census:
     def take(cls, rows: DataFrame, keys: Sequence[str]) -> Census:
         """Count the groups with one pre-aggregated pass over the key columns.
 
-        A group is heavy if it is large and exceeds one task slot's share of all rows. At most two
-        groups per slot are named, which bounds everything that is later broadcast for them.
+        A group is heavy if it is very large, or large and above one task slot's share of all rows.
         """
         spark, n = rows.sparkSession, F.col("n")
         n_slots = task_slots(spark)
@@ -52,10 +59,11 @@ class Census:
             .groupBy(F.when(n > heavy_threshold(spark), F.col("hash")).alias("hash"))
             .agg(F.sum(n).alias("n"))
             .orderBy(F.isnotnull("hash"), n.desc(), "hash")
-            .take(2 * n_slots)
+            .take(max(2 * n_slots, _MAX_HEAVY_GROUPS))
         )
         total = sum(row.n for row in largest)
-        limit = float(spark.conf.get(HEAVY_SHARE_SETTING, "1")) * total / n_slots
+        share = float(spark.conf.get(HEAVY_SHARE_SETTING, "1")) * total / n_slots
+        limit = min(share, int(spark.conf.get(ALWAYS_HEAVY_SETTING, "500000")))
         heavy = [row for row in largest if row.hash is not None and row.n > limit]
         heavy_rows = sum(row.n for row in heavy)
         return cls(tuple(keys), tuple(row.hash for row in heavy), heavy_rows, total - heavy_rows)
@@ -159,7 +167,7 @@ class Groups:
         if self.heavy is None:
             return replace(groups, light=light)
         named = [total.alias(name) for name, total in aggregates.items()]
-        totals = freeze(self.heavy.groupBy(*self.keys).agg(*named))
+        totals = stage(self.heavy.groupBy(*self.keys).agg(*named))
         return replace(groups, light=light, heavy=look_up(self.heavy, totals, self.keys))
 
     def attach(self, facts: DataFrame) -> Self:
@@ -174,7 +182,7 @@ class Groups:
         columns = [*self.keys, *on]
         light, heavy = ours.light.join(theirs.light, columns), None
         if ours.heavy is not None:
-            heavy = ours.heavy.join(theirs.heavy, columns).select(light.columns)
+            heavy = _join_in_tiles(ours.heavy, theirs.heavy, columns).select(light.columns)
         return Groups(light, heavy, self.census, ours.gathered)
 
 
@@ -198,6 +206,32 @@ def top_rows(
     return rows.withColumn("rank", rank).where(F.col("rank") <= count)
 
 
+def _join_in_tiles(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+    """Inner-join, cutting the pairs of a key that is crowded on either side into even tiles.
+
+    Each side of such a key is dealt into lanes, and repeated in every lane of the other side.
+    """
+    spark, sides = left.sparkSession, {"_left": stage(left), "_right": stage(right)}
+    lane_rows = 4 * math.isqrt(heavy_threshold(spark))
+    ours, theirs = (
+        rows.groupBy(*on).agg(F.ceil(F.count("*") / lane_rows).alias(f"{name}_lanes"))
+        for name, rows in sides.items()
+    )
+    n_tiles = F.col("_left_lanes") * F.col("_right_lanes")
+    crowded = ours.join(theirs, on).where(n_tiles > 1).orderBy(n_tiles.desc(), *on)
+    crowded = F.broadcast(stage(crowded.limit(_MAX_CROWDED_KEYS)))
+
+    def tiled(own: str, other: str) -> DataFrame:
+        n_own, n_other = (F.coalesce(f"{name}_lanes", F.lit(1)) for name in (own, other))
+        columns = sides[own].columns
+        lane = F.pmod(F.xxhash64(*columns), n_own).alias(own)
+        rows = sides[own].join(crowded, on, "left")
+        rows = rows.select(*columns, lane, each_index(n_other).alias(other))
+        return rows.repartition(parallelism(spark), *on, *sides)
+
+    return tiled("_left", "_right").join(tiled("_right", "_left"), [*on, *sides]).drop(*sides)
+
+
 def _join_facts(rows: DataFrame, facts: DataFrame, on: Sequence[str]) -> DataFrame:
     """Join so that a null key names a group like any other, as it does in a window."""
     if not on:

@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 from lagwood.operators.groups import Groups, heavy_threshold, look_up, top_rows
 from lagwood.operators.running import Running, first_known, last_known
 from lagwood.session import parallelism
-from lagwood.workspace import freeze, stage
+from lagwood.workspace import stage
 
 _BLOCK = "_block"
 _ROW_NO = "_row_no"
 _BLOCKS_PER_TASK = 2
-# A block with this many times its share of the rows is too crowded.
+_LARGEST_BLOCK_ROWS = 2_000_000
+# A block with this many times its share of the rows, or of their pairs, is too crowded.
 _CROWDED = 2
 
 
@@ -150,7 +151,7 @@ class Sequences(Groups):
         """Window each block by itself, then correct the result with its row of ``carried``."""
         blocks, window = self._gather_blocks(), self._window(*self._block_keys)
         alone = windowed(blocks.heavy.withColumn(_ROW_NO, F.row_number().over(window)), window)
-        informed = look_up(alone, freeze(carried), self._block_keys)
+        informed = look_up(alone, stage(carried), self._block_keys)
         corrected = informed.withColumns(merged).select(alone.columns).drop(_ROW_NO)
         return replace(blocks, heavy=corrected)
 
@@ -178,10 +179,10 @@ def _sequences(groups: Groups, blocks: DataFrame | None, order: tuple[str, ...])
 
 
 def _block_count(groups: Groups) -> int:
-    """Aim at blocks of a quarter of the heavy threshold, within a bound set by the task count."""
-    spark = groups.light.sparkSession
-    wanted = math.ceil(4 * groups.census.heavy_rows / heavy_threshold(spark))
-    return min(wanted, _BLOCKS_PER_TASK * parallelism(spark))
+    """Aim at blocks of a quarter of the heavy threshold, or larger ones once all tasks are busy."""
+    spark, n_rows = groups.light.sparkSession, groups.census.heavy_rows
+    wanted = math.ceil(4 * n_rows / heavy_threshold(spark))
+    return max(min(wanted, _BLOCKS_PER_TASK * parallelism(spark)), n_rows // _LARGEST_BLOCK_ROWS)
 
 
 def _cut(groups: Groups, rows: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -201,8 +202,11 @@ def _cut_alike(groups: Groups, other: DataFrame, on: str) -> list[DataFrame] | N
     sides = [groups.heavy, groups.alike(other).heavy]
     own, theirs = (side.withColumn("_side", F.lit(no)) for no, side in enumerate(sides))
     both = _cut(groups, own.unionByName(theirs, allowMissingColumns=True), [on])
-    crowded = F.max("count") > _CROWDED * F.sum("count") / _block_count(groups)
-    if both.groupBy(_BLOCK).count().agg(crowded).first()[0]:
+    n_rows, n_theirs = F.count("*"), F.sum("_side")
+    load = F.greatest(n_rows, (n_rows - n_theirs) * n_theirs).alias("load")
+    loads = both.groupBy(_BLOCK, *groups.keys, on).agg(load).groupBy(_BLOCK).sum("load")
+    crowded = F.max("sum(load)") > _CROWDED * F.sum("sum(load)") / _block_count(groups)
+    if loads.agg(crowded).first()[0]:
         return None
     return [
         both.where(F.col("_side") == no).select(*side.columns, _BLOCK)
