@@ -48,8 +48,8 @@ def fit_boosted_trees(
         raise NoTrainingRows
     label = signed_log(TARGET).alias("label")
     rows = train.select(*features, label, cells.row_hash(identity, settings.seed))
-    binned, edges = cells.bin_rows(rows, features, n_rows)
-    to_bins = cells.bucketizer(features, edges)
+    edges = cells.pooled_edges(rows, features)
+    binned, to_bins = cells.with_cell(rows, features, edges), cells.bucketizer(features, edges)
     bins = {name: cells.bin_in_cell(index) for index, name in enumerate(to_bins.getOutputCols())}
     totals = binned.groupBy("cell").agg(F.avg("label").alias("label"), F.count("*").alias("weight"))
     summary = stage(totals.withColumns(bins))

@@ -8,6 +8,10 @@ class NoTrainingRows(ValueError):
         super().__init__("There are no usable train rows; the series are too short or too sparse.")
 
 
+class TooManyFeatures(ValueError):
+    """The settings ask the solver for few features to take many."""
+
+
 class MissingInputs(ValueError):
     """The rows to be scored lack features that the model was fitted on."""
 

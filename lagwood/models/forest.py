@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from lagwood.functions.numeric import all_finite, signed_log_inverse
+from lagwood.functions.shaping import names_where
 from lagwood.models.errors import MissingInputs, MissingModel
 from lagwood.models.scaler import Scaler
 from lagwood.models.trees import LEAF, Trees
@@ -28,6 +29,7 @@ NODE_SCHEMA = (
     "tree_no bigint, node_no bigint, feature string, threshold double, left_no bigint, "
     "right_no bigint, node_value double, n_rows bigint, impurity double"
 )
+_SPLIT_PARTS = ("feature", "threshold", "left_no", "right_no")
 _SCALER_SCHEMA = (
     "save_id string, target_transform boolean, "
     "inputs array<struct<feature string, mean double, scale double>>"
@@ -43,8 +45,8 @@ class Forest:
 
     With ``target_transform`` the trees predict the signed log of the price change.
 
-    Damaged splits are reported but do not stop the scoring. A node without a feature is a leaf,
-    no row meets a missing threshold, and a tree whose path breaks off has no say for that row.
+    A row that reaches a damaged split, which lacks its feature, its threshold or the child to go
+    to, stops there and takes that node's value. So every tree answers every row.
     """
 
     scaler: Scaler
@@ -81,19 +83,28 @@ class Forest:
         an old scaler.
         """
         save_id = F.lit(uuid.uuid4().hex).alias("save_id")
-        record = self.nodes.sparkSession.range(1, numPartitions=1).select(
-            save_id,
+        self.nodes.select("*", save_id).write.mode("overwrite").parquet(f"{folder}/forest")
+        self.record.select(save_id, "*").write.mode("overwrite").json(f"{folder}/scaler")
+
+    @property
+    def record(self) -> DataFrame:
+        """One row with the ``target_transform`` flag and the scaler's ``inputs``."""
+        return self.nodes.sparkSession.range(1, numPartitions=1).select(
             F.lit(self.target_transform).alias("target_transform"),
             self.scaler.as_inputs().alias("inputs"),
         )
-        self.nodes.select("*", save_id).write.mode("overwrite").parquet(f"{folder}/forest")
-        record.write.mode("overwrite").json(f"{folder}/scaler")
 
     @property
     def features(self) -> tuple[str, ...]:
         """The columns that the model reads, in input order."""
         return self.scaler.features
 
+    @property
+    def damaged_splits(self) -> DataFrame:
+        """The nodes that have some parts of a split but not all, with those that they ``lack``."""
+        marked = self.nodes.withColumn("lacks", names_where(F.isnull, _SPLIT_PARTS))
+        return marked.where(F.size("lacks").between(1, len(_SPLIT_PARTS) - 1))
+
     @cached_property
     def trees(self) -> Broadcast:
         """The fields of :class:`Trees`, read and sent to the executors once, after a size check."""
@@ -137,13 +148,6 @@ def _as_trees(nodes: pa.Table, features: tuple[str, ...]) -> Trees:
     if n_damaged := np.sum(parts.any(axis=0) & ~parts.all(axis=0)):
         logger.warning("%d splits of the forest lack a feature, a threshold or a child.", n_damaged)
 
-    # A missing child leads to one extra leaf, which has no value.
-    dead_end = len(nodes)
-    children = np.where(feature == LEAF, index, np.where(sides < 0, dead_end, root + sides))
-    return Trees(
-        roots=np.unique(root),
-        feature=np.append(feature, LEAF),
-        threshold=np.append(threshold, np.nan),
-        children=np.vstack([children.T, [dead_end, dead_end]]),
-        value=np.append(nodes["node_value"].to_numpy(), np.nan),
-    )
+    stops = (feature == LEAF) | np.isnan(threshold) | (sides < 0)
+    children = np.where(stops, index, root + sides).T
+    return Trees(np.unique(root), feature, threshold, children, nodes["node_value"].to_numpy())

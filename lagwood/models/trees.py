@@ -58,17 +58,15 @@ class Trees(NamedTuple):
             yield self.value.take(node)
 
     def mean_prediction(self, x: np.ndarray) -> np.ndarray:
-        """Return each row's mean of the leaves that have a value.
+        """Return each row's mean of its leaves.
 
         They are added in tree order, so the result does not depend on the size of the batch.
         """
-        total, count = np.zeros((2, x.shape[1]))
+        total = np.zeros(x.shape[1])
         for values in self.leaf_values(x):
-            has_value = ~np.isnan(values)
-            count += has_value.sum(axis=0)
-            for of_one_tree in np.where(has_value, values, 0):
+            for of_one_tree in values:
                 total += of_one_tree
-        return total / np.where(count > 0, count, np.nan)
+        return total / len(self.roots)
 
 
 def left_children(feature: np.ndarray) -> np.ndarray:
@@ -77,17 +75,14 @@ def left_children(feature: np.ndarray) -> np.ndarray:
 
 
 def grow(
-    codes: np.ndarray,
-    tree: np.ndarray,
-    sums: np.ndarray,
-    max_depth: int,
-    random: np.random.Generator,
+    codes: np.ndarray, tree: np.ndarray, sums: np.ndarray, max_depth: int, first_tree: int = 0
 ) -> Nodes:
     """Grow least-squares trees, all nodes of a level at once.
 
     Each point has ordered integer ``codes`` (features, points), belongs to one ``tree`` counted
     from 0, and has ``sums`` (3, points): its row count, label sum and sum of squared labels.
-    ``random`` only decides between features that split equally well.
+    Features that split equally well take turns by level and by tree number, counted from
+    ``first_tree``, so a tree comes out the same alone and in any batch.
     """
     node, node_tree = tree, np.arange(tree.max() + 1)
     levels = []
@@ -97,13 +92,16 @@ def grow(
         scatter = np.maximum(squares - total * mean, 0)
         feature, low, high = (np.full(len(weight), LEAF) for _ in range(3))
         if len(levels) < max_depth:
-            best = np.where(scatter > _PURE * squares, _PURE * scatter, np.inf)
+            least = np.where(scatter > _PURE * squares, _PURE * scatter, np.inf)
             centred = sums[1] - sums[0] * mean[node]
-            for index in random.permutation(len(codes)):
-                gain, below, above = _best_cuts(node, codes[index], sums[0], centred, weight)
-                better = np.flatnonzero(gain > best * (1 + _TIE))
-                best[better], feature[better] = gain[better], index
-                low[better], high[better] = below[better], above[better]
+            cuts = (_best_cuts(node, code, sums[0], centred, weight) for code in codes)
+            gain, below, above = map(np.stack, zip(*cuts))
+            best = gain.max(axis=0)
+            turn = np.arange(len(codes))[:, None] + first_tree + node_tree + len(levels)
+            turn = np.where(gain >= best * (1 - _TIE), turn % len(codes), len(codes))
+            split = np.flatnonzero(best > least)
+            feature[split] = turn.argmin(axis=0)[split]
+            low[split], high[split] = below[feature[split], split], above[feature[split], split]
         levels.append((node_tree, feature, low, high, mean, weight, scatter / weight))
 
         is_split = feature != LEAF

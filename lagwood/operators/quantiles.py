@@ -28,6 +28,27 @@ def rank_values(groups: Groups, column: str, tiebreak: Sequence[str]) -> DataFra
     return ordered.with_running(position=position(), n=group_size()).rows
 
 
+def cut_points(
+    groups: Groups, column: str, tiebreak: Sequence[str], shares: Sequence[float]
+) -> DataFrame:
+    """Return each group's ``cuts``: for every share, the middle of the two values around it."""
+    spots = [f"floor({float(share)!r}D * (n - 1))" for share in shares]
+    is_needed = F.expr(" OR ".join(f"position - {spot} IN (0, 1)" for spot in spots))
+    values, last = F.col("values"), F.col("n") - 1
+
+    def middle(spot: Column) -> Column:
+        return values[spot] / 2 + values[F.least(spot + 1, last)] / 2
+
+    return (
+        rank_values(groups, column, tiebreak)
+        .where(is_needed)
+        .groupBy(*groups.keys, "n")
+        .agg(F.map_from_entries(F.collect_list(F.struct("position", column))).alias("values"))
+        .withColumn("cuts", F.transform(F.expr(f"array({', '.join(spots)})"), middle))
+        .select(*groups.keys, "cuts")
+    )
+
+
 def describe(groups: Groups, column: str, tiebreak: Sequence[str]) -> DataFrame:
     """Return each group's count, mean, sample deviation, extremes and exact quartiles.
 

@@ -14,16 +14,19 @@ from pyspark.sql import functions as F
 from lagwood.columns import BASE_FEATURES, EXTENDED_FEATURES, SERIES
 from lagwood.models import cells, per_series
 from lagwood.models.boosting import BoostingSettings, fit_boosted_trees
-from lagwood.models.errors import MissingModel, NoTrainingRows
+from lagwood.models.errors import MissingModel, NoTrainingRows, TooManyFeatures
 from lagwood.models.forest import Forest
 from lagwood.models.inspection import importances, learning_curve, tree_predictions, tree_shapes
 from lagwood.models.per_series import SeriesForests
-from lagwood.models.training import ForestSettings, fit_forest
+from lagwood.models.training import EXTENDED_FOREST, ForestSettings, fit_forest
 from lagwood.operators.groups import Groups
+from lagwood.plans import serving
+from lagwood.sources import registry
 from lagwood.sources.registry import Registry
 from tests.support import assert_rows, assert_same_table, frame, tuples, write_table
 
 SMALL = ForestSettings(n_trees=12, max_depth=5)
+WIDE = replace(EXTENDED_FOREST, n_trees=4, max_depth=5)
 
 
 def samples(spark, n, target, seed=0, series=1):
@@ -98,33 +101,79 @@ def test_every_tree_gets_a_poisson_sample_of_all_rows(spark):
     assert np.abs(draws.corr() - np.eye(50)).max(axis=None) < 0.08
 
 
+def test_a_crowded_cell_is_summed_by_several_tasks_for_the_same_forest(spark, monkeypatch):
+    rows = samples(spark, 600, noisy).withColumn("change_prev", F.round("change_prev"))
+    settings = replace(SMALL, features=("lag_1", "change_prev"))
+    whole = fit_forest(rows, settings)
+    monkeypatch.setattr(cells, "_CELL_ROWS_PER_TASK", 10)
+    assert_same_table(fit_forest(rows, settings).nodes, whole.nodes)
+
+
 def test_spark_ml_gives_an_equally_accurate_forest(spark):
-    wide = replace(SMALL, features=EXTENDED_FEATURES)
     rows, unseen = samples(spark, 3000, noisy), samples(spark, 1000, noisy, seed=1)
-    from_cells = r_squared(fit_forest(rows, wide).predict(unseen))
-    fitted = fit_forest(rows, replace(wide, use_spark_ml=True))
+    from_cells = r_squared(fit_forest(rows, SMALL).predict(unseen))
+    fitted = fit_forest(rows, replace(SMALL, use_spark_ml=True))
     assert from_cells > 0.9
     assert r_squared(fitted.predict(unseen)) == pytest.approx(from_cells, abs=0.01)
     assert importances(fitted).where("rank = 1").first().feature == "change_prev"
 
 
-def test_bins_of_weak_features_are_merged_to_keep_the_summary_bounded(spark, monkeypatch):
-    monkeypatch.setattr(cells, "MAX_CELLS", 8192)
-    wide = replace(SMALL, features=EXTENDED_FEATURES)
-    rows, unseen = samples(spark, 30_000, noisy), samples(spark, 1000, noisy, seed=1)
-    labelled = rows.select("*", wide.label, cells.row_hash(["row_idx"], 0))
-    binned, _ = cells.bin_rows(labelled, wide.features, 30_000)
-    assert binned.count() == 30_000 and 2000 < binned.select("cell").distinct().count() < 8600
+def test_the_solver_is_never_changed_silently(spark):
+    with pytest.raises(TooManyFeatures, match="use_spark_ml"):
+        fit_forest(samples(spark, 20, noisy), replace(WIDE, use_spark_ml=False))
+
+
+@pytest.mark.usefixtures("either_path")
+def test_bin_edges_are_exact_quantiles_of_all_rows(spark):
+    rows = samples(spark, 30_000, noisy).select("lag_2", "noise", cells.row_hash(["row_idx"], 0))
+    ascending = np.sort(rows.drop("_row").toPandas().to_numpy().T)
+    spots = (np.array(cells.EDGE_SHARES) * 29_999).astype(int)
+    expected = (ascending[:, spots] + ascending[:, spots + 1]) / 2
+    assert np.array_equal(cells.pooled_edges(rows, ["lag_2", "noise"]), expected)
+
+
+def test_no_feature_of_a_wide_forest_loses_thresholds_on_many_rows(spark):
+    def one_feature_at_a_time(rows):
+        signals = rows[list(EXTENDED_FEATURES[1:])]
+        return (signals.abs() > 2.5).mul(signals**3).sum(axis=1) + signals.sum(axis=1)
 
-    fitted = fit_forest(rows, wide)
+    rows = samples(spark, 300_000, one_feature_at_a_time)
+    fitted = fit_forest(rows, replace(EXTENDED_FOREST, n_trees=2))
     cuts = dict(fitted.nodes.groupBy("feature").agg(F.count_distinct("threshold")).collect())
-    assert cuts.pop("change_prev") >= 15 and max(cuts.values()) <= 3
-    assert r_squared(fitted.predict(unseen)) > 0.9
+    assert min(cuts[name] for name in EXTENDED_FEATURES[1:]) > 48
+
+
+def test_a_feature_that_matters_only_in_its_far_tail_ranks_first(spark):
+    rows = samples(spark, 20_000, lambda rows: 50.0 * (rows.change_prev > 3.1))
+    best = importances(fit_forest(rows, WIDE)).where("rank = 1").first()
+    assert best.feature == "change_prev" and best.importance > 0.5
+
+
+def test_a_step_in_the_tail_is_predicted_by_pooled_and_by_short_and_long_series_forests(spark):
+    rows = samples(spark, 10_001, lambda rows: 50.0 * (rows.change_prev > 2.576))
+    one_fewer = rows.where("row_idx < 10000").withColumn("series_id", F.lit(2).cast("bigint"))
+    both = Groups.of(rows.union(one_fewer), SERIES)
+    inside = both.where(F.col("change_prev") > 2.9)
+    for scored in (
+        fit_forest(rows, SMALL).predict(inside.rows),
+        SeriesForests.fit(both, SMALL).predict(inside),
+    ):
+        assert_rows(scored.groupBy(*SERIES).min("predicted"), [(1, 50.0), (2, 50.0)])
+
+
+def test_short_and_long_series_get_the_very_same_trees(spark, monkeypatch):
+    parts = [samples(spark, n, noisy, seed=n, series=n) for n in (2, 40, 700)]
+    train = Groups.of(reduce(DataFrame.union, parts), SERIES)
+    monkeypatch.setattr(per_series, "_BATCH_SAMPLE_ROWS", 3000)
+    as_short = SeriesForests.fit(train, replace(SMALL, max_depth=12)).trees
+    monkeypatch.setattr(per_series, "SHORT_SERIES_ROWS", 0)
+    assert_same_table(SeriesForests.fit(train, replace(SMALL, max_depth=12)).trees, as_short)
 
 
-def test_one_train_row_still_gives_every_tree_and_none_is_an_error(spark):
+@pytest.mark.parametrize("use_spark_ml", [False, True])
+def test_one_train_row_still_gives_every_tree_and_none_is_an_error(spark, use_spark_ml):
     rows = samples(spark, 1, 2.5)
-    fitted = fit_forest(rows, SMALL)
+    fitted = fit_forest(rows, replace(SMALL, use_spark_ml=use_spark_ml))
     assert fitted.nodes.count() == SMALL.n_trees
     assert fitted.predict(rows).first().predicted == pytest.approx(2.5)
     with pytest.raises(NoTrainingRows):
@@ -178,14 +227,28 @@ def test_the_registry_refuses_incomplete_models(spark, tmp_path, name, complaint
         Registry(spark, str(tmp_path)).forest(name)
 
 
-def test_a_tree_whose_path_breaks_off_is_reported_and_has_no_say(spark, tmp_path, caplog):
+def test_a_walk_stops_at_a_damaged_split_which_is_reported(spark, tmp_path, caplog):
     leaf = (None, None, None, None)
-    nodes = [(0, 0, *leaf, 1.0), (1, 0, "lag_1", 0.0, None, 1, 50.0), (1, 1, *leaf, 5.0)]
+    nodes = [(0, 0, "lag_1", None, 1, 2, 2.0), (0, 1, *leaf, -9.0), (0, 2, *leaf, 9.0)]
+    nodes += [(1, 0, "lag_1", 0.0, None, 1, 50.0), (1, 1, *leaf, 4.0)]
     write_table(tmp_path, "forest_nodes", [("base", *node, 1, 0.0) for node in nodes])
     write_table(tmp_path, "stored_models", [("base", False, [("lag_1", 0, 1)])])
-    scored = Registry(spark, str(tmp_path)).forest().predict(frame(spark, [0, 1], "lag_1 double"))
-    assert tuples(scored.select("lag_1", "predicted")) == [(0, 1), (1, 3)]
-    assert "1 splits of the forest lack" in caplog.text
+    body = '{"data_lag1": %d, "data_change_prev_day": 0, "data_rolling_mean": 0}'
+    write_table(tmp_path, "score_requests", [(x, None, body % x) for x in (0, 1)])
+    responses = serving.score_batch(spark, str(tmp_path), f"{tmp_path}/out")
+    assert tuples(responses.select("request_id", "raw_prediction")) == [(0, 26), (1, 3)]
+    damaged = spark.read.parquet(f"{tmp_path}/out/damaged_splits").select("tree_no", "lacks")
+    assert tuples(damaged) == [(0, ["threshold"]), (1, ["left_no"])]
+    assert "2 splits of the forest lack" in caplog.text
+
+
+def test_any_number_of_models_is_worked_through_in_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(registry, "MODELS_AT_ONCE", 2)
+    write_table(tmp_path, "stored_models", [(f"m{k}", False, [("lag_1", 0, 1)]) for k in range(5)])
+    leaves = [(f"m{k}", 0, 0, None, None, None, None, k, 1, 0.0) for k in range(5)]
+    write_table(tmp_path, "forest_nodes", leaves)
+    found = serving.model_save_load(spark, str(tmp_path)).select("model_name", "probe_value")
+    assert tuples(found) == [(f"m{k}", k) for k in range(5)]
 
 
 @pytest.mark.usefixtures("either_path")

@@ -32,7 +32,7 @@ def _walkable(nodes, tree_no):
 
 def _grow(codes, tree, weight, label, depth):
     sums = np.stack([weight, weight * label, weight * label**2])
-    return grow(codes, tree, sums, depth, np.random.default_rng(0))
+    return grow(codes, tree, sums, depth)
 
 
 @settings(max_examples=60, deadline=None, derandomize=True)
