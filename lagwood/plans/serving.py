@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial, reduce
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lagwood.columns import OUTCOME, SERIES, TARGET
+from lagwood.columns import MEASURES, OUTCOME, SERIES
 from lagwood.models.forest import Forest
 from lagwood.models.inspection import rank_features, tree_predictions, tree_shapes
 from lagwood.models.serving import RESPONSE, daily_drift, quote_change, respond, with_outcome
@@ -20,9 +21,9 @@ from lagwood.plans.samples import split_features
 from lagwood.session import concurrently, spread
 from lagwood.sources.feeds import read_readings
 from lagwood.sources.outputs import Outputs
-from lagwood.sources.registry import DEFAULT_MODEL, Registry
+from lagwood.sources.registry import DEFAULT_MODEL, Registry, load_model
 from lagwood.sources.tables import read_table
-from lagwood.workspace import stage
+from lagwood.workspace import scratch_folder, stage
 
 
 def validate_requests(
@@ -45,12 +46,13 @@ def score_batch(
     data_dir: str,
     output_dir: str | None = None,
     model_name: str = DEFAULT_MODEL,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Answer every logged request with a deployed model.
 
-    Writes ``responses``, and the rejected requests to ``quarantine``.
+    Writes ``responses``, the rejected requests to ``quarantine``, and ``damaged_splits``.
     """
-    forest = Registry(spark, data_dir).forest(model_name)
+    forest = load_model(spark, data_dir, model_name, model_dir)
     return _answer(spark, data_dir, forest, Outputs.open(spark, output_dir, "score_batch"))
 
 
@@ -59,7 +61,7 @@ def serve_saved_model(
 ) -> DataFrame:
     """Answer every logged request with the model that a training job saved in ``model_dir``.
 
-    Writes ``responses``, and the rejected requests to ``quarantine``.
+    Writes ``responses``, the rejected requests to ``quarantine``, and ``damaged_splits``.
     """
     forest = Forest.load(spark, model_dir)
     return _answer(spark, data_dir, forest, Outputs.open(spark, output_dir, "serve_saved_model"))
@@ -71,19 +73,25 @@ def request_drift(spark: SparkSession, data_dir: str, model_name: str = DEFAULT_
 
 
 def next_change_forecast(
-    spark: SparkSession, data_dir: str, model_name: str = DEFAULT_MODEL
+    spark: SparkSession,
+    data_dir: str,
+    model_name: str = DEFAULT_MODEL,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Forecast every series' next price change from its last five signal values."""
-    forest = Registry(spark, data_dir).forest(model_name)
+    forest = load_model(spark, data_dir, model_name, model_dir)
     upcoming = upcoming_features(read_readings(spark, data_dir))
     return quote_change(upcoming, forest).drop("raw_prediction")
 
 
 def prediction_table(
-    spark: SparkSession, data_dir: str, model_name: str = DEFAULT_MODEL
+    spark: SparkSession,
+    data_dir: str,
+    model_name: str = DEFAULT_MODEL,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Apply a deployed model to every series' test rows, beside what really happened."""
-    forest = Registry(spark, data_dir).forest(model_name)
+    forest = load_model(spark, data_dir, model_name, model_dir)
     test = split_features(spark, data_dir).rows.where(is_test() & is_usable(forest.features))
     scored = with_outcome(forest.predict(test))
     return scored.select(*SERIES, "row_idx", "ts", *forest.features, *OUTCOME)
@@ -91,18 +99,15 @@ def prediction_table(
 
 def stored_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare all deployed models by their test error on every series."""
-    forests = Registry(spark, data_dir).forests()
-    inputs = sorted({name for forest in forests.values() for name in forest.features})
-    test = stage(split_features(spark, data_dir).where(is_test()).select(*inputs, TARGET))
-    scored = (
-        with_outcome(forest.predict(test.where(is_usable(forest.features)))).select(
-            F.lit(name).alias("model_name"), *SERIES, "actual", "predicted"
-        )
-        for name, forest in forests.items()
-    )
-    keys = ["model_name", *SERIES]
-    metrics = regression_metrics(reduce(DataFrame.unionByName, scored), keys)
-    return metrics.select(*keys, F.col("n").alias("n_test"), "mse", "rmse", "r2")
+    registry, keys = Registry(spark, data_dir), ["model_name", *SERIES]
+    test = stage(split_features(spark, data_dir).where(is_test()).select(*MEASURES))
+
+    def evaluate(name: str, forest: Forest) -> DataFrame:
+        scored = with_outcome(forest.predict(test.where(is_usable(forest.features))))
+        metrics = regression_metrics(scored.withColumn("model_name", F.lit(name)), keys)
+        return metrics.select(*keys, F.col("n").alias("n_test"), "mse", "rmse", "r2")
+
+    return _for_every_model(registry, evaluate)
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,9 +140,16 @@ def model_save_load(spark: SparkSession, data_dir: str, output_dir: str | None =
             F.col("leaf_value").alias("probe_value"),
         )
 
-    forests = Registry(spark, data_dir).forests()
-    exports = (partial(export, name, forest) for name, forest in forests.items())
-    return reduce(DataFrame.unionByName, concurrently(spark, exports))
+    return _for_every_model(Registry(spark, data_dir), export)
+
+
+def _for_every_model(registry: Registry, report: Callable[[str, Forest], DataFrame]) -> DataFrame:
+    """Gather a report on each model in one table, holding only a batch of models at a time."""
+    spark, folder = registry.spark, scratch_folder(registry.spark)
+    for forests in registry.batches():
+        reports = concurrently(spark, (partial(report, *model) for model in forests.items()))
+        reduce(DataFrame.unionByName, reports).write.mode("append").parquet(folder)
+    return spark.read.parquet(folder)
 
 
 def _validated(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,5 +163,5 @@ def _rejected(checked: DataFrame) -> DataFrame:
 def _answer(spark: SparkSession, data_dir: str, forest: Forest, outputs: Outputs) -> DataFrame:
     answered = respond(_validated(spark, data_dir), forest).drop(*REQUEST_FIELDS)
     responses = outputs.table("responses", answered)
-    outputs.table("quarantine", _rejected(responses))
+    outputs.tables(quarantine=_rejected(responses), damaged_splits=forest.damaged_splits)
     return responses.select("request_id", *RESPONSE)

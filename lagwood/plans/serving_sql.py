@@ -44,15 +44,16 @@ scalers AS (
 _ANSWERS = f"""{_SCALERS},
 splits AS MATERIALIZED (FROM forest_nodes JOIN scalers USING (model_name, feature)),
 walks AS (
-    SELECT case_id, model_name, x, tree_no, node_no
+    SELECT case_id, model_name, x, tree_no, node_no, 0 AS step
     FROM cases JOIN forest_nodes USING (model_name) WHERE node_no = 0
     UNION ALL
     SELECT case_id, model_name, x, tree_no,
-        if((x[feature] - mean) / scale <= threshold, left_no, right_no)
-    FROM walks JOIN splits USING (model_name, tree_no, node_no)
+        if((x[feature] - mean) / scale <= threshold, left_no, right_no), step + 1
+    FROM walks JOIN splits USING (model_name, tree_no, node_no) WHERE threshold IS NOT NULL
 ),
 leaves AS (
-    FROM walks JOIN forest_nodes USING (model_name, tree_no, node_no) WHERE feature IS NULL
+    SELECT case_id, model_name, tree_no, arg_max(node_value, step) AS node_value
+    FROM walks JOIN forest_nodes USING (model_name, tree_no, node_no) GROUP BY ALL
 ),
 answers AS (
     SELECT case_id, model_name, avg(node_value) AS m,

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
+from itertools import batched
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -12,10 +14,11 @@ from lagwood.models.errors import MissingModel
 from lagwood.models.forest import Forest
 from lagwood.models.scaler import Scaler
 from lagwood.session import concurrently
-from lagwood.sources.tables import read_table
+from lagwood.sources.tables import read_table, table_path
+from lagwood.workspace import exists, same_place
 
 DEFAULT_MODEL = "base"
-MAX_DEPLOYED_MODELS = 100
+MODELS_AT_ONCE = 16
 
 
 @dataclass(frozen=True)
@@ -44,19 +47,47 @@ class Registry:
         own_nodes = self.nodes.where(F.col("model_name") == name).drop("model_name")
         return Forest.from_parts(self._record(name), own_nodes, f"Model '{name}'")
 
-    def forests(self) -> dict[str, Forest]:
-        """Load all models by name. A registry is meant for a handful of them."""
-        found = self.models.select("model_name").take(MAX_DEPLOYED_MODELS + 1)
-        if not found:
+    def batches(self) -> Iterator[dict[str, Forest]]:
+        """Load all models by name, a few at a time."""
+        if self.models.isEmpty():
             raise MissingModel("No model is deployed.")
-        if len(found) > MAX_DEPLOYED_MODELS:
-            raise ValueError(f"More than {MAX_DEPLOYED_MODELS} models cannot be loaded at once.")
-        names = sorted(row.model_name for row in found)
-        loaded = concurrently(self.spark, (partial(self.forest, name) for name in names))
-        return dict(zip(names, loaded))
+        rows = self.models.select("model_name").toLocalIterator()
+        for names in batched((row.model_name for row in rows), MODELS_AT_ONCE):
+            loaded = concurrently(self.spark, (partial(self.forest, name) for name in names))
+            yield dict(zip(names, loaded))
+
+    def publish(self, name: str, forest: Forest, target_dir: str) -> Registry:
+        """Write a copy of both tables in which ``name`` is this forest, and return that copy.
+
+        A publication that stops halfway leaves the name absent, never with mismatched parts.
+        """
+        if same_place(self.spark, self.data_dir, target_dir):
+            raise ValueError("Publish to another folder; the deployed tables are never rewritten.")
+        is_other, named = F.col("model_name") != name, F.lit(name).alias("model_name")
+        models, nodes = self.models.where(is_other), self.nodes.where(is_other)
+        for table, rows in [
+            ("stored_models", models),
+            ("forest_nodes", nodes.unionByName(forest.nodes.select(named, "*"))),
+            ("stored_models", models.unionByName(forest.record.select(named, "*"))),
+        ]:
+            rows.write.mode("overwrite").parquet(table_path(target_dir, table))
+        return Registry(self.spark, target_dir)
 
     def _record(self, name: str) -> Row:
         record = self.models.where(F.col("model_name") == name).first()
         if record is None:
             raise MissingModel(f"No model named '{name}' is deployed.")
         return record
+
+
+def load_model(
+    spark: SparkSession, data_dir: str, model_name: str, model_dir: str | None
+) -> Forest:
+    """Load the model that a job is to use.
+
+    ``model_dir`` is a model that a training job saved, or a folder of published model tables.
+    Without it, the name is looked up in the data folder.
+    """
+    if model_dir and not exists(spark, table_path(model_dir, "stored_models")):
+        return Forest.load(spark, model_dir)
+    return Registry(spark, model_dir or data_dir).forest(model_name)
