@@ -1,68 +1,25 @@
 """Jobs that catch a stream up on a stored log.
 
-Each hands the log to the stream's inbox in two deliveries. The stream stops after the first and
-is started afresh for the second, from its saved progress alone. To keep a stream running on a
-live inbox instead, pass the same writer to :func:`lagwood.streaming.runtime.start`.
+A job stops once it has caught up. Run again into the same output folder, it goes on from its saved
+progress with whatever the log has gained since, late and repeated rows included. To keep a stream
+running instead, pass the same writer to :func:`lagwood.streaming.runtime.start`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from lagwood.columns import RUN, SERIES
 from lagwood.functions.dates import timestamp
-from lagwood.session import spread
 from lagwood.sources.keyed_table import KeyedTable
 from lagwood.sources.outputs import Outputs
-from lagwood.sources.registry import DEFAULT_MODEL, Registry
-from lagwood.sources.tables import SCHEMAS, read_table
+from lagwood.sources.registry import DEFAULT_MODEL, Registry, load_model
 from lagwood.streaming import monitoring, scoring, series
-from lagwood.streaming.runtime import Inbox, start
-from lagwood.workspace import freeze
-
-DELIVERIES = ("earlier", "later")
-
-
-@dataclass(frozen=True)
-class Backfill:
-    """Stored ``tables`` on their way into a stream; ``is_earlier`` marks the first delivery."""
-
-    data_dir: str
-    outputs: Outputs
-    tables: Sequence[str]
-    is_earlier: Column
-
-    @classmethod
-    def in_halves(cls, data_dir: str, outputs: Outputs, tables: Sequence[str], by: str) -> Backfill:
-        """Divide the tables in the middle of the range that ``by`` has in the first of them.
-
-        The middle is exact, so a rerun after a stop continues with the very rows that are left.
-        """
-        log = read_table(outputs.spark, data_dir, tables[0])
-        middle = freeze(log.agg(F.min(by) + (F.max(by) - F.min(by)) / 2)).scalar()
-        return cls(data_dir, outputs, tables, F.coalesce(F.col(by) <= middle, F.lit(True)))
-
-    def advance(self, delivery: str, job: Callable[..., DataStreamWriter]) -> None:
-        """Make one delivery, and run the job on the tables' streams until it has caught up."""
-        spark = self.outputs.spark
-        belongs = self.is_earlier if delivery == DELIVERIES[0] else ~self.is_earlier
-        streams = []
-        for table in self.tables:
-            inbox = Inbox(spark, self.outputs.path(f"inbox/{table}"), SCHEMAS[table])
-            inbox.deliver(delivery, spread(read_table(spark, self.data_dir, table).where(belongs)))
-            streams.append(inbox.stream())
-        start(spark, job(*streams), self.outputs.path("progress")).awaitTermination()
-
-    def run(self, job: Callable[..., DataStreamWriter]) -> None:
-        """Make both deliveries to the same job."""
-        for delivery in DELIVERIES:
-            self.advance(delivery, job)
+from lagwood.streaming.backfill import Backfill
 
 
 def score_stream(
@@ -70,15 +27,14 @@ def score_stream(
     data_dir: str,
     output_dir: str | None = None,
     model_name: str = DEFAULT_MODEL,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Answer requests as they arrive, appending to ``responses`` and resuming after a stop."""
     outputs = Outputs.open(spark, output_dir, "score_stream")
-    registry, responses = Registry(spark, data_dir), outputs.path("responses")
-
-    def service(requests: DataFrame) -> DataStreamWriter:
-        return scoring.answer_every_request(requests, registry.forest(model_name), responses)
-
-    Backfill.in_halves(data_dir, outputs, ["score_requests"], by="received_at").run(service)
+    forest = load_model(spark, data_dir, model_name, model_dir)
+    responses = outputs.path("responses")
+    service = partial(scoring.answer_every_request, forest=forest, folder=responses)
+    Backfill(data_dir, outputs, ["score_requests"]).run(service)
     return spark.read.parquet(responses).drop("payload")
 
 
@@ -93,16 +49,16 @@ def score_stream_model_swap(
     """Stop the scoring stream, deploy another model and resume; each request is answered once."""
     outputs = Outputs.open(spark, output_dir, "score_stream_model_swap")
     registry, responses = Registry(spark, data_dir), outputs.path("responses")
-    before_swap = F.col("received_at") < timestamp(swap_at)
-    backfill = Backfill(data_dir, outputs, ["score_requests"], before_swap)
-    for delivery, name in zip(DELIVERIES, (model_name, next_model_name)):
+    before_swap = F.coalesce(F.col("received_at") < timestamp(swap_at), F.lit(False))
+    backfill = Backfill(data_dir, outputs, ["score_requests"])
+    for phase, name in [(before_swap, model_name), (~before_swap, next_model_name)]:
         answer = partial(
             scoring.answer_each_request_once,
             forest=registry.forest(name),
             model_name=name,
             folder=responses,
         )
-        backfill.advance(delivery, answer)
+        backfill.run_in_order(answer, only=phase, min_deliveries=1)
     return spark.read.parquet(responses).drop("raw_prediction")
 
 
@@ -112,19 +68,23 @@ def signal_features_stream(
     """Append the base features of each arriving reading to ``features``, marking late ones."""
     outputs = Outputs.open(spark, output_dir, "signal_features_stream")
     history, features = KeyedTable(spark, outputs.path("history"), SERIES), outputs.path("features")
-    backfill = Backfill.in_halves(data_dir, outputs, ["signal_readings"], by="received_at")
-    backfill.run(lambda signal: series.append_live_features(signal, history, features))
+    backfill = Backfill(data_dir, outputs, ["signal_readings"])
+    backfill.run_in_order(lambda signal: series.append_live_features(signal, history, features))
     return spark.read.parquet(features).drop("received_at", "batch_no")
 
 
 def align_series_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, lanes: int = series.LANES
 ) -> DataFrame:
-    """Match the live signal and price feeds into ``pairs``, whichever side arrives first."""
+    """Match the live signal and price feeds into ``pairs``, whichever side arrives first.
+
+    The lines of one series and time are spread over the square of ``lanes``. Keep that number
+    when resuming.
+    """
     outputs = Outputs.open(spark, output_dir, "align_series_stream")
-    pairs, feeds = outputs.path("pairs"), ["signal_readings", "price_quotes"]
-    backfill = Backfill.in_halves(data_dir, outputs, feeds, by="received_at")
-    backfill.run(lambda signal, price: series.match_feeds(signal, price, pairs))
+    pairs = outputs.path("pairs")
+    backfill = Backfill(data_dir, outputs, ["signal_readings", "price_quotes"])
+    backfill.run(partial(series.match_feeds, folder=pairs, lanes=lanes))
     return spark.read.parquet(pairs)
 
 
@@ -133,18 +93,18 @@ def forecast_stream(
     data_dir: str,
     output_dir: str | None = None,
     model_name: str = DEFAULT_MODEL,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Keep the table ``forecasts`` current as signal lines arrive, late ones included."""
     outputs = Outputs.open(spark, output_dir, "forecast_stream")
-    registry = Registry(spark, data_dir)
+    forest = load_model(spark, data_dir, model_name, model_dir)
     history = KeyedTable(spark, outputs.path("history"), SERIES)
     forecasts = KeyedTable(spark, outputs.path("forecasts"), SERIES)
 
     def service(signal: DataFrame) -> DataStreamWriter:
-        forest = registry.forest(model_name)
         return series.keep_forecasts_current(signal, forest, history, forecasts)
 
-    Backfill.in_halves(data_dir, outputs, ["signal_readings"], by="received_at").run(service)
+    Backfill(data_dir, outputs, ["signal_readings"]).run(service)
     return forecasts.read()
 
 
@@ -154,7 +114,7 @@ def running_metrics_stream(
     """Keep each run's error, bias and R squared current in ``metrics`` as predictions arrive."""
     outputs = Outputs.open(spark, output_dir, "running_metrics_stream")
     metrics = KeyedTable(spark, outputs.path("metrics"), RUN)
-    backfill = Backfill.in_halves(data_dir, outputs, ["holdout_predictions"], by="row_idx")
+    backfill = Backfill(data_dir, outputs, ["holdout_predictions"], order="row_idx")
     backfill.run(lambda predictions: monitoring.track_run_metrics(predictions, metrics))
     return metrics.read()
 
@@ -165,6 +125,6 @@ def request_outcomes_stream(
     """Keep the number of valid and rejected requests per hour and error current in ``counts``."""
     outputs = Outputs.open(spark, output_dir, "request_outcomes_stream")
     counts = KeyedTable(spark, outputs.path("counts"), ["hour", "outcome"])
-    backfill = Backfill.in_halves(data_dir, outputs, ["score_requests"], by="received_at")
+    backfill = Backfill(data_dir, outputs, ["score_requests"])
     backfill.run(lambda requests: monitoring.count_request_outcomes(requests, counts))
     return counts.read()

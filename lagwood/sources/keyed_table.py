@@ -17,6 +17,13 @@ from lagwood.workspace import complete_subfolders, mark_complete
 # After this many sets of changes the next write is a snapshot, which keeps reads short.
 MAX_CHANGE_SETS = 6
 
+# Where Spark tells a batch the id that its stream keeps in the checkpoint.
+_STREAM_ID = "sql.streaming.queryId"
+
+
+class ForeignCheckpoint(RuntimeError):
+    """A stream tries to go on with a table that it did not start."""
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -52,8 +59,10 @@ class KeyedTable:
         """Replace all rows of the keys in ``changed`` by ``rows``; keys without rows are deleted.
 
         A stream passes its batch number as ``version``. A batch that is replayed after a
-        restart then finds its version written, and changes nothing.
+        restart then finds its version written, and changes nothing. Batch numbers mean nothing
+        under another checkpoint, so only the stream that first wrote the table may go on with it.
         """
+        self.claim()
         following = self._next_version()
         version = following if version is None else version
         if version < following:
@@ -67,6 +76,15 @@ class KeyedTable:
         else:
             self._write(version, "changes", rows=rows, keys=changed)
 
+    def claim(self) -> None:
+        """Within a stream's batch, tie the table to that stream, or fail if another has it."""
+        stream_id = self.spark.sparkContext.getLocalProperty(_STREAM_ID)
+        owners = complete_subfolders(self.spark, f"{self.folder}/stream")
+        if stream_id and not owners:
+            mark_complete(self.spark, f"{self.folder}/stream/{stream_id}")
+        elif stream_id and owners != [stream_id]:
+            raise ForeignCheckpoint(f"{self.folder} belongs to a stream with another checkpoint.")
+
     def _merged(self, current: DataFrame, rows: DataFrame, changed: DataFrame) -> DataFrame:
         kept = current.join(changed, list(self.keys), "left_anti")
         return rows.unionByName(kept)

@@ -9,8 +9,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
-from lagwood.session import apply_defaults
+from lagwood.session import parallelism, partition_default, temporary_settings
 from lagwood.sources.keyed_table import KeyedTable
 from lagwood.workspace import complete_subfolders, make_folder, mark_complete, scratch_scope, stage
 
@@ -23,6 +24,23 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+BATCH_BYTES_SETTING = "spark.lagwood.stream.maxBatchBytes"
+_BATCH_BYTES_PER_TASK = 32 << 20
+
+
+def batch_bytes(spark: SparkSession) -> int:
+    """Return how much input a batch may take, which bounds the work that a failure repeats."""
+    return int(spark.conf.get(BATCH_BYTES_SETTING, str(_BATCH_BYTES_PER_TASK * parallelism(spark))))
+
+
+def watch(spark: SparkSession, folder: str, schema: StructType | str, bounded: bool) -> DataFrame:
+    """Return the Parquet files that are or will be below a folder as a stream.
+
+    Unless ``bounded``, a batch takes all files that have arrived, which keeps them in order.
+    """
+    limit = {"maxBytesPerTrigger": batch_bytes(spark)} if bounded else {}
+    return spark.readStream.schema(schema).options(**limit).parquet(folder, recursiveFileLookup=True)
+
 
 @dataclass(frozen=True)
 class Inbox:
@@ -38,11 +56,19 @@ class Inbox:
             rows.write.mode("overwrite").parquet(f"{self.folder}/{name}")
             mark_complete(self.spark, f"{self.folder}/{name}")
 
-    def stream(self) -> DataFrame:
-        """Return all past and future deliveries as a stream."""
+    def append(self, rows: DataFrame) -> None:
+        """Put rows into the inbox as its next numbered delivery."""
+        self.deliver(f"{len(complete_subfolders(self.spark, self.folder)):08d}", rows)
+
+    def delivered(self) -> DataFrame | None:
+        """Return the rows of all finished deliveries, or None before the first."""
+        folders = [f"{self.folder}/{name}" for name in complete_subfolders(self.spark, self.folder)]
+        return self.spark.read.schema(self.schema).parquet(*folders) if folders else None
+
+    def stream(self, bounded: bool = False) -> DataFrame:
+        """Return all past and future deliveries as a stream; see :func:`watch`."""
         make_folder(self.spark, self.folder)
-        reader = self.spark.readStream.schema(self.schema)
-        return reader.parquet(self.folder, recursiveFileLookup=True)
+        return watch(self.spark, self.folder, self.schema, bounded)
 
 
 def start(
@@ -52,9 +78,10 @@ def start(
 
     It stops once it has caught up, unless ``every`` gives an interval such as '10 seconds'.
     """
-    apply_defaults(spark, STATE_DEFAULTS)
     timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return timed.option("checkpointLocation", checkpoint).start()
+    # A stream copies the session as it starts, so the caller's own settings can be put back.
+    with temporary_settings(spark, STATE_DEFAULTS | partition_default(spark)):
+        return timed.option("checkpointLocation", checkpoint).start()
 
 
 def append_to(rows: DataFrame, folder: str) -> DataStreamWriter:

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from lagwood.columns import BASE_FEATURES, LAGS, SERIES
 from lagwood.functions.numeric import nan_to_null
+from lagwood.functions.shaping import each_index
 from lagwood.models.forest import Forest
 from lagwood.models.serving import quote_change
 from lagwood.operators.features import derived_features, latest_readings, upcoming_features
@@ -25,29 +26,46 @@ from lagwood.sources.keyed_table import KeyedTable
 from lagwood.streaming.runtime import append_to, for_each_batch
 from lagwood.workspace import stage
 
-_ARRIVAL_ORDER = ("received_at", "ts", "reading_id")
+LANES = 2
 
+# The order of a series' readings that are not late.
+_ON_TIME_ORDER = ("ts", "received_at", "reading_id")
 
-def match_feeds(signal: DataFrame, price: DataFrame, folder: str) -> DataStreamWriter:
+
+def match_feeds(
+    signal: DataFrame, price: DataFrame, folder: str, lanes: int = LANES
+) -> DataStreamWriter:
     """Append each pair of a reading and a quote of equal series and time, once both are there.
 
     There is no watermark, because either side may come months late.
     """
+    return append_to(live_pairs(signal, price, lanes), folder)
+
+
+def live_pairs(signal: DataFrame, price: DataFrame, lanes: int) -> DataFrame:
+    """Join the feeds so that no single task or state partition holds a crowded timestamp.
+
+    Each line takes one of its own feed's ``lanes`` by its id, and is repeated in every lane of the
+    other feed. So each pair meets exactly once, at the price of ``lanes`` times the state.
+    """
 
-    def side(feed: DataFrame, line_id: str, value: str, arrival: str) -> DataFrame:
+    def side(feed: DataFrame, line_id: str, other_id: str, value: str, arrival: str) -> DataFrame:
         return _dated(feed).select(
             *SERIES,
             "ts",
             line_id,
             nan_to_null(value).alias(value),
             F.col("received_at").alias(arrival),
+            F.pmod(F.hash(line_id), F.lit(lanes)).alias(f"{line_id}_lane"),
+            each_index(lanes).alias(f"{other_id}_lane"),
         )
 
-    readings = side(signal, "reading_id", "data_value", "read_at")
-    pairs = readings.join(side(price, "quote_id", "price", "quoted_at"), [*SERIES, "ts"])
+    readings = side(signal, "reading_id", "quote_id", "data_value", "read_at")
+    quotes = side(price, "quote_id", "reading_id", "price", "quoted_at")
+    pairs = readings.join(quotes, [*SERIES, "ts", "reading_id_lane", "quote_id_lane"])
     complete_at = F.greatest("read_at", "quoted_at").alias("complete_at")
     columns = ["reading_id", "quote_id", *SERIES, "ts", "data_value", "price", complete_at]
-    return append_to(pairs.select(*columns), folder)
+    return pairs.select(*columns)
 
 
 def append_live_features(signal: DataFrame, history: KeyedTable, folder: str) -> DataStreamWriter:
@@ -58,6 +76,7 @@ def append_live_features(signal: DataFrame, history: KeyedTable, folder: str) ->
     """
 
     def step(arrivals: DataFrame, batch_no: int) -> None:
+        history.claim()
         batch, partition = stage(arrivals), f"{folder}/batch_no={batch_no}"
         earlier = history.rows_of(batch, before=batch_no)
         featured = features_on_arrival(batch, earlier)
@@ -65,13 +84,13 @@ def append_live_features(signal: DataFrame, history: KeyedTable, folder: str) ->
 
         written = batch.sparkSession.read.schema(featured.schema).parquet(partition)
         on_time = written.where(~F.col("late")).select(
-            *SERIES, *_ARRIVAL_ORDER, F.col("value").alias("data_value")
+            *SERIES, *_ON_TIME_ORDER, F.col("value").alias("data_value")
         )
-        newest_first = [F.desc(name) for name in _ARRIVAL_ORDER]
+        newest_first = [F.desc(name) for name in _ON_TIME_ORDER]
         latest = top_rows(_with_history(on_time, earlier), SERIES, newest_first, len(LAGS))
         history.upsert(latest.drop("rank"), changed=batch, version=batch_no)
 
-    return for_each_batch(_dated(signal).select(*SERIES, *_ARRIVAL_ORDER, "data_value"), step)
+    return for_each_batch(_dated(signal).select(*SERIES, *_ON_TIME_ORDER, "data_value"), step)
 
 
 def features_on_arrival(readings: DataFrame, history: DataFrame | None = None) -> DataFrame:
@@ -80,10 +99,12 @@ def features_on_arrival(readings: DataFrame, history: DataFrame | None = None) -
     A reading is late if one with a later time arrived before it. Late readings get no features
     and affect no others. ``history`` holds each series' last five earlier on-time readings.
     """
-    rows = _with_history(readings.withColumn("new", F.lit(True)), history)
+    # The history has no arrival, which puts it first even if a new line is stamped earlier.
+    marked = readings.withColumns({"new": F.lit(True), "arrival": F.col("received_at")})
+    rows = _with_history(marked, history)
     # Lines that arrive together are ordered by time, so they cannot make each other late.
     arrived = (
-        Sequences.ordered(Groups.of(rows, SERIES), *_ARRIVAL_ORDER)
+        Sequences.ordered(Groups.of(rows, SERIES), "arrival", *_ON_TIME_ORDER)
         .with_running(newest=running_max(F.col("ts")))
         .with_columns(late=F.col("ts") < F.col("newest"))
     )

@@ -1,7 +1,10 @@
 """Streams under many restarts, scattered copies and batches that fail halfway."""
 
+import shutil
 from functools import partial
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -11,7 +14,8 @@ from lagwood.sources.keyed_table import KeyedTable
 from lagwood.sources.registry import Registry
 from lagwood.sources.tables import SCHEMAS, read_table
 from lagwood.streaming import monitoring, scoring, series
-from lagwood.streaming.runtime import Inbox, start
+from lagwood.streaming.backfill import Backfill
+from lagwood.streaming.runtime import BATCH_BYTES_SETTING, Inbox, start
 from tests.support import assert_same_table, frame, run_sql, tuples
 
 
@@ -130,3 +134,75 @@ def test_running_a_finished_stream_again_adds_nothing(spark, odd_data, tmp_path)
     assert_same_table(responses, run_sql(streams_sql.SCORE_STREAM, odd_data))
     kept = spark.read.parquet(f"{tmp_path}/responses").where("payload IS NOT NULL")
     assert tuples(kept.select("status").distinct()) == [("rejected",)]
+
+
+LOGS = {
+    streams.score_stream: ["score_requests"],
+    streams.score_stream_model_swap: ["score_requests"],
+    streams.request_outcomes_stream: ["score_requests"],
+    streams.running_metrics_stream: ["holdout_predictions"],
+    streams.forecast_stream: ["signal_readings"],
+    streams.signal_features_stream: ["signal_readings"],
+    streams.align_series_stream: ["signal_readings", "price_quotes"],
+}
+
+
+@pytest.mark.parametrize("job", LOGS)
+def test_a_growing_log_loses_nothing_after_a_stop_or_a_finished_run(
+    spark, odd_data, tmp_path, monkeypatch, job
+):
+    data_dir = shutil.copytree(odd_data, f"{tmp_path}/data")
+
+    def run_on(thirds):
+        """Later thirds hold late rows and copies, except for the job that needs arrival order."""
+        for name in LOGS[job]:
+            log = pq.read_table(f"{odd_data}/{name}.parquet")
+            places = [at % 3 for at in range(len(log))]
+            if job is streams.signal_features_stream:
+                places = 2.999 * log["received_at"].to_pandas().rank(method="dense", pct=True)
+            so_far = log.filter(pa.array([place < thirds for place in places]))
+            pq.write_table(so_far, f"{data_dir}/{name}.parquet")
+        return job(spark, data_dir, f"{tmp_path}/out")
+
+    def catch_up_then_stop(backfill, *arguments, catch_up=Backfill._catch_up):
+        catch_up(backfill, *arguments)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Backfill, "_catch_up", catch_up_then_stop)
+        run_on(1)
+    run_on(2)
+    assert_same_table(run_on(3), run_sql(getattr(streams_sql, job.__name__.upper()), odd_data))
+
+
+@pytest.mark.parametrize("as_folder", [True, False])
+def test_batches_are_bounded_and_a_folder_is_read_in_place(spark, odd_data, tmp_path, as_folder):
+    log, path = pq.read_table(f"{odd_data}/score_requests.parquet"), tmp_path / "score_requests.parquet"
+    pq.write_table(log, tmp_path / "whole")
+    spark.conf.set(BATCH_BYTES_SETTING, (tmp_path / "whole").stat().st_size // 4)
+    try:
+        for parts in ([0, 1], [2, 3]) if as_folder else [[]]:
+            for part in parts:
+                path.mkdir(exist_ok=True)
+                pq.write_table(log.take(list(range(part, len(log), 4))), path / f"{part}.parquet")
+            if not as_folder:
+                pq.write_table(log, path)
+            found = streams.score_stream(spark, str(tmp_path), tmp_path / "out", model_dir=odd_data)
+    finally:
+        spark.conf.unset(BATCH_BYTES_SETTING)
+    assert_same_table(found, run_sql(streams_sql.SCORE_STREAM, odd_data))
+    assert (tmp_path / "out/progress/commits/3").exists()
+    assert (tmp_path / "out/inbox").exists() != as_folder
+
+
+def test_a_table_refuses_a_stream_with_another_checkpoint(spark, odd_data, inbox, tmp_path):
+    requests, table = inbox("score_requests"), KeyedTable(spark, f"{tmp_path}/out", ["hour"])
+    requests.deliver("all", read_table(spark, odd_data, "score_requests"))
+
+    def run(checkpoint):
+        writer = monitoring.count_request_outcomes(requests.stream(), table)
+        start(spark, writer, f"{tmp_path}/{checkpoint}").awaitTermination()
+
+    run("one")
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        run("other")
