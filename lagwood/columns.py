@@ -15,4 +15,9 @@ FEATURE_SETS = {"base": BASE_FEATURES, "extended": EXTENDED_FEATURES}
 MEASURES = ("value", *EXTENDED_FEATURES, "price", TARGET)
 FEATURE_TABLE = ("row_idx", "ts", *MEASURES)
 
+# A feed imported from CSV tells in this column whether a line's further cells are all there.
+EXTRAS_COMPLETE = "extras_complete"
+# The same as a value of each feed that is missing if they are not, and then drops the row.
+EXTRA_CELLS = {"signal": "signal_extras", "price": "price_extras"}
+
 OUTCOME = ("actual", "predicted", "residual")

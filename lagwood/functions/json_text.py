@@ -39,9 +39,22 @@ def text_fields(text: Column, names: Iterable[str]) -> Column:
 
 
 def variant_fields(text: Column, names: Iterable[str]) -> Column:
-    """Like :func:`text_fields`, but as variants, which remember each value's JSON type."""
-    schema = ", ".join(f"{name} variant" for name in names)
-    return F.when(text_fields(text, ()).isNotNull(), F.from_json(text, schema, _STRICT))
+    """Like :func:`text_fields`, but as variants, which remember each value's JSON type.
+
+    A variant cannot hold an object that repeats a name. Such a value is null, where Spark alone
+    would fall back on an earlier value of the same field.
+    """
+    names = list(names)
+    variants = F.from_json(text, ", ".join(f"{name} variant" for name in names), _STRICT)
+
+    def last_values(raw: Column, typed: Column) -> Column:
+        def value(name: str) -> Column:
+            lost = raw[name].rlike(r"\A[\[{]") & F.try_parse_json(raw[name]).isNull()
+            return F.when(~lost, typed[name]).alias(name)
+
+        return F.when(raw.isNotNull(), F.struct(*map(value, names)))
+
+    return F.zip_with(F.array(text_fields(text, names)), F.array(variants), last_values)[0]
 
 
 def json_number(value: Column) -> Column:

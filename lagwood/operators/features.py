@@ -2,7 +2,7 @@
 
 Readings have the columns ``reading_id``, ``ts`` and ``data_value``; quotes have ``quote_id``,
 ``ts`` and ``price``. Both also have the key columns of their series. The ids order lines that
-share a time. Further columns are carried along.
+share a time. Further columns are carried along; those named in ``EXTRA_CELLS`` must have a value.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lagwood.columns import BASE_FEATURES, LAGS, MEASURES, SERIES
+from lagwood.columns import BASE_FEATURES, EXTRA_CELLS, LAGS, MEASURES, SERIES
 from lagwood.functions.numeric import (
     all_finite,
     deviation_of,
@@ -143,12 +143,13 @@ def featured_pairs(
 
 def drop_incomplete(pairs: Sequences) -> Sequences:
     """Keep the pairs in which nothing is missing. ``row_idx`` keeps its gaps."""
-    return pairs.where(_is_complete())
+    return pairs.where(_is_complete(pairs))
 
 
 def incomplete_rows(pairs: Sequences) -> Sequences:
     """Keep the pairs that :func:`drop_incomplete` drops, and name their ``null_columns``."""
-    return pairs.where(~_is_complete()).with_columns(null_columns=names_where(F.isnull, MEASURES))
+    null_columns = names_where(F.isnull, _required(pairs))
+    return pairs.where(~_is_complete(pairs)).with_columns(null_columns=null_columns)
 
 
 def build_features(
@@ -188,8 +189,12 @@ def upcoming_features(readings: DataFrame, keys: Sequence[str] = SERIES) -> Data
     return last_rows.with_columns(as_of=F.col("ts"), **derived).select("as_of", *BASE_FEATURES)
 
 
-def _is_complete() -> Column:
-    return reduce(operator.and_, map(F.isnotnull, MEASURES))
+def _required(pairs: Sequences) -> list[str]:
+    return [*MEASURES, *(name for name in EXTRA_CELLS.values() if name in pairs.columns)]
+
+
+def _is_complete(pairs: Sequences) -> Column:
+    return reduce(operator.and_, map(F.isnotnull, _required(pairs)))
 
 
 def _fill_source() -> Column:

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lagwood.columns import SERIES
+from lagwood.columns import EXTRA_CELLS, EXTRAS_COMPLETE, SERIES
 from lagwood.functions.dates import start_of_day
 from lagwood.functions.numeric import is_finite, nan_to_null
 from lagwood.functions.shaping import once
@@ -31,6 +31,12 @@ def as_lines(readings: DataFrame, quotes: DataFrame) -> DataFrame:
     return signal.unionByName(lines(quotes, "price", "quote_id", "price"))
 
 
+def with_extra_cells(feed: DataFrame, kind: str) -> DataFrame:
+    """Turn a feed's flag for its further cells into a value that is missing when one of them is."""
+    value = F.when(F.col(EXTRAS_COMPLETE), True)
+    return feed.withColumn(EXTRA_CELLS[kind], value).drop(EXTRAS_COMPLETE)
+
+
 def dated(lines: DataFrame) -> DataFrame:
     """Return the lines that have a time, without parsing it again for the test."""
     return lines.withColumn("ts", once(F.col("ts"))).where(F.col("ts").isNotNull())

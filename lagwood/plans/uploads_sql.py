@@ -98,6 +98,18 @@ FROM clean JOIN pairs USING (series_id, row_idx)
 JOIN readings USING (series_id, reading_id) JOIN quotes USING (series_id, quote_id)
 WHERE readings.complete AND quotes.complete"""
 
+CSV_FEED_IMPORT = f"""
+WITH {_RECORDS},
+extras AS (
+    SELECT file_id, no AS record_no, header, cells,
+        list_filter(range(1, len(header) + 1), lambda i: i NOT IN (date_at, value_at)) AS places
+    FROM body
+)
+SELECT file_id, record_no, upload_id AS series_id, kind, ts, number AS value,
+    list_transform(places, lambda i: header[i]) AS extra_names,
+    list_transform(places, lambda i: cells[i]) AS extra_cells, complete AS extras_complete
+FROM dated ANTI JOIN faults USING (upload_id) JOIN extras USING (file_id, record_no)"""
+
 CSV_COLUMN_TYPES = rf"""
 WITH {_RECORDS},
 file_columns AS (

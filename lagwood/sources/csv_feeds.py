@@ -5,39 +5,44 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lagwood.columns import EXTRAS_COMPLETE
 from lagwood.functions.csv_text import present
 from lagwood.functions.numeric import parse_decimal
 from lagwood.operators.free_form_dates import parse_free_form
-from lagwood.operators.uploads import DATE_HEADER, VALUE_HEADERS
+from lagwood.operators.uploads import DATE_HEADER, FEED_COLUMNS, VALUE_HEADERS
 from lagwood.sources.tables import conform
 
-# The id and value columns of each kind of feed.
-_FEED_COLUMNS = {"signal": ("reading_id", "data_value"), "price": ("quote_id", "price")}
-
 
 def read_csv_feed(
     spark: SparkSession, path: str, kind: str, date_format: str | None = None, series_id: int = 0
 ) -> DataFrame:
     """Read one series' 'signal' or 'price' CSV as rows of its feed table.
 
-    Columns are found by header name, and further columns are ignored. Dates follow the Spark
-    pattern ``date_format`` or else any common layout; one that does not is kept as sent, for the
-    jobs to quarantine. A value that is neither missing nor a number is an error.
+    Columns are found by header name. Further columns are kept, and a missing cell in one drops
+    its row from the feature table. Dates follow the Spark pattern ``date_format`` or else any
+    common layout; one that does not is kept as sent, for the jobs to quarantine. A value that is
+    neither missing nor a number is an error.
     """
-    line_id, value_name = _FEED_COLUMNS[kind]
+    line_id, value_name = FEED_COLUMNS[kind]
     header = VALUE_HEADERS[kind]
     lines = spark.read.csv(path, header=True, enforceSchema=False, escape='"')
-    cells = conform(lines, f"{DATE_HEADER} string, {header} string", path)
+    bound = conform(lines, f"{DATE_HEADER} string, {header} string", path).columns
+    extra_names = [name for name in lines.columns if name not in bound]
+    extras = (present(F.col(f"`{name.replace('`', '``')}`")) for name in extra_names)
+    extra_cells = F.array(*extras).cast("array<string>")
 
     text = present(F.col(header))
     complaint = F.raise_error(F.concat(F.lit(f"{path}: {header} is not a number: "), text))
-    records = cells.select(
+    records = lines.select(
         # Ids rise with a line's place in its file, and a retried task reads the same lines.
         F.monotonically_increasing_id().alias(line_id),
         F.lit(series_id).cast("bigint").alias("series_id"),
         present(F.col(DATE_HEADER)).alias("date_text"),
         F.when(text.isNotNull(), F.coalesce(parse_decimal(text), complaint)).alias(value_name),
         F.localtimestamp().alias("received_at"),
+        F.lit(extra_names).cast("array<string>").alias("extra_names"),
+        extra_cells.alias("extra_cells"),
+        F.forall(extra_cells, F.isnotnull).alias(EXTRAS_COMPLETE),
     )
     if date_format:
         # Unlike ``to_timestamp_ntz``, this gives null for text that does not fit.

@@ -6,11 +6,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from lagwood.columns import EXTRA_CELLS, EXTRAS_COMPLETE
 from lagwood.functions.dates import parse_feed_time
 from lagwood.operators.features import build_features
-from lagwood.operators.feeds import as_lines
+from lagwood.operators.feeds import as_lines, with_extra_cells
 from lagwood.operators.sequences import Sequences
-from lagwood.sources.tables import read_table
+from lagwood.sources.tables import SCHEMAS, conform, read_table, table_path
+
+TABLES = {"signal": "signal_readings", "price": "price_quotes"}
 
 _DELIVERY_COLUMNS = ("date_text", "received_at")
 
@@ -35,10 +38,15 @@ class Feeds:
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> Feeds:
         """Read both feeds, checking that they have the required columns and types."""
-        return cls(
-            with_time(read_table(spark, data_dir, "signal_readings")),
-            with_time(read_table(spark, data_dir, "price_quotes")),
-        )
+
+        def feed(kind: str) -> DataFrame:
+            stored = spark.read.parquet(table_path(data_dir, TABLES[kind]))
+            if EXTRAS_COMPLETE not in stored.columns:
+                return conform(stored, SCHEMAS[TABLES[kind]], TABLES[kind])
+            schema = f"{SCHEMAS[TABLES[kind]]}, {EXTRAS_COMPLETE} boolean"
+            return with_extra_cells(conform(stored, schema, TABLES[kind]), kind)
+
+        return cls(with_time(feed("signal")), with_time(feed("price")))
 
     @property
     def readings(self) -> DataFrame:
@@ -53,7 +61,7 @@ class Feeds:
     @property
     def lines(self) -> DataFrame:
         """Both feeds stacked, in the shape that the feed checks take."""
-        return as_lines(self.signal, self.price)
+        return as_lines(*(feed.drop(*EXTRA_CELLS.values()) for feed in (self.signal, self.price)))
 
     def where(self, condition: Column) -> Feeds:
         """Keep the lines of both feeds that meet ``condition``."""

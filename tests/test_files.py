@@ -100,7 +100,9 @@ def test_a_csv_feed_is_bound_by_header(spark, tmp_path):
     path = tmp_path / "prices.csv"
     path.write_text('﻿Price,Note,Date\n1.5,"a,""b""","Mar 12, 2023"\nN/A,,soon\n2,,NULL\n')
     feed = read_csv_feed(spark, str(path), "price", "MMM d, yyyy").drop("received_at")
-    assert_rows(feed, [(0, 0, "2023-03-12 00:00:00", 1.5), (1, 0, "soon", None), (2, 0, None, 2.0)])
+    noted, blank = (["Note"], ['a,"b"'], True), (["Note"], [None], False)
+    first = (0, 0, "2023-03-12 00:00:00", 1.5, *noted)
+    assert_rows(feed, [first, (1, 0, "soon", None, *blank), (2, 0, None, 2.0, *blank)])
     path.write_text("Date,Price\n1/2/2024,cheap\n")
     with pytest.raises(Exception, match="Price is not a number: cheap"):
         read_csv_feed(spark, str(path), "price").collect()
