@@ -13,13 +13,14 @@ from typing import Any
 from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import DataFrame
 
-from lagwood.models.errors import MissingInputs, MissingModel, NoTrainingRows
+from lagwood.models.errors import MissingInputs, MissingModel, NoTrainingRows, TooManyFeatures
 from lagwood.plans import (
     archives,
     comparisons,
     exploration,
     features,
     feeds,
+    releases,
     runs,
     samples,
     serving,
@@ -33,7 +34,7 @@ from lagwood.sources.tables import SchemaError
 
 _JOB_MODULES = (
     uploads, feeds, features, exploration, samples, training,
-    comparisons, serving, runs, archives, streams,
+    comparisons, serving, releases, runs, archives, streams,
 )
 # Faults of the input, which end the command with a message instead of a traceback.
 _INPUT_ERRORS = (
@@ -44,6 +45,7 @@ _INPUT_ERRORS = (
     NoTrainingRows,
     SchemaError,
     SparkRuntimeException,
+    TooManyFeatures,
 )
 
 

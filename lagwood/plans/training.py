@@ -8,7 +8,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lagwood.columns import OUTCOME, SERIES, TARGET
+from lagwood.columns import EXTENDED_FEATURES, OUTCOME, SERIES, TARGET
 from lagwood.models.forest import Forest
 from lagwood.models.inspection import importances, learning_curve, tree_shapes
 from lagwood.models.per_series import SeriesForests
@@ -45,9 +45,10 @@ def release_forest(samples: Samples, settings: ForestSettings, outputs: Outputs)
     forest = fit_forest(samples.train, settings)
     scored = with_outcome(forest.predict(spread(samples.test)))
     predictions = stage(scored.select(*_ROW, *settings.features, *OUTCOME))
-    record = metrics_record(samples, predictions).withColumn(
-        "target_transform", F.lit(settings.target_transform)
-    )
+    record = metrics_record(samples, predictions)
+    if settings.features != EXTENDED_FEATURES:
+        # As in archived folders, the extended record leaves this flag to the saved model.
+        record = record.withColumn("target_transform", F.lit(settings.target_transform))
     writes = [
         partial(outputs.json, "metrics", record),
         partial(forest.save, outputs.path("model")),

@@ -7,6 +7,7 @@ import pytest
 
 from lagwood import cli
 from lagwood.models.forest import Forest
+from tests.support import assert_same_table, tuples
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -17,7 +18,7 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert "first 80%" in " ".join(listing.split())
 
 
-def test_import_train_and_serve(spark, odd_data, tmp_path):
+def test_import_train_serve_stream_and_review(spark, odd_data, tmp_path):
     rng, days = random.Random(0), [date(2020, 1, 1) + timedelta(days=k) for k in range(105)]
     for name, header in [("signal", "Data"), ("price", "Price")]:
         lines = [f"{day:%d/%m/%Y},{rng.uniform(1, 9):.2f}" for day in reversed(days)]
@@ -39,6 +40,19 @@ def test_import_train_and_serve(spark, odd_data, tmp_path):
         "--model-dir {tmp}/out/base/model --output-dir {tmp}/out")
     assert spark.read.parquet(f"{tmp_path}/out/responses").where("status = 'scored'").count() > 0
 
+    run(f"score_stream --data-dir {odd_data} "
+        "--model-dir {tmp}/out/base/model --output-dir {tmp}/live")
+    in_batch = spark.read.parquet(f"{tmp_path}/out/results/serve_saved_model")
+    streamed = spark.read.parquet(f"{tmp_path}/live/responses")
+    assert_same_table(streamed.select(in_batch.columns), in_batch)
+    run("next_change_forecast --data-dir {tmp}/data --model-dir {tmp}/out/base/model")
+    run("review_training_folder --data-dir {tmp}/out --output-dir {tmp}/out")
+    review = spark.read.parquet(f"{tmp_path}/out/results/review_training_folder")
+    assert tuples(review.selectExpr("feature_set", "status", "n_test", "size(absent)")) == [
+        ("base", "ok", 20, 0),
+        ("extended", "absent", None, 7),
+    ]
+
 
 @pytest.mark.usefixtures("spark")
 def test_bad_input_ends_with_a_message(tmp_path):
