@@ -5,7 +5,8 @@ is stored: a sparse row of the matrix. A query's overlap with that union bounds
 every member, so only the groups where the bound reaches the threshold are opened.
 
 The matrix leaves out what cannot change a result: all but one of equal sets, shingles that a
-single set has, and sets with so many of those that they can reach no other.
+single set has, sets with so many of those that they can reach no other, and all but one of
+*twins*, which are of one size and differ only in such shingles, as filled-in templates do.
 """
 
 from __future__ import annotations
@@ -16,21 +17,22 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from lagwood.functions.shaping import once
-from lagwood.llm.arrays import runs
 from lagwood.llm.components import connected_components
-from lagwood.llm.frames import in_steps, packed, unpacked, with_offset
+from lagwood.llm.frames import in_steps, packed, unpacked
 from lagwood.llm.shingles import count_shared, describe_set, shingles_of
+from lagwood.llm.token_groups import GROUP, Group, find_links, pack_group
+from lagwood.session import parallelism
 from lagwood.workspace import stage
 
 # A set weighs at least this much in its group, which bounds the number of members.
-_LEAST_WEIGHT = 256
+_LEAST_WEIGHT = 512
 _VERSION = ["doc_id", "text_hash"]
 
 
 def jaccard_components(
-    docs: DataFrame, *, n: int = 5, percent: int = 80, group_shingles: int = 1 << 16
+    docs: DataFrame, *, n: int = 5, percent: int = 80, group_shingles: int = 1 << 18
 ) -> DataFrame:
     """Link documents whose sets of ``n``-word shingles are at least ``percent`` alike.
 
@@ -38,9 +40,9 @@ def jaccard_components(
     reach, its own included), ``n_links`` (the other documents that it links to) and ``text_hash``.
     A text of fewer than ``n`` words has one shingle; a null or blank one has none and no links.
 
-    Equal sets cost no more than one. Groups hold about ``group_shingles``, so a family of *m*
-    different near copies is compared in (*m* / group)^2 bounded blocks spread over the cluster.
-    A block returns a row per document, never its pairs.
+    Copies and twins cost no more than one set. A family of otherwise different near copies is cut
+    into groups of about ``group_shingles``, which meet two at a time all over the cluster. Each
+    meeting is a product of bit matrices and returns a row per document, never its pairs.
 
     Rows without an id are left out. Of rows that share an id, the one with the largest set counts;
     ``text_hash`` names it. A similarity of exactly ``percent`` links. Long texts count whole, other
@@ -58,10 +60,11 @@ def jaccard_components(
             .agg(F.min(F.struct(*_VERSION)).alias("first"), F.count("*").alias("copies"))
             .select("signature", "size", "first.*", "copies")
         )
-        members = stage(_linkable_sets(texts, profiles, classes, n, percent))
-        groups = stage(_groups(members, percent, group_shingles))
-        links = stage(_open(_qualifying(groups, percent), percent))
-        return _spread_to_documents(profiles, classes, links)
+        sets = stage(_linkable_sets(texts, profiles, classes, n, percent))
+        twins = stage(_twins(sets, percent))
+        leaders = twins.where(F.col("doc_id") == F.col("leader")).select("doc_id", "n_twins")
+        groups = stage(_groups(sets.join(leaders, "doc_id"), percent, group_shingles))
+        return _spread_to_documents(profiles, classes, twins, stage(_links(groups, percent)))
 
     return in_steps(docs.sparkSession, build)
 
@@ -112,130 +115,110 @@ def _linkable_sets(
     )
 
 
+def _twins(sets: DataFrame, percent: int) -> DataFrame:
+    """Name each set's ``leader`` among its twins, count their documents, and tell if they link."""
+    hashes = (F.xxhash64(F.lit(half), "size", "ranked.shingle").alias(half) for half in "ab")
+    alike = (100 + percent) * F.col("n_shared") >= 2 * percent * F.col("size")
+    keyed = sets.select("doc_id", "copies", alike.alias("alike"), *hashes)
+    totals = F.min("doc_id").alias("leader"), F.sum("copies").alias("n_twins")
+    joined = keyed.join(stage(keyed.groupBy("a", "b").agg(*totals)), ["a", "b"])
+    return joined.select("doc_id", "leader", "n_twins", "alike")
+
+
 def _groups(members: DataFrame, percent: int, group_shingles: int) -> DataFrame:
-    """Partition the sets, and store each group's ``members``, ``union`` and ``probes``.
+    """Partition the sets, and store each group's ``row`` of the matrix and its ``probes``.
 
     Near copies have the same least shingle among those of typical frequency, which excludes both
-    their edits and boilerplate. Where that gathers too many sets, those that share a rare shingle
-    stay neighbours when the gathering is cut into groups.
+    their edits and boilerplate. Where that gathers too many sets, they are dealt into
+    groups by a hash, which keeps together those that share a rare shingle.
 
     Two linked sets always meet among their rarest shingles, counting one more than each may miss.
     These are the probes, the only columns by which the matrix has to be searched.
     """
     ranked, median = F.col("ranked"), F.col("median")
     typical = F.filter(ranked, lambda each: each["count"].between(median / 2, median * 2))
-    is_rare = ranked[0]["count"] * _LEAST_WEIGHT <= group_shingles
+    weight = F.greatest("n_shared", F.lit(_LEAST_WEIGHT))
+    is_rare = 8 * ranked[0]["count"] * weight <= group_shingles
     n_probes = F.col("n_shared") - F.ceil(percent * F.col("size") / 100) + 1
     sets = members.withColumn("median", ranked[F.expr("size(ranked) div 2")]["count"]).select(
         F.array_min(typical["shingle"]).alias("anchor"),
         F.xxhash64(F.when(is_rare, ranked[0]["shingle"]).otherwise(F.col("doc_id"))).alias("place"),
         "doc_id",
         "size",
-        "copies",
+        F.col("n_twins").alias("copies"),
         ranked["shingle"].alias("shingles"),
         F.slice(ranked["shingle"], 1, n_probes).alias("probes"),
+        weight.alias("weight"),
     )
-    weight = F.greatest(F.size("shingles"), F.lit(_LEAST_WEIGHT))
+    sets = stage(sets)
+    n_groups = F.ceil(F.sum("weight") / group_shingles).alias("n_groups")
+
+    @F.arrow_udf(from_arrow_type(GROUP))
+    def matrix_row(groups: pa.Array) -> pa.Array:
+        return pa.array([pack_group(group.values) for group in groups], GROUP)
+
     return (
-        with_offset(sets, "anchor", weight, ["place", "doc_id"])
-        .groupBy(F.xxhash64("anchor", F.expr(f"offset div {group_shingles}")).alias("group"))
+        sets.join(stage(sets.groupBy("anchor").agg(n_groups)), "anchor")
+        .groupBy(F.xxhash64("anchor", F.pmod("place", "n_groups")).alias("group"))
         .agg(
-            F.collect_list(F.struct("doc_id", "size", "copies", "shingles")).alias("members"),
+            F.collect_list(F.struct("doc_id", "size", "copies", "shingles")).alias("row"),
             F.array_distinct(F.flatten(F.collect_list("probes"))).alias("probes"),
             F.min("size").alias("smallest"),
             F.max("size").alias("largest"),
         )
-        .withColumn("union", F.sort_array(F.array_distinct(F.flatten("members.shingles"))))
+        .withColumn("row", matrix_row("row"))
     )
 
 
-def _qualifying(groups: DataFrame, percent: int) -> DataFrame:
-    """Return batches of ``queries`` with a group whose bound they reach, each pair only once."""
+def _links(groups: DataFrame, percent: int) -> DataFrame:
+    """Ask each group about itself and about those that its probes touch, each pair only once.
+
+    Returns ``n_links`` and a set that it ``reaches`` for every linked set, in one or more rows.
+    """
     columns = groups.select("group", "smallest", "largest", F.explode("probes").alias("shingle"))
-    askers = columns.toDF("asker", "asker_smallest", "asker_largest", "shingle")
-    shortest, longest = F.least("largest", "asker_largest"), F.greatest("smallest", "asker_smallest")
-    touching = (
-        columns.join(askers, "shingle")
+    askers = columns.toDF("asker", "its_smallest", "its_largest", "shingle")
+    shortest, longest = F.least("largest", "its_largest"), F.greatest("smallest", "its_smallest")
+    foreign = (
+        columns.join(askers.hint("merge"), "shingle")
         .where((F.col("asker") < F.col("group")) & (100 * shortest >= percent * longest))
         .select("asker", "group")
         .distinct()
+        .join(groups.select("group", "row").toDF("asker", "queries"), "asker")
+        .repartition(parallelism(groups.sparkSession), "group")
+        .join(groups.select("group", "row").hint("merge"), "group")
+        .select("row", "queries")
     )
-
-    def reaches_bound(query):
-        overlap = F.size(F.array_intersect(query["shingles"], "union")).cast("bigint")
-        return 100 * overlap >= percent * F.greatest(query["size"], "smallest")
-
-    foreign = (
-        touching.join(groups.select("group", "members").toDF("asker", "queries"), "asker")
-        .join(groups.select("group", "union", "smallest"), "group")
-        .select("group", "union", once(F.filter("queries", reaches_bound)).alias("queries"))
-        .where(F.size("queries") > 0)
-        .join(groups.select("group", "members"), "group")
-    )
-    # A group's own members need no bound, and are their own queries.
-    own = groups.where(F.size("members") > 1).select("union", "members")
-    return foreign.drop("group").unionByName(own, allowMissingColumns=True)
-
-
-def _open(qualifying: DataFrame, percent: int) -> DataFrame:
-    """Compare queries and members. Each linked set gives its ``n_links`` and a set it reaches."""
+    own = groups.where(F.size("row.ids") > 1).select("row", F.lit(None).alias("queries"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            blocks = zip(batch["union"], batch["members"], batch["queries"])
-            found = [_links(*(cell.values for cell in block), percent) for block in blocks]
+            found = [
+                find_links(Group(queries) if queries.is_valid else group, group, percent)
+                for group, queries in zip(map(Group, batch["row"]), batch["queries"])
+            ]
             yield pa.record_batch(list(np.hstack(found)), ["doc_id", "reaches", "n_links"])
 
-    return qualifying.mapInArrow(compare, "doc_id bigint, reaches bigint, n_links bigint")
-
+    links = foreign.union(own).mapInArrow(compare, "doc_id bigint, reaches bigint, n_links bigint")
+    return links.groupBy("doc_id", "reaches").agg(F.sum("n_links").alias("n_links"))
 
-class _Sets:
-    """Some sets as bitmaps over the union of a group."""
 
-    def __init__(self, sets: pa.StructArray, union: np.ndarray):
-        self.ids, self.sizes, self.copies = (
-            sets.field(name).to_numpy() for name in ("doc_id", "size", "copies")
-        )
-        shingles = sets.field("shingles").flatten().to_numpy()
-        row, _ = runs(sets.field("shingles").value_lengths().to_numpy())
-        column = np.searchsorted(union, shingles)
-        inside = union.take(column, mode="clip") == shingles
-        cells = np.zeros((len(sets), 64 * (1 + len(union) // 64)), bool)
-        cells[row[inside], column[inside]] = True
-        self.bitmaps = np.packbits(cells, axis=1).view(np.uint64)
-
-
-def _links(union: pa.Array, members: pa.Array, queries: pa.Array | None, percent: int) -> np.ndarray:
-    held = _Sets(members, union.to_numpy())
-    asked = held if queries is None else _Sets(queries, union.to_numpy())
-    common = np.array([np.bitwise_count(held.bitmaps & own).sum(axis=1) for own in asked.bitmaps])
-    common = common.astype(np.int64)
-    alike = 100 * common >= percent * (asked.sizes[:, None] + held.sizes - common)
-
-    asked_reach, held_reach = asked.ids, held.ids
-    while True:
-        asked_reach = np.where(alike, held_reach, asked_reach[:, None]).min(axis=1).clip(max=asked_reach)
-        lowered = np.where(alike, asked_reach[:, None], held_reach).min(axis=0)
-        if np.array_equal(lowered, held_reach):
-            break
-        held_reach = lowered
-
-    linked = alike & (asked.ids[:, None] != held.ids)
-    found = np.stack([asked.ids, asked_reach, linked @ held.copies])
-    if asked is not held:
-        found = np.hstack([found, [held.ids, held_reach, asked.copies @ linked]])
-    return found[:, found[2] > 0]
-
-
-def _spread_to_documents(profiles: DataFrame, classes: DataFrame, links: DataFrame) -> DataFrame:
+def _spread_to_documents(
+    profiles: DataFrame, classes: DataFrame, twins: DataFrame, links: DataFrame
+) -> DataFrame:
+    """Hand each leader's results to its twins, and each set's results to its copies."""
     components = connected_components(links.select("doc_id", "reaches").toDF("a", "b"))
+    n_near = links.groupBy("doc_id").sum("n_links").toDF("leader", "n_near")
+    linked = stage(components.toDF("leader", "component").join(n_near, "leader"))
+    among_twins = F.when(F.col("alike"), F.col("leader"))
+    n_peers = F.when(F.col("alike"), F.col("n_twins")).otherwise(F.col("copies")) - 1
     by_class = stage(
-        classes.join(components.toDF("doc_id", "component"), "doc_id", "left")
-        .join(links.groupBy("doc_id").agg(F.sum("n_links").alias("n_near")), "doc_id", "left")
+        classes.join(twins, "doc_id", "left")
+        .withColumn("leader", F.coalesce("leader", "doc_id"))
+        .join(linked, "leader", "left")
         .select(
             "signature",
-            F.coalesce("component", "doc_id").alias("component"),
-            (F.col("copies") - 1 + F.coalesce("n_near", F.lit(0))).alias("n_links"),
+            F.coalesce("component", among_twins, "doc_id").alias("component"),
+            (n_peers + F.coalesce("n_near", F.lit(0))).alias("n_links"),
         )
     )
     return profiles.join(by_class, "signature", "left").select(

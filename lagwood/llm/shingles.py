@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from lagwood.llm.arrays import balanced, bounds_of, lists, mix, text_batches
 from lagwood.llm.words import Words, folding
+from lagwood.session import parallelism
 
 _FOLDING = folding(rb"[\x20\x09-\x0D]")
 # How many shingles a task sorts at a time.
@@ -82,7 +83,8 @@ def count_shared(docs: DataFrame, n: int, n_shingles: int) -> DataFrame:
             yield _packed_by_shard(*map(np.concatenate, zip(*part)), n_shards)
 
     return (
-        docs.mapInArrow(send, "shard bigint, codes array<int>, owners array<bigint>")
+        docs.mapInArrow(send, "shard int, codes array<int>, owners array<bigint>")
+        .repartitionById(min(n_shards, parallelism(docs.sparkSession)), "shard")
         .groupBy("shard")
         .applyInArrow(_owners_of_shared, "doc_id bigint")
         .groupBy("doc_id")
@@ -106,8 +108,13 @@ def _packed_by_shard(hashes: np.ndarray, owners: np.ndarray, n_shards: int) -> p
     shard, order = np.divmod(np.sort(shard << 32 | np.arange(len(shard))), 1 << 32)
     starts = np.flatnonzero(_starts_run(shard))
     bounds = np.append(starts, len(shard))
-    codes = lists(hashes[order].astype(np.int32), bounds)
-    return pa.record_batch({"shard": shard[starts], "codes": codes, "owners": lists(owners[order], bounds)})
+    return pa.record_batch(
+        {
+            "shard": shard[starts].astype(np.int32),
+            "codes": lists(hashes[order].astype(np.int32), bounds),
+            "owners": lists(owners[order], bounds),
+        }
+    )
 
 
 def _owners_of_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -55,13 +55,17 @@ def crowded_corpus():
     texts += [" ".join(chain[at : at + 100]) for at in range(0, 300, 6)]
     texts += [f"{prose(3, 90)} {prose(100 + n % 45, 1 + n % 30)}" for n in range(70)]
     texts += [edited(prose(200 + n // 3, 20 + n), 1) for n in range(40)]
+    # Twins that link to each other, only through a third text, and not at all.
+    for seed, n_own in [(5, 2), (6, 15), (7, 16)]:
+        texts += [f"{prose(seed, 100)} {prose(300 * seed + n % 4, n_own)}" for n in range(5)]
+    texts.append(prose(6, 100))
     texts += [long_text, edited(long_text, 40), "One  two", "one\ttwo\n", "É", "é", *ODD_TEXTS * 2]
     draw.shuffle(texts)
     return texts
 
 
 @pytest.mark.parametrize(
-    ("n", "percent", "group_shingles"), [(4, 85, 1 << 16), (5, 80, 1500), (1, 50, 600)]
+    ("n", "percent", "group_shingles"), [(4, 85, 1 << 18), (5, 80, 5000), (1, 50, 1200)]
 )
 def test_components_and_link_counts_equal_those_of_all_pairs(spark, n, percent, group_shingles):
     texts = crowded_corpus()
@@ -100,8 +104,9 @@ def test_a_chain_and_a_star_are_contracted(spark):
 def test_one_row_stays_despite_repeated_rows_null_ids_and_extra_columns(spark):
     text = prose(0, 100)
     rows = [(3, text), (3, text), (3, "shorter"), (4, f"{text} more"), (5, None), (6, None)]
-    kept = drop_near_duplicates(with_clashing_columns(table(spark, [*rows, (None, text)]))).collect()
-    assert Counter(row[:2] for row in kept) == Counter([(3, text), (5, None), (6, None), (None, text)])
+    docs = with_clashing_columns(table(spark, [*rows, (None, text)]))
+    kept = drop_near_duplicates(docs).orderBy("doc_id").collect()
+    assert [row[:2] for row in kept] == [(None, text), (3, text), (5, None), (6, None)]
     assert all(map(keeps_clashing_columns, kept))
 
 
