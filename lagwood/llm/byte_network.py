@@ -70,7 +70,8 @@ class ByteNetwork:
         at_features = (errors @ self.weights["output"].T) * (features > 0)
         peak = responses.argmax(axis=0), np.arange(len(windows))[:, None]
         peak_bytes = grams[peak].ravel()
-        at_bytes = (at_features[:, :, None] * self.weights["filters"].T).reshape(len(peak_bytes), -1)
+        at_inputs = at_features[:, :, None] * self.weights["filters"].T
+        at_bytes = at_inputs.reshape(len(peak_bytes), -1)
         return {
             "embedding": np.column_stack([np.bincount(peak_bytes, d, PAD + 1) for d in at_bytes.T]),
             "filters": np.einsum("wfi,wf->if", inputs[peak], at_features) * self.mask,

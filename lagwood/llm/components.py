@@ -33,7 +33,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _parents(edges: DataFrame, step: int) -> DataFrame:
     def rank(node: str) -> Column:
         # The first step goes by id, which at once settles stars around their least node.
-        return F.struct((F.xxhash64(node, F.lit(step)) if step else F.col(node)).alias("rank"), F.col(node).alias("id"))
+        order = F.xxhash64(node, F.lit(step)) if step else F.col(node)
+        return F.struct(order.alias("order"), F.col(node).alias("id"))
 
     both_ways = edges.union(edges.select("b", "a"))
     parent = F.least(F.min(rank("b")), rank("a"))["id"]

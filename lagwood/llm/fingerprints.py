@@ -79,7 +79,7 @@ def _build(text: str) -> dict:
         if digest[0] % _MEAN_SECTION_LENGTH == 0 or not paragraph.strip():
             groups.append([])
         start = end + 1
-    sections = [{"hash": _parent(_SECTION, group), "paragraphs": group} for group in groups if group]
+    sections = [{"hash": _parent(_SECTION, own), "paragraphs": own} for own in groups if own]
     return {"root": _parent(_ROOT, sections).hex(), "sections": sections}
 
 

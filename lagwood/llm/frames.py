@@ -67,12 +67,9 @@ def with_offset(rows: DataFrame, group: str, size: Column, order: Sequence[str])
     """
     bits = (4 * parallelism(rows.sparkSession)).bit_length()
     rows = rows.withColumn("slice", F.shiftright(order[0], 64 - bits))
-    earlier_slices = Window.partitionBy(group).orderBy("slice")
-    starts = (
-        rows.groupBy(group, "slice")
-        .agg(F.sum(size).alias("total"))
-        .select(group, "slice", (F.sum("total").over(earlier_slices) - F.col("total")).alias("base"))
-    )
+    totals = rows.groupBy(group, "slice").agg(F.sum(size).alias("total"))
+    base = F.sum("total").over(Window.partitionBy(group).orderBy("slice")) - F.col("total")
+    starts = totals.select(group, "slice", base.alias("base"))
     so_far = Window.partitionBy(group, "slice").orderBy(*order)
     so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (

@@ -56,7 +56,7 @@ def fit_language_model(
     if not len(names):
         return LanguageModel((), None)
     languages, labels = np.unique(names, return_inverse=True)
-    texts = [text.encode()[:WINDOW_BYTES] for text in pc.utf8_lower(excerpts.filter(usable)).tolist()]
+    texts = [text[:WINDOW_BYTES] for text in _lowered(excerpts.filter(usable))]
     network = ByteNetwork(len(languages), widths, filters_per_width, embedding_size, seed)
     network.train(_windows(texts, WINDOW_BYTES)[0], labels, steps, seed)
     return LanguageModel(tuple(languages), network)
@@ -115,6 +115,10 @@ def _has_letter(texts: pa.Array) -> np.ndarray:
     return found.to_numpy(zero_copy_only=False)
 
 
+def _lowered(texts: pa.Array) -> list[bytes]:
+    return pc.utf8_lower(texts).cast(pa.binary()).tolist()
+
+
 def _windows(texts: list[bytes], stride: int) -> tuple[np.ndarray, np.ndarray]:
     """Cut texts into padded windows; return these and the text of each."""
     lengths = np.array([len(text) for text in texts])
@@ -132,7 +136,7 @@ def _predictor(model: LanguageModel):
     def predict(texts: pa.Array) -> pa.Array:
         votes = np.zeros((len(texts), len(names)))
         for rows, batch in text_batches(texts) if network else ():
-            lowered = pc.utf8_lower(pa.array(batch, pa.string())).cast(pa.binary()).tolist()
+            lowered = _lowered(pa.array(batch, pa.string()))
             windows, row = _windows(lowered, WINDOW_BYTES - network.width + 1)
             weights = _IS_LETTER_BYTE[windows].sum(axis=1, keepdims=True)
             np.add.at(votes[rows, :-1], row, weights * network.probabilities(windows))

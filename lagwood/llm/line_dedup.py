@@ -224,7 +224,8 @@ def _probe_at_shards(
             for part, texts in text_batches(column):
                 lines = _Lines(texts, min_chars)
                 row, _ = runs(numbers[part].value_lengths().fill_null(0).to_numpy())
-                yield lines.without(bounds_of(lines.counts)[row] + numbers[part].flatten().to_numpy())
+                line_no = numbers[part].flatten().to_numpy()
+                yield lines.without(bounds_of(lines.counts)[row] + line_no)
 
     dropped = (
         probes.groupBy("shard", "copy")

@@ -19,12 +19,14 @@ SIMILARITY_REPORT = f"""
 WITH RECURSIVE
 words AS (SELECT doc_id, {_SPACED_WORDS} AS w FROM documents),
 shingles AS (
-    SELECT DISTINCT doc_id, unnest(
-        list_transform(range(1, greatest(len(w) - 2, 2)), lambda i: array_to_string(w[i:i + 3], ' '))
-    ) AS shingle
+    SELECT DISTINCT doc_id, unnest(list_transform(
+        range(1, greatest(len(w) - 2, 2)), lambda i: array_to_string(w[i:i + 3], ' ')
+    )) AS shingle
     FROM words WHERE len(w) > 0
 ),
-sizes AS (SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY 1),
+sizes AS (
+    SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY 1
+),
 overlap AS (
     SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS n
     FROM shingles x JOIN shingles y ON x.shingle = y.shingle AND x.doc_id <> y.doc_id

@@ -24,7 +24,8 @@ def shard_of(key: Column, weights: Sequence[float]) -> Column:
     hashed = F.xxhash64(key.cast("string"))
 
     def bid(weight: Column, shard: Column) -> Column:
-        return F.struct((-weight / F.log(uniform(hashed, shard))).alias("bid"), shard.alias("shard"))
+        amount = -weight / F.log(uniform(hashed, shard))
+        return F.struct(amount.alias("amount"), shard.alias("shard"))
 
     return F.array_max(F.transform(F.lit([float(weight) for weight in weights]), bid))["shard"]
 

@@ -56,9 +56,11 @@ def judge_urls(
     Long URLs are scored whole. Repeated URLs teach once, and each of their rows gets the same
     result. An empty table stays empty.
     """
-    host, path, rest = (F.regexp_extract(F.coalesce("url", F.lit("")), _PARTS, k) for k in (1, 2, 3))
-    rows = packed(pages, host=F.translate(host, ascii_uppercase, ascii_lowercase), path=path, rest=rest)
-    rows = rows.withColumns({"address": F.concat("host", "path", "rest"), "rule": _best_rule(rules)})
+    url = F.coalesce("url", F.lit(""))
+    host, path, rest = (F.regexp_extract(url, _PARTS, group) for group in (1, 2, 3))
+    host = F.translate(host, ascii_uppercase, ascii_lowercase)
+    rows = packed(pages, host=host, path=path, address=F.concat(host, path, rest))
+    rows = rows.withColumn("rule", _best_rule(rules))
     labelled = rows.select("address", F.col("rule.verdict").alias("label"))
     scores = in_steps(pages.sparkSession, lambda: score_addresses(labelled, order))
 
@@ -76,7 +78,7 @@ def judge_urls(
 
 
 def score_addresses(labelled: DataFrame, order: int) -> DataFrame:
-    """Score each distinct, non-empty ``address``, learning from those with a verdict as ``label``."""
+    """Score each distinct, non-empty ``address``, learning from the verdicts in ``label``."""
     is_held_out = F.pmod(F.xxhash64("address"), F.lit(_HELD_OUT_ONE_IN)) == 0
     addresses = stage(
         labelled.where(F.col("address") != "")

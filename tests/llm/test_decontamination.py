@@ -56,7 +56,8 @@ def test_findings_equal_a_plain_search_however_the_benchmark_is_cut(spark, broad
         return draw.choice([" ", ",\n"]).join(words[start // 3 : start + draw.randrange(16)])
 
     texts = [" ".join(fragment() for _ in range(3)) for _ in range(150)]
-    texts += [*ODD_TEXTS, "Élan", "VITAL", "élan vital", f"{prose(8, 90_000)} {long_items[1].upper()}"]
+    texts += [*ODD_TEXTS, "Élan", "VITAL", "élan vital"]
+    texts.append(f"{prose(8, 90_000)} {long_items[1].upper()}")
     docs, benchmark = documents(spark, texts), table(spark, items, ITEMS)
     found = by_id(find_contamination(docs, benchmark, broadcast_chars=broadcast_chars))
     for row in (found[doc_id] for doc_id in range(len(texts))):

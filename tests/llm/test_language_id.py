@@ -27,7 +27,8 @@ QUICK = {"max_rows": 150, "steps": 120}
 def labelled(spark):
     langs = ["ka"] * 400 + ["ta"] * 60 + ["ру"] * 10
     rows = [(n, prose(n, 20, SYLLABLES[lang]), lang) for n, lang in enumerate(langs)]
-    return table(spark, [*rows, *rows[:5], (None, None, "ka"), (1, "123", "xx"), (2, "a", None)], LABELLED)
+    rows += [*rows[:5], (None, None, "ka"), (1, "123", "xx"), (2, "a", None)]
+    return table(spark, rows, LABELLED)
 
 
 @pytest.fixture(scope="module")

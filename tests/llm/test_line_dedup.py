@@ -48,7 +48,8 @@ def test_the_hash_is_minimal_perfect_and_compact(n_keys):
 @pytest.mark.parametrize("probing", [{}, AT_SHARDS], ids=["in_place", "at_shards"])
 def test_results_equal_plain_counting(spark, probing):
     draw, hot = random.Random(0), prose(0, 10)
-    pool = [prose(seed, 4 + seed % 6) for seed in range(1, 200)] + ["é" * 39, "é" * 40, "É" * 40, ""] * 2
+    pool = [prose(seed, 4 + seed % 6) for seed in range(1, 200)]
+    pool += ["é" * 39, "é" * 40, "É" * 40, ""] * 2
 
     def text():
         lines = [hot, *draw.choices(pool, k=6)]
@@ -56,7 +57,8 @@ def test_results_equal_plain_counting(spark, probing):
 
     rows = [(doc_id, text()) for doc_id in range(150)]
     rows += [*rows[:3] * 5, (4, text()), (None, text()), (None, text())]
-    rows += [*enumerate(ODD_TEXTS, 200), (160, f"{hot}\n" * 3000), (999, f"{hot}\n{hot}"), (161, hot)]
+    rows += enumerate(ODD_TEXTS, 200)
+    rows += [(160, f"{hot}\n" * 3000), (999, f"{hot}\n{hot}"), (161, hot)]
     docs = with_clashing_columns(table(spark, rows))
     index = build_line_index(docs, keys_per_shard=25)
     found = drop_repeated_lines(docs, index, **probing).collect()

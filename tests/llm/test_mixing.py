@@ -69,7 +69,8 @@ def test_every_source_meets_its_target(mixture):
 def test_blocks_and_documents_hold_the_very_words_that_are_taken(mixture):
     blocks = mixture.blocks().collect()
     in_blocks = Counter(word for block in blocks for word in block.words)
-    assert in_blocks == Counter(w for row in mixture.documents().collect() for w in row.text.split())
+    texts = [row.text for row in mixture.documents().collect()]
+    assert in_blocks == Counter(" ".join(texts).split())
     by_document = Counter(int(word.partition(".")[0]) for word in in_blocks.elements())
     assert by_document == Counter({r.doc_id: r.taken for r in mixture.usage().collect()})
     assert sorted(20 * block.shard + block.slot for block in blocks) == list(range(len(blocks)))

@@ -10,7 +10,9 @@ import corpus_pipeline
 from lagwood.workspace import stage
 from tests.llm.corpora import DOCUMENTS, prose, table, with_clashing_columns
 
-COLUMNS = pa.schema([*DOCUMENTS, ("lang", pa.string()), ("source", pa.string()), ("n_chars", pa.int64())])
+COLUMNS = pa.schema(
+    [*DOCUMENTS, ("lang", pa.string()), ("source", pa.string()), ("n_chars", pa.int64())]
+)
 QUESTION = prose(1000, 30)
 
 

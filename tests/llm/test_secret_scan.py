@@ -8,8 +8,9 @@ from tests.llm.corpora import ODD_TEXTS, documents, table, with_clashing_columns
 
 ACCESS_ID = "AKIA" + "MADEUP0000MADEUP"
 BARE_KEY = "MadeUp0Key1" * 4
+NAMES = "password|passwd|secret|token|api_?key"
 STRONG = {
-    "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    "assign": (rf"""(?ai)({NAMES})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     "access": ("AKIA[A-Z0-9]+", 0, 20),
     "hex": ("[0-9a-f]+", 0, 24),
 }
@@ -63,9 +64,10 @@ def test_weak_parts_are_reported_only_beside_a_complementary_part(spark):
 
 
 def test_repeated_rows_null_ids_and_extra_columns(spark):
-    rows = [(1, "token=abcdef"), (1, "token=abcdef"), (1, "  token=abcdef"), (None, "secret:abcdef")]
+    rows = [(1, "token=abcdef")] * 2 + [(1, "  token=abcdef"), (None, "secret:abcdef")]
     found = find_secrets(with_clashing_columns(table(spark, rows))).orderBy("doc_id", "start")
-    assert [(r.doc_id, r.start, r.end) for r in found.collect()] == [(None, 0, 13), (1, 0, 12), (1, 2, 14)]
+    spans = found.select("doc_id", "start", "end").collect()
+    assert spans == [(None, 0, 13), (1, 0, 12), (1, 2, 14)]
 
 
 def test_an_empty_table_has_no_findings(spark):

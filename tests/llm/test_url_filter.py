@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import pyarrow as pa
 import pytest
 
+from lagwood.llm import frames
 from lagwood.llm.queries import URL_RULES
 from lagwood.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls, score_addresses
 from tests.llm.corpora import by_id, keeps_clashing_columns, prose, table, with_clashing_columns
@@ -18,7 +19,9 @@ def test_rules_odd_urls_repeated_rows_and_extra_columns(spark):
     cases = {
         "https://A.Example.COM/fr/x?q=/en/#z": ("a.example.com", "/fr/x", "com/", ALLOW),
         "http://example.com/en/": ("example.com", "/en/", "example.com/en/", BLOCK),
-        "http://x.www.example.com/en/a": ("x.www.example.com", "/en/a", "www.example.com/en/", ALLOW),
+        "http://x.www.example.com/en/a": (
+            "x.www.example.com", "/en/a", "www.example.com/en/", ALLOW,
+        ),
         "http://notexample.com/en/a": ("notexample.com", "/en/a", "com/", ALLOW),
         "ftp://a.net/es/ü😀\n://b": ("a.net", "/es/ü😀\n://b", "net/es/", BLOCK),
         "http://a.net/ES/": ("a.net", "/ES/", None),
@@ -37,7 +40,9 @@ def test_rules_odd_urls_repeated_rows_and_extra_columns(spark):
         assert row.verdict in (ALLOW, BLOCK) and keeps_clashing_columns(row)
 
 
-def test_ratios_equal_those_of_a_plain_witten_bell_model(spark):
+@pytest.mark.parametrize("broadcast_rows", [frames.MAX_BROADCAST_ROWS, 0])
+def test_ratios_equal_those_of_a_plain_witten_bell_model(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", broadcast_rows)
     labels = [ALLOW, BLOCK, None]
     rows = [(prose(seed, 2, "abcé😀"[: 3 + seed % 3]), labels[seed % 3]) for seed in range(90)]
     labelled = spark.createDataFrame(dict(rows).items(), "address string, label string")
@@ -62,14 +67,14 @@ def test_ratios_equal_those_of_a_plain_witten_bell_model(spark):
 
     scored = score_addresses(labelled, order=2).collect()
     assert len(scored) == len(dict(rows))
-    for row in scored:
-        total = sum(log_probability(BLOCK, *s) - log_probability(ALLOW, *s) for s in steps(row.address))
-        assert row.log_ratio == pytest.approx(total / (len(row.address) + 1), abs=1e-8)
+    for address, log_ratio, _ in scored:
+        total = sum(log_probability(BLOCK, *s) - log_probability(ALLOW, *s) for s in steps(address))
+        assert log_ratio == pytest.approx(total / (len(address) + 1), abs=1e-8)
 
 
 def test_urls_outside_the_rules_are_judged_by_their_looks(spark):
     draw = random.Random(0)
-    topics = {ALLOW: ["news", "science", "docs", "library"], BLOCK: ["casino", "pills", "win777", "xxx"]}
+    topics = {ALLOW: ["news", "science", "docs", "wiki"], BLOCK: ["casino", "pills", "win7", "bet"]}
 
     def url(verdict, domain):
         return f"https://{'-'.join(draw.sample(topics[verdict], 2))}.{domain}/{draw.randrange(999)}"
