@@ -6,6 +6,8 @@ read again, so a lost executor costs part of one stage at most.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lagwood.llm.corpus import read_corpus
@@ -14,8 +16,8 @@ from lagwood.llm.jaccard_join import drop_near_duplicates
 from lagwood.llm.language_id import fit_language_model, keep_languages
 from lagwood.llm.mixing import mix_sources
 from lagwood.llm.queries import SHARD_WEIGHTS, SOURCE_WEIGHTS, is_held_out
-from lagwood.llm.sharding import assign_shards
-from lagwood.session import spread
+from lagwood.llm.sharding import assign_shards, write_shards
+from lagwood.session import create_session, spread
 from lagwood.workspace import stage
 
 
@@ -59,3 +61,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and write its shards."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data-dir", required=True, help="folder of documents and benchmark")
+    parser.add_argument("--output-dir", required=True, help="new folder for the shards")
+    options = parser.parse_args()
+    write_shards(run(create_session(), options.data_dir), options.output_dir)
+
+
+if __name__ == "__main__":
+    main()
