@@ -2,17 +2,20 @@
 
 Every write goes to a new numbered folder and counts only once it is marked complete, so a
 stopped job leaves the table as it was. A folder holds either a snapshot or the rows of the keys
-that changed, which makes an upsert as cheap as its delivery. No earlier folder is touched.
+that changed, which makes an upsert as cheap as its delivery.
+
+A writer expires those of its own folders that lie before the last two snapshots, so the table of
+a long-running stream keeps a fixed number of them. Folders of earlier runs are never touched.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lagwood.workspace import complete_subfolders, mark_complete
+from lagwood.workspace import complete_subfolders, mark_complete, remove_own_folder
 
 # After this many sets of changes the next write is a snapshot, which keeps reads short.
 MAX_CHANGE_SETS = 6
@@ -32,6 +35,7 @@ class KeyedTable:
     spark: SparkSession
     folder: str
     keys: Sequence[str]
+    _own_writes: list[str] = field(default_factory=list, init=False, repr=False, compare=False)
 
     def read(self, before: int | None = None) -> DataFrame | None:
         """Return the current rows, or those before a version; None if nothing was written."""
@@ -90,10 +94,15 @@ class KeyedTable:
         return rows.unionByName(kept)
 
     def _write(self, version: int, kind: str, **parts: DataFrame) -> None:
-        target = f"{self.folder}/{version:012d}-{kind}"
+        write = f"{version:012d}-{kind}"
         for name, part in parts.items():
-            part.write.mode("overwrite").parquet(f"{target}/{name}")
-        mark_complete(self.spark, target)
+            part.write.mode("overwrite").parquet(f"{self.folder}/{write}/{name}")
+        mark_complete(self.spark, f"{self.folder}/{write}")
+        self._own_writes.append(write)
+        # The state before this write stays, for a replayed batch and for readers under way.
+        if kind == "snapshot" and (previous := self._live_writes(before=version)):
+            while self._own_writes[0] < previous[0]:
+                remove_own_folder(self.spark, f"{self.folder}/{self._own_writes.pop(0)}")
 
     def _live_writes(self, before: int | None = None) -> list[str]:
         """Return the latest snapshot and the changes after it, oldest first."""

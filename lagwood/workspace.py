@@ -58,15 +58,20 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _made_in_scope.reset(token)
         for folder in made:
-            filesystem, path = _locate(spark, folder)
-            filesystem.delete(path, True)
-            filesystem.cancelDeleteOnExit(path)
+            remove_own_folder(spark, folder)
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller itself created in this run."""
+    filesystem, path = _locate(spark, folder)
+    filesystem.delete(path, True)
+    filesystem.cancelDeleteOnExit(path)
 
 
 def stage(rows: DataFrame, scratch: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a Parquet table, for results that several steps read.
 
-    ``scratch`` is an unused :func:`scratch_folder`, for a table that must outlive the current scope.
+    ``scratch`` is an unused :func:`scratch_folder`, for a table that is to outlive this scope.
     """
     spark = rows.sparkSession
     folder = f"{scratch or scratch_folder(spark)}/rows"
