@@ -82,10 +82,8 @@ class Mixture:
     def _stretches(self, *columns: str) -> DataFrame:
         stretches = F.sort_array(F.collect_list(F.struct("first_word", "n_words", *columns)))
         wanted = self.manifest.groupBy(*_DOCUMENT, "size").agg(stretches.alias("stretches"))
-        rows = _numbered(packed(self.docs, doc_key=_doc_key()))
-        # Joining on the key alone reuses the shuffle that numbered the copies.
-        same_copy = F.col("copy") - F.col("wanted_copy") == 0
-        return rows.join(wanted.withColumnRenamed("copy", "wanted_copy"), "doc_key").where(same_copy)
+        distinct = packed(self.docs, doc_key=_doc_key()).dropDuplicates(["doc_key"])
+        return distinct.join(wanted, "doc_key")
 
 
 def mix_sources(
@@ -111,12 +109,14 @@ def mix_sources(
     """
     size = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("bigint")
     measured = docs.select(_doc_key().alias("doc_key"), "doc_id", "source", size.alias("size"))
-    measured = stage(_numbered(measured))
+    copy = F.row_number().over(Window.partitionBy("doc_key").orderBy("doc_key"))
+    measured = stage(measured.withColumn("copy", copy))
     sources = _plan_sources(measured, weights, total_words, max_epochs)
     named = F.broadcast(docs.sparkSession.createDataFrame(sources))
     sizes = measured.join(named, F.col("source").eqNullSafe(F.col("name"))).drop("name")
 
-    slots = _slots(docs.sparkSession, sources, block_words, blocks_per_shard, seed)
+    # Written out, because Spark would take the slots for as few as their shards and broadcast them.
+    slots = stage(_slots(docs.sparkSession, sources, block_words, blocks_per_shard, seed))
     manifest = (
         _pack(sizes, block_words, seed)
         .join(slots, ["source_no", "block"])
@@ -179,14 +179,11 @@ def permute(index: np.ndarray, size: np.ndarray, key: np.ndarray) -> np.ndarray:
 
 
 def _doc_key() -> Column:
-    content = F.xxhash64(F.isnull("source"), "source", F.isnull("text"), "text")
+    """Tell rows apart by id and content, so that only true repeats share a key."""
+    content = F.xxhash64(F.isnull("source"), F.isnull("text"), F.struct("*").cast("string"))
     return F.concat_ws(":", "doc_id", content)
 
 
-def _numbered(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("copy", F.row_number().over(Window.partitionBy("doc_key").orderBy("doc_key")))
-
-
 def _cut(words: Column, stretch: Column) -> Column:
     return F.slice(words, stretch["first_word"] + 1, stretch["n_words"])
 
@@ -223,7 +220,8 @@ def _pack(sizes: DataFrame, block_words: int, seed: int) -> DataFrame:
         "n_words": F.least(end, block_start + block_words) - first,
     }
     laid_out = with_offset(rows, "source_no", F.col("size"), ["place", *_DOCUMENT])
-    return laid_out.withColumn("block", F.explode(blocks)).withColumns(stretch).drop("place", "offset")
+    in_blocks = laid_out.withColumn("block", F.explode(blocks))
+    return in_blocks.withColumns(stretch).drop("place", "offset")
 
 
 def _slots(
@@ -247,7 +245,8 @@ def _slots(
         in_epoch = np.minimum(sizes[source], wanted[source] - epoch * sizes[source])
         length = np.minimum(block_words, in_epoch - index * block_words)
         slot = np.random.default_rng((seed, shard)).permutation(len(source))
-        return pa.record_batch([np.full(len(slot), shard), slot, source, epoch, block, length], names)
+        columns = [np.full(len(slot), shard), slot, source, epoch, block, length]
+        return pa.record_batch(columns, names)
 
     def fill_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
