@@ -10,8 +10,12 @@ from pyspark.sql import functions as F
 from lagwood.session import parallelism, temporary_settings
 from lagwood.workspace import scratch_folder, scratch_scope, stage
 
-# Every step ends in a written table, so its shuffle files are not needed for recovery.
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STEP_SETTINGS = {
+    # Every step ends in a written table, so its shuffle files are not needed for recovery.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Batches are held several times over outside the heap, and tasks take them in small pieces.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 MAX_BROADCAST_ROWS = 500_000
 
 
@@ -45,7 +49,7 @@ def with_text(docs: DataFrame, text: Column) -> DataFrame:
 def in_steps(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
     """Run a job of several staged steps, and leave nothing on disk but its result."""
     folder = scratch_folder(spark)
-    with scratch_scope(spark), temporary_settings(spark, _RELEASE_SHUFFLES):
+    with scratch_scope(spark), temporary_settings(spark, _STEP_SETTINGS):
         return stage(build(), folder)
 
 
