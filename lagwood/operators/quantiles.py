@@ -29,23 +29,25 @@ def rank_values(groups: Groups, column: str, tiebreak: Sequence[str]) -> DataFra
 
 
 def cut_points(
-    groups: Groups, column: str, tiebreak: Sequence[str], shares: Sequence[float]
+    groups: Groups, column: str, tiebreak: Sequence[str], steps: Sequence[int], n_steps: int
 ) -> DataFrame:
-    """Return each group's ``cuts``: for every share, the middle of the two values around it."""
-    spots = [f"floor({float(share)!r}D * (n - 1))" for share in shares]
-    is_needed = F.expr(" OR ".join(f"position - {spot} IN (0, 1)" for spot in spots))
+    """Return each group's ``cuts``: the middle of the two values around each ``step / n_steps``.
+
+    Of the ranked rows, only those next to some step are gathered, however large the group.
+    """
     values, last = F.col("values"), F.col("n") - 1
+    past_step = (F.col("position") + 1) * n_steps % F.greatest(last, F.lit(1))
 
-    def middle(spot: Column) -> Column:
-        return values[spot] / 2 + values[F.least(spot + 1, last)] / 2
+    def middle(step: Column) -> Column:
+        below = F.floor(step * last / n_steps)
+        return values[below] / 2 + values[F.least(below + 1, last)] / 2
 
     return (
         rank_values(groups, column, tiebreak)
-        .where(is_needed)
+        .where(past_step <= 2 * n_steps)
         .groupBy(*groups.keys, "n")
         .agg(F.map_from_entries(F.collect_list(F.struct("position", column))).alias("values"))
-        .withColumn("cuts", F.transform(F.expr(f"array({', '.join(spots)})"), middle))
-        .select(*groups.keys, "cuts")
+        .select(*groups.keys, F.transform(doubles(steps), middle).alias("cuts"))
     )
 
 

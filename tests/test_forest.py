@@ -127,7 +127,7 @@ def test_the_solver_is_never_changed_silently(spark):
 def test_bin_edges_are_exact_quantiles_of_all_rows(spark):
     rows = samples(spark, 30_000, noisy).select("lag_2", "noise", cells.row_hash(["row_idx"], 0))
     ascending = np.sort(rows.drop("_row").toPandas().to_numpy().T)
-    spots = (np.array(cells.EDGE_SHARES) * 29_999).astype(int)
+    spots = np.array(cells.EDGE_STEPS) * 29_999 // cells.EDGE_GRID
     expected = (ascending[:, spots] + ascending[:, spots + 1]) / 2
     assert np.array_equal(cells.pooled_edges(rows, ["lag_2", "noise"]), expected)
 
