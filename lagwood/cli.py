@@ -8,6 +8,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, is_dataclass, replace
 from functools import partial
+from types import ModuleType
 from typing import Any
 
 from pyspark.errors import AnalysisException, SparkRuntimeException
@@ -49,7 +50,7 @@ _INPUT_ERRORS = (
 )
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Return the public functions that take a session and a data folder and give a DataFrame."""
 
     def is_job(function: Callable) -> bool:
@@ -59,17 +60,19 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
     return {
         name: function
-        for module in _JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__
         if not name.startswith("_") and is_job(function)
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES
+) -> None:
     """Run one job, show the start of its result and, given an output folder, save all of it."""
-    options = _parser().parse_args(arguments)
-    job = jobs()[options.job]
+    options = _parser(modules).parse_args(arguments)
+    job = jobs(modules)[options.job]
 
     logging.basicConfig(format="%(message)s")
     logging.getLogger("lagwood").setLevel(logging.INFO)
@@ -84,10 +87,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     result.show(options.show, truncate=False)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lagwood", description="Run one job on a data folder.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         text = inspect.getdoc(job)
         summary = text.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=text)

@@ -96,7 +96,8 @@ def binned_density_curve(rows: DataFrame, column: str) -> DataFrame:
 
 def _finite_with(groups: Groups, column: str, **totals: Column) -> Groups:
     finite = groups.where(is_finite(column))
-    return finite if set(DISTRIBUTION_TOTALS) <= set(groups.columns) else finite.with_totals(**totals)
+    has_totals = set(DISTRIBUTION_TOTALS) <= set(groups.columns)
+    return finite if has_totals else finite.with_totals(**totals)
 
 
 def _curve_totals(column: Column | str) -> dict[str, Column]:

@@ -17,6 +17,7 @@ SCHEMAS = {
         "received_at timestamp_ntz"
     ),
     "upload_files": "file_id bigint, upload_id bigint, kind string, content string",
+    "regional_files": "file_id bigint, kind string, content string",
     "score_requests": "request_id bigint, received_at timestamp_ntz, payload string",
     "training_runs": (
         "run_id bigint, n_train bigint, features array<string>, target_transform boolean"

@@ -39,7 +39,8 @@ def watch(spark: SparkSession, folder: str, schema: StructType | str, bounded: b
     Unless ``bounded``, a batch takes all files that have arrived, which keeps them in order.
     """
     limit = {"maxBytesPerTrigger": batch_bytes(spark)} if bounded else {}
-    return spark.readStream.schema(schema).options(**limit).parquet(folder, recursiveFileLookup=True)
+    reader = spark.readStream.schema(schema).options(**limit)
+    return reader.parquet(folder, recursiveFileLookup=True)
 
 
 @dataclass(frozen=True)

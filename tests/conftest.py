@@ -19,6 +19,9 @@ def spark(tmp_path_factory):
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.ui.showConsoleProgress": "false",
+        # Tests write many tiny tables, and Hadoop starts a process for every local file.
+        "spark.driver.extraJavaOptions": "-Djdk.lang.Process.launchMechanism=vfork",
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         # A zone with daylight saving, to show that no result depends on it.
         "spark.sql.session.timeZone": "America/New_York",
     }

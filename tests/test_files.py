@@ -3,6 +3,7 @@
 import math
 from datetime import datetime
 
+import pandas as pd
 import pytest
 
 from lagwood.operators.free_form_dates import parse_free_form
@@ -96,6 +97,15 @@ def test_free_form_parsing_reads_all_that_the_strict_layouts_do_and_more(spark,
     assert (both["size"] - both["count"]).sum() < both.n_bad.sum()
 
 
+def test_regional_dates_equal_those_that_pandas_reads_in_the_same_order(spark, medium_data):
+    found = uploads.regional_date_parsing(spark, medium_data).collect()
+    dated = [row for row in found if row.ts]
+    assert len(dated) > 0.97 * len(found) and len({row.layout for row in dated}) == 5
+    for row in dated:
+        expected = pd.to_datetime(row.date_text, dayfirst=row.layout.startswith("day"), utc=True)
+        assert row.ts == expected.tz_localize(None), row.date_text
+
+
 def test_a_csv_feed_is_bound_by_header(spark, tmp_path):
     path = tmp_path / "prices.csv"
     path.write_text('﻿Price,Note,Date\n1.5,"a,""b""","Mar 12, 2023"\nN/A,,soon\n2,,NULL\n')

@@ -35,7 +35,8 @@ def test_a_very_long_series_is_cut_even_if_it_is_a_tenth_of_all_rows(spark):
 
 def test_a_time_crowded_in_both_feeds_is_joined_by_many_tasks(spark):
     def feed(line_id):
-        return spark.range(70_000).selectExpr("1 AS series", "greatest(id, 4999) AS ts", f"id AS {line_id}")
+        lines = spark.range(70_000)
+        return lines.selectExpr("1 AS series", "greatest(id, 4999) AS ts", f"id AS {line_id}")
 
     pairs = Groups.of(feed("reading_id"), ["series"]).join(feed("quote_id"), ["ts"]).rows
     sizes = task_sizes(pairs, "quote_id")
@@ -44,8 +45,8 @@ def test_a_time_crowded_in_both_feeds_is_joined_by_many_tasks(spark):
 
 def test_the_stream_join_spreads_a_crowded_time_and_forms_each_pair_once(spark):
     def feed(line_id, value):
-        lines = spark.range(400).selectExpr(f"id AS {line_id}", f"1.0D AS {value}", "1 AS series_id")
-        return lines.selectExpr("*", "'2024-01-01' AS date_text", "localtimestamp() AS received_at")
+        time = ["1 AS series_id", "'2024-01-01' AS date_text", "localtimestamp() AS received_at"]
+        return spark.range(400).selectExpr(f"id AS {line_id}", f"1.0D AS {value}", *time)
 
     pairs = live_pairs(feed("reading_id", "data_value"), feed("quote_id", "price"), lanes=4)
     sizes = task_sizes(pairs, "quote_id")

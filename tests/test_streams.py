@@ -177,7 +177,8 @@ def test_a_growing_log_loses_nothing_after_a_stop_or_a_finished_run(
 
 @pytest.mark.parametrize("as_folder", [True, False])
 def test_batches_are_bounded_and_a_folder_is_read_in_place(spark, odd_data, tmp_path, as_folder):
-    log, path = pq.read_table(f"{odd_data}/score_requests.parquet"), tmp_path / "score_requests.parquet"
+    log = pq.read_table(f"{odd_data}/score_requests.parquet")
+    path = tmp_path / "score_requests.parquet"
     pq.write_table(log, tmp_path / "whole")
     spark.conf.set(BATCH_BYTES_SETTING, (tmp_path / "whole").stat().st_size // 4)
     try:

@@ -6,7 +6,16 @@ from datetime import date, datetime
 
 import pytest
 
-from lagwood.plans import archives, comparisons, exploration, features, feeds, runs, serving, uploads
+from lagwood.plans import (
+    archives,
+    comparisons,
+    exploration,
+    features,
+    feeds,
+    runs,
+    serving,
+    uploads,
+)
 from tests.support import assert_rows, write_table
 
 
@@ -16,11 +25,13 @@ def day(number):
 
 def lines(series_id, values, first_id=0):
     """One line a day from the first of January."""
-    return [(first_id + k, series_id, f"{day(k + 1):%Y-%m-%d}", v, None) for k, v in enumerate(values)]
+    dates = [f"2024-01-{k + 1:02}" for k in range(len(values))]
+    return [(first_id + k, series_id, dates[k], value, None) for k, value in enumerate(values)]
 
 
 def predictions(run_id, residuals, predicted=lambda row_idx: 0.0):
-    return [(run_id, k, 1.0, None, 3.0, predicted(k) + r, predicted(k)) for k, r in enumerate(residuals)]
+    outcomes = [(predicted(k) + residual, predicted(k)) for k, residual in enumerate(residuals)]
+    return [(run_id, k, 1.0, None, 3.0, *outcome) for k, outcome in enumerate(outcomes)]
 
 
 @pytest.fixture
@@ -60,8 +71,9 @@ def test_signal_gaps(run):
 
 def test_alignment_coverage(run):
     readings = lines(1, [1, 1, 1]) + lines(1, [None], first_id=5) + lines(2, [1], first_id=9)
-    texts = ["2024-01-01", "2024-01-01 00:00:00", " 2024-01-01", "2024-01-02", "2024-01-03 00:00:01"]
-    quotes = [(k, 1, text, 1.0, None) for k, text in enumerate([*texts, "soon"])]
+    texts = ["2024-01-01", "2024-01-01 00:00:00", " 2024-01-01", "2024-01-02"]
+    texts += ["2024-01-03 00:00:01", "soon"]
+    quotes = [(k, 1, text, 1.0, None) for k, text in enumerate(texts)]
     found = run(feeds.alignment_coverage, signal_readings=readings, price_quotes=quotes)
     assert_rows(found, [(1, 2, 1, 1, 2 * 3 + 1, day(1), day(2)), (2, 0, 1, 0, 0, None, None)])
 
@@ -92,7 +104,7 @@ def test_request_drift(run):
         score_requests=[request(1, 1), request(2, 9), request(2, 9), (3, day(2), "{}")],
         stored_models=[("base", True, scaler)],
     )
-    expected = [("lag_1", 2, 2.0, 2.0, 1), ("change_prev", 2, 3.0, 0.0, 0), ("rolling_mean", 2, -4.0, 0.0, 2)]
+    expected = [("lag_1", 2, 2, 2, 1), ("change_prev", 2, 3, 0, 0), ("rolling_mean", 2, -4, 0, 2)]
     assert_rows(found, [(date(2024, 1, 1), *row) for row in expected])
 
 
@@ -115,7 +127,7 @@ def test_largest_residuals(run):
     residuals = [1.0, -5.0, 5.0, 2.0, math.inf, 3.0, 4.0]
     found = run(runs.largest_residuals, holdout_predictions=predictions(1, residuals) * 2)
     worst = enumerate([1, 2, 6, 5, 3], start=1)
-    assert_rows(found, [(1, n, k, 1.0, None, 3.0, residuals[k], 0.0, residuals[k]) for n, k in worst])
+    assert_rows(found, [(1, n, k, 1, None, 3, residuals[k], 0, residuals[k]) for n, k in worst])
 
 
 def test_feature_target_grid(run):
@@ -139,11 +151,12 @@ def test_baseline_metrics(run):
 
 def test_stored_model_backtest(run):
     leaf = (None, None, None, None)
-    nodes = [("exact", 0, 0, "lag_1", 0.25, 1, 2, 0), ("exact", 0, 1, *leaf, 3), ("exact", 0, 2, *leaf, 5)]
+    nodes = [("exact", 0, 0, "lag_1", 0.25, 1, 2, 0), ("exact", 0, 1, *leaf, 3)]
+    nodes += [("exact", 0, 2, *leaf, 5), ("flat", 0, 0, *leaf, math.log(5))]
     found = run(
         serving.stored_model_backtest,
         stored_models=[("exact", False, [("lag_1", 13, 2)]), ("flat", True, [("lag_2", 0, 1)])],
-        forest_nodes=[(*node, 1, 0) for node in [*nodes, ("flat", 0, 0, *leaf, math.log(5))]],
+        forest_nodes=[(*node, 1, 0) for node in nodes],
         **STEADY_THEN_RISING,
     )
     assert_rows(found, [("exact", 1, 2, 0.0, 0.0, 1.0), ("flat", 1, 2, 1.0, 1.0, 0.0)])
