@@ -63,8 +63,10 @@ class Census:
         )
         total = sum(row.n for row in largest)
         share = float(spark.conf.get(HEAVY_SHARE_SETTING, "1")) * total / n_slots
-        limit = min(share, int(spark.conf.get(ALWAYS_HEAVY_SETTING, "500000")))
-        heavy = [row for row in largest if row.hash is not None and row.n > limit]
+        most = int(spark.conf.get(ALWAYS_HEAVY_SETTING, "500000"))
+        named = [row for row in largest if row.hash is not None]
+        heavy = [row for row in named[: 2 * n_slots] if row.n > share]
+        heavy += [row for row in named[len(heavy) :] if row.n > most]
         heavy_rows = sum(row.n for row in heavy)
         return cls(tuple(keys), tuple(row.hash for row in heavy), heavy_rows, total - heavy_rows)
 
