@@ -78,10 +78,11 @@ def keep_languages(
     model: LanguageModel,
     *,
     languages: Sequence[str] | None = None,
-    min_score: float = 0.35,
+    min_score: float = 0.3,
 ) -> DataFrame:
     """Keep the rows identified as one of ``languages`` (default: any) with ``min_score``.
 
+    The default score keeps a text that quotes up to two other languages at any length.
     A model without languages cannot judge, and rejects only the texts that have no letter.
     """
     if model.network is None:

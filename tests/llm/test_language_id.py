@@ -83,8 +83,8 @@ def test_odd_texts_repeated_rows_and_extra_columns(spark, model):
 
 
 def test_filtering_drops_unwanted_unsure_and_letterless_texts(spark, model):
-    ka, ta = (prose(5, 50, SYLLABLES[lang]) for lang in ("ka", "ta"))
-    docs = documents(spark, [ka, ta, f"{ka} {ta} {ka}", "42", None])
+    ka, ta, third = (prose(5, 50, syllables) for syllables in SYLLABLES.values())
+    docs = documents(spark, [ka, ta, f"{ka} {ta} {third[: len(ka) // 2]}", "42", None])
     assert set(by_id(keep_languages(docs, model))) == {0, 1, 2}
     assert set(by_id(keep_languages(docs, model, languages=["ka"], min_score=0.9))) == {0}
 
