@@ -13,7 +13,7 @@ from lagwood.llm.jaccard_join import jaccard_components
 from lagwood.llm.language_id import fit_language_model, identify_language
 from lagwood.llm.line_dedup import build_line_index, drop_repeated_lines
 from lagwood.llm.mixing import mix_sources
-from lagwood.llm.secret_scan import DETECTORS, find_secrets
+from lagwood.llm.secret_scan import DETECTORS, find_secrets, text_key
 from lagwood.llm.sharding import assign_shards, shard_of
 from lagwood.llm.token_counts import count_tokens
 from lagwood.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
@@ -40,13 +40,16 @@ def is_held_out() -> Column:
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's strong findings, and list all findings as ``kind:start:end``.
 
-    ``base_sha256`` digests the list of the strong ones.
+    ``base_sha256`` digests the list of the strong ones. Every row gets the findings of its own
+    text, also where its id is shared or null.
     """
     docs = read_corpus(spark, data_dir)
     kind_no = F.array_position(F.lit([detector.kind for detector in DETECTORS]), F.col("kind"))
     label = F.concat_ws(":", "kind", "start", "end").alias("label")
     finding = F.struct("start", kind_no.alias("kind_no"), "kind", "weak", label)
-    found = find_secrets(docs).groupBy("doc_id").agg(F.collect_list(finding).alias("found"))
+    document = F.struct("doc_id", "text_key").alias("document")
+    found = find_secrets(docs).groupBy(document).agg(F.collect_list(finding).alias("found"))
+    keyed = docs.withColumn("text_key", text_key()).select("doc_id", document)
     findings = F.sort_array(F.coalesce("found", F.array()))
 
     def count(kind: str) -> Column:
@@ -54,7 +57,7 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(matching).cast("bigint").alias(f"n_{kind}")
 
     strong = F.filter(findings, lambda each: ~each["weak"])
-    return docs.join(found, "doc_id", "left").select(
+    return keyed.join(found, "document", "left").select(
         "doc_id",
         *(count(detector.kind) for detector in DETECTORS if not detector.weak),
         _sha256(F.array_join(strong["label"], ",")).alias("base_sha256"),

@@ -61,8 +61,10 @@ DETECTORS = (
     Detector("address", ENDPOINT, r"\b\d{1,3}(?:\.\d{1,3}){3}(?::\d{2,5})?\b", weak=True),
 )
 
-# A scope ends at a blank line, a [section] header or a --- divider.
-_SCOPE_END = Detector("scope_end", "", r"\n[\x20\t]*(?:\[[^\]\n]{1,80}\]|---+)?[\x20\t\r]*+(?=\n)")
+# A scope ends at a blank line, a [section] header or a --- divider. The repeats are possessive,
+# which keeps the search linear in a long run of spaces.
+_DIVIDER = r"\[[^\]\n]{1,80}\]|-{3,}+"
+_SCOPE_END = Detector("scope_end", "", rf"\n[\x20\t]*+(?:{_DIVIDER})?[\x20\t\r]*+(?=\n)")
 _TEXT = ["doc_id", "text_key"]
 
 
@@ -72,9 +74,9 @@ def find_secrets(
     """Return one row per reported part of a credential.
 
     The columns are ``doc_id``, ``kind``, ``role``, ``weak``, ``start``, ``value_start`` and ``end``
-    (code points from 0, end exclusive), and ``linked_roles``. Two parts are linked if exactly one
-    is a secret, they share a scope, and at most ``reach`` code points lie between them. Strong
-    parts are always reported, weak ones only if linked.
+    (code points from 0, end exclusive), ``linked_roles`` and the :func:`text_key` of the document.
+    Two parts are linked if exactly one is a secret, they share a scope, and at most ``reach`` code
+    points lie between them. Strong parts are always reported, weak ones only if linked.
 
     Null and empty texts, and empty tables, give no rows. Texts of any length are scanned whole.
     Repeated rows are reported once; different texts under one id, or a null id, are scanned apart.
@@ -86,10 +88,15 @@ def find_secrets(
     linked = parts.join(links, ["text_key", "kind", "start"], "left")
     roles = F.coalesce("linked_roles", F.array().cast("array<string>")).alias("linked_roles")
     return linked.where(~F.col("weak") | F.col("linked_roles").isNotNull()).select(
-        "doc_id", "kind", "role", "weak", "start", "value_start", "end", roles
+        "doc_id", "kind", "role", "weak", "start", "value_start", "end", roles, "text_key"
     )
 
 
+def text_key() -> Column:
+    """Hash a document, so that findings can be joined to it even if its id is shared or null."""
+    return F.xxhash64("doc_id", "text")
+
+
 def _matches(docs: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
     """List all matches by length. Context is looked for only in texts that may hold a secret."""
 
@@ -107,7 +114,7 @@ def _matches(docs: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
         .withColumns({names[each]: F.when(n_secrets > 0, found(each)) for each in context})
     )
     measured = F.array(*(_measure(each, F.col(name)) for each, name in names.items()))
-    return texts.withColumn("text_key", F.xxhash64("doc_id", "text")).select(
+    return texts.withColumn("text_key", text_key()).select(
         *_TEXT, F.inline(F.flatten(F.array_compact(measured)))
     )
 

@@ -63,6 +63,12 @@ def test_weak_parts_are_reported_only_beside_a_complementary_part(spark):
     assert list(cases)[passcode.doc_id][passcode.value_start : passcode.end] == "abc"
 
 
+def test_a_million_spaces_of_indentation_do_not_stall_the_scan(spark):
+    text = f"token=abcdef\n{' ' * 1_000_000}{ACCESS_ID}"
+    found = find_secrets(documents(spark, [text])).orderBy("start").select("kind", "end")
+    assert found.collect() == [("assign", 12), ("access", len(text))]
+
+
 def test_repeated_rows_null_ids_and_extra_columns(spark):
     rows = [(1, "token=abcdef")] * 2 + [(1, "  token=abcdef"), (None, "secret:abcdef")]
     found = find_secrets(with_clashing_columns(table(spark, rows))).orderBy("doc_id", "start")
