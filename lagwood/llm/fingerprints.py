@@ -1,14 +1,17 @@
 """Document fingerprints as Merkle trees over paragraphs and sections.
 
 A paragraph is a line. A section ends at a blank line, or at a paragraph whose hash says so, which
-keeps sections short and lets them survive an insertion before them. Equal roots mean equal texts.
-Where roots differ, only the differing sections are searched for the paragraphs that were edited.
+keeps sections short and lets them survive an insertion before them. The leaves of a paragraph are
+its sentences, so an edit in a text of one long line does not mark all of it. Equal roots mean equal
+texts. Where roots differ, only the differing branches are followed down to the edited sentences.
 """
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
 from hashlib import sha256
 
 import pyarrow as pa
@@ -17,12 +20,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 # Each level hashes under its own prefix, as in RFC 6962, so no node can pose as another.
-_PARAGRAPH, _SECTION, _ROOT = b"\x00", b"\x01", b"\x02"
+_SENTENCE, _PARAGRAPH, _SECTION, _ROOT = b"\x00", b"\x01", b"\x02", b"\x03"
+_LEVELS = ("sections", "paragraphs", "sentences")
+_SENTENCES = re.compile(r"(?=.)[^.!?。]*[.!?。 ]*")
 _MEAN_SECTION_LENGTH = 4
 
 _SPAN = {"start": pa.int64(), "end": pa.int64()}
 _LEAVES = pa.list_(pa.struct({"hash": pa.binary(), **_SPAN}))
-_SECTIONS = pa.list_(pa.struct({"hash": pa.binary(), "paragraphs": _LEAVES}))
+_PARAGRAPHS = pa.list_(pa.struct({"hash": pa.binary(), "sentences": _LEAVES}))
+_SECTIONS = pa.list_(pa.struct({"hash": pa.binary(), "paragraphs": _PARAGRAPHS}))
 _TREE = pa.struct({"root": pa.string(), "sections": _SECTIONS})
 _DIFFERENCE = pa.struct(
     {
@@ -53,9 +59,9 @@ def compare(old: Column | str, new: Column | str) -> Column:
     """Compare two versions, each a text or a stored :func:`merkle_tree`; null is the empty text.
 
     ``removed`` and ``added`` are the code point ranges, in the old and the new text, of the
-    paragraphs that the other version lacks; a repeated paragraph is matched once per copy, first
-    copies first. ``likeness`` is the share of both texts' characters in the other paragraphs.
-    Paragraphs that merely moved change ``new_root`` against ``old_root``, and nothing else.
+    sentences that the other version lacks; a repeated sentence is matched once per copy, first
+    copies first. ``likeness`` is the share of both texts' characters in the other sentences.
+    Sentences that merely moved change ``new_root`` against ``old_root``, and nothing else.
     """
 
     @F.arrow_udf(from_arrow_type(_DIFFERENCE))
@@ -74,15 +80,23 @@ def _trees(versions: pa.Array) -> Iterator[dict]:
 def _build(text: str) -> dict:
     groups, start = [[]], 0
     for paragraph in text.split("\n"):
-        digest, end = sha256(_PARAGRAPH + paragraph.encode()).digest(), start + len(paragraph)
-        groups[-1].append({"hash": digest, "start": start, "end": end})
+        sentences = list(_leaves(paragraph, start))
+        digest = _parent(_PARAGRAPH, sentences)
+        groups[-1].append({"hash": digest, "sentences": sentences})
         if digest[0] % _MEAN_SECTION_LENGTH == 0 or not paragraph.strip():
             groups.append([])
-        start = end + 1
+        start += len(paragraph) + 1
     sections = [{"hash": _parent(_SECTION, own), "paragraphs": own} for own in groups if own]
     return {"root": _parent(_ROOT, sections).hex(), "sections": sections}
 
 
+def _leaves(paragraph: str, start: int) -> Iterator[dict]:
+    for sentence in _SENTENCES.findall(paragraph) or [""]:
+        end = start + len(sentence)
+        yield {"hash": sha256(_SENTENCE + sentence.encode()).digest(), "start": start, "end": end}
+        start = end
+
+
 def _parent(level: bytes, children: list[dict]) -> bytes:
     return sha256(level + b"".join([child["hash"] for child in children])).digest()
 
@@ -90,20 +104,21 @@ def _parent(level: bytes, children: list[dict]) -> bytes:
 def _difference(old: dict, new: dict) -> tuple:
     if old["root"] == new["root"]:
         return old["root"], new["root"], 1.0, [], []
-    old_leaves = _paragraphs(_unmatched(old["sections"], new["sections"]))
-    new_leaves = _paragraphs(_unmatched(new["sections"], old["sections"]))
-    removed, added = _unmatched(old_leaves, new_leaves), _unmatched(new_leaves, old_leaves)
-    total = _length(_paragraphs(old["sections"] + new["sections"]))
+    removed, added = [old], [new]
+    for level in _LEVELS:
+        ours, theirs = _children(removed, level), _children(added, level)
+        removed, added = _unmatched(ours, theirs), _unmatched(theirs, ours)
+    total = _length(reduce(_children, _LEVELS, [old, new]))
     likeness = 1 - _length(removed + added) / total if total else 0.0
     return old["root"], new["root"], likeness, _ranges(removed), _ranges(added)
 
 
-def _paragraphs(sections: list[dict]) -> list[dict]:
-    return [paragraph for section in sections for paragraph in section["paragraphs"]]
+def _children(nodes: list[dict], level: str) -> list[dict]:
+    return [child for node in nodes for child in node[level]]
 
 
-def _length(paragraphs: list[dict]) -> int:
-    return sum(paragraph["end"] - paragraph["start"] for paragraph in paragraphs)
+def _length(sentences: list[dict]) -> int:
+    return sum(sentence["end"] - sentence["start"] for sentence in sentences)
 
 
 def _unmatched(nodes: list[dict], others: list[dict]) -> list[dict]:
@@ -116,10 +131,10 @@ def _unmatched(nodes: list[dict], others: list[dict]) -> list[dict]:
     return unmatched
 
 
-def _ranges(paragraphs: list[dict]) -> list[tuple[int, int]]:
-    """Join the ranges of neighbouring paragraphs."""
+def _ranges(sentences: list[dict]) -> list[tuple[int, int]]:
+    """Join the ranges of sentences that have at most a line break between them."""
     ranges = []
-    for paragraph in paragraphs:
-        follows = ranges and ranges[-1][1] + 1 == paragraph["start"]
-        ranges.append((ranges.pop()[0] if follows else paragraph["start"], paragraph["end"]))
+    for sentence in sentences:
+        follows = ranges and sentence["start"] - ranges[-1][1] <= 1
+        ranges.append((ranges.pop()[0] if follows else sentence["start"], sentence["end"]))
     return ranges

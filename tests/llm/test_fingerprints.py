@@ -50,5 +50,23 @@ def test_likeness_is_the_share_of_characters_in_common_paragraphs(spark):
         assert found.likeness == pytest.approx(expected)
 
 
+def test_an_edit_inside_a_long_paragraph_marks_only_its_sentences(spark):
+    sentences = [prose(seed, 8) + ("! ", "。", "... ", "? ")[seed % 4] for seed in range(100)]
+    old, new = "".join(sentences), "".join([*sentences[:40], "Changed. ", *sentences[42:]])
+    found, gone = differences(spark, [(old, new)])[old, new], "".join(sentences[40:42])
+    assert [old[start:end] for start, end in found.removed] == [gone]
+    assert [new[start:end] for start, end in found.added] == ["Changed. "]
+    assert found.likeness == pytest.approx(2 * (len(old) - len(gone)) / len(old + new))
+
+
+def test_the_leaves_cover_every_character(spark):
+    draw = random.Random(0)
+    texts = ["".join(draw.choices("a😀.!。 \r\n\u2028", k=size)) for size in range(200)]
+    for text, tree in documents(spark, texts).select("text", merkle_tree("text")).collect():
+        paragraphs = [each.sentences for section in tree.sections for each in section.paragraphs]
+        lines = ["".join(text[leaf.start : leaf.end] for leaf in leaves) for leaves in paragraphs]
+        assert "\n".join(lines) == text
+
+
 def test_an_empty_table_stays_empty(spark):
     assert documents(spark, []).select(merkle_tree("text"), compare("text", "text")).collect() == []
