@@ -33,14 +33,14 @@ def shard_of(key: Column, weights: Sequence[float]) -> Column:
 def assign_shards(docs: DataFrame, weights: Sequence[float], *, key: str = "doc_id") -> DataFrame:
     """Add ``shard``, and ``slot``: the row's place in its shard, gapless from 0.
 
-    Rows with one ``key``, null included, share a shard. Slots follow a hash of ``doc_id``, which
-    shuffles each shard and lets many tasks number it, even if one key fills it. Rows that tie on
-    ``doc_id`` are ordered by their content; repeated rows all stay and get neighbouring slots.
-    Texts play no other part, and an empty table stays empty.
+    Rows with one ``key``, null included, share a shard. Slots follow a hash of the whole row, which
+    shuffles each shard and lets many tasks number it, even if one key or one id fills it. Repeated
+    rows all stay and get neighbouring slots. Texts play no other part, whatever their length, and
+    an empty table stays empty.
     """
-    rows = packed(docs, shard=shard_of(F.col(key), weights), place=F.xxhash64("doc_id"))
-    rows = rows.withColumn("content", F.xxhash64(F.col("row").cast("string")))
-    rows = with_offset(rows, "shard", F.lit(1), ["place", "content"])
+    rows = packed(docs, shard=shard_of(F.col(key), weights), key=F.xxhash64(key))
+    rows = rows.withColumn("place", F.xxhash64(F.col("row").cast("string")))
+    rows = with_offset(rows, "shard", F.lit(1), ["place", "key"])
     return unpacked(rows, shard=F.col("shard"), slot=F.col("offset"))
 
 
