@@ -28,11 +28,18 @@ from lagwood.workspace import stage
 
 # A set weighs at least this much in its group, which bounds the number of members.
 _LEAST_WEIGHT = 512
+# Above this many groups of one anchor, linking them beforehand is cheaper than letting all meet.
+_CROWDED_GROUPS = 32
 _VERSION = ["doc_id", "text_hash"]
 
 
 def jaccard_components(
-    docs: DataFrame, *, n: int = 5, percent: int = 80, group_shingles: int = 1 << 18
+    docs: DataFrame,
+    *,
+    n: int = 5,
+    percent: int = 80,
+    group_shingles: int = 1 << 18,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link documents whose sets of ``n``-word shingles are at least ``percent`` alike.
 
@@ -42,7 +49,9 @@ def jaccard_components(
 
     Copies and twins cost no more than one set. A family of otherwise different near copies is cut
     into groups of about ``group_shingles``, which meet two at a time all over the cluster. Each
-    meeting is a product of bit matrices and returns a row per document, never its pairs.
+    meeting is a product of bit matrices and returns a row per document, never its pairs. Without
+    ``count_links`` there is no ``n_links``, and groups known to be connected need not meet: the
+    components are the same, and a closely linked family costs in proportion to its size.
 
     Rows without an id are left out. Of rows that share an id, the one with the largest set counts;
     ``text_hash`` names it. A similarity of exactly ``percent`` links. Long texts count whole, other
@@ -63,8 +72,11 @@ def jaccard_components(
         sets = stage(_linkable_sets(texts, profiles, classes, n, percent))
         twins = stage(_twins(sets, percent))
         leaders = twins.where(F.col("doc_id") == F.col("leader")).select("doc_id", "n_twins")
-        groups = stage(_groups(sets.join(leaders, "doc_id"), percent, group_shingles))
-        return _spread_to_documents(profiles, classes, twins, stage(_links(groups, percent)))
+        members = stage(_members(sets.join(leaders, "doc_id"), percent, group_shingles))
+        search = _all_links if count_links else _connecting_links
+        links = stage(search(members, percent, group_shingles))
+        found = _spread_to_documents(profiles, classes, twins, links)
+        return found if count_links else found.drop("n_links")
 
     return in_steps(docs.sparkSession, build)
 
@@ -74,7 +86,7 @@ def drop_near_duplicates(docs: DataFrame, *, n: int = 5, percent: int = 80) -> D
 
     Rows without an id link to nothing and all stay.
     """
-    components = jaccard_components(docs, n=n, percent=percent)
+    components = jaccard_components(docs, n=n, percent=percent, count_links=False)
     firsts = components.where(F.col("doc_id") == F.col("component_id")).select(*_VERSION)
     rows = packed(docs, doc_id=F.col("doc_id").cast("bigint"), text_hash=F.xxhash64("text"))
     kept = unpacked(rows.join(firsts, _VERSION, "left_semi").dropDuplicates(_VERSION))
@@ -125,12 +137,12 @@ def _twins(sets: DataFrame, percent: int) -> DataFrame:
     return joined.select("doc_id", "leader", "n_twins", "alike")
 
 
-def _groups(members: DataFrame, percent: int, group_shingles: int) -> DataFrame:
-    """Partition the sets, and store each group's ``row`` of the matrix and its ``probes``.
+def _members(sets: DataFrame, percent: int, group_shingles: int) -> DataFrame:
+    """Give each set the ``anchor`` and ``place`` that decide its group, and its ``probes``.
 
-    Near copies have the same least shingle among those of typical frequency, which excludes both
-    their edits and boilerplate. Where that gathers too many sets, they are dealt into
-    groups by a hash, which keeps together those that share a rare shingle.
+    Near copies have the same anchor: the least shingle among those of typical frequency, which
+    excludes both their edits and boilerplate. Where that gathers too many sets, they are dealt into
+    groups by their place, a hash that keeps together those that share a rare shingle.
 
     Two linked sets always meet among their rarest shingles, counting one more than each may miss.
     These are the probes, the only columns by which the matrix has to be searched.
@@ -140,7 +152,7 @@ def _groups(members: DataFrame, percent: int, group_shingles: int) -> DataFrame:
     weight = F.greatest("n_shared", F.lit(_LEAST_WEIGHT))
     is_rare = 8 * ranked[0]["count"] * weight <= group_shingles
     n_probes = F.col("n_shared") - F.ceil(percent * F.col("size") / 100) + 1
-    sets = members.withColumn("median", ranked[F.expr("size(ranked) div 2")]["count"]).select(
+    return sets.withColumn("median", ranked[F.expr("size(ranked) div 2")]["count"]).select(
         F.array_min(typical["shingle"]).alias("anchor"),
         F.xxhash64(F.when(is_rare, ranked[0]["shingle"]).otherwise(F.col("doc_id"))).alias("place"),
         "doc_id",
@@ -149,17 +161,62 @@ def _groups(members: DataFrame, percent: int, group_shingles: int) -> DataFrame:
         ranked["shingle"].alias("shingles"),
         F.slice(ranked["shingle"], 1, n_probes).alias("probes"),
         weight.alias("weight"),
+        F.lit(False).alias("connected"),
     )
-    sets = stage(sets)
+
+
+def _all_links(members: DataFrame, percent: int, group_shingles: int) -> DataFrame:
+    """Find every link, but for those among ``connected`` members of one anchor."""
+    groups = stage(_groups(members, group_shingles))
+    return _links(groups, _touching(groups, percent), percent)
+
+
+def _connecting_links(members: DataFrame, percent: int, group_shingles: int) -> DataFrame:
+    """Find enough links to give the components of :func:`_all_links`.
+
+    The groups of a crowded anchor first meet only along a binary tree. Each large component that
+    this finds becomes an anchor of its own, within which the full search has nothing left to find.
+    """
+
+    def heavier_than(n_groups: int, rows: DataFrame, key: str) -> DataFrame:
+        totals = rows.groupBy(key).agg(F.sum("weight").alias("total"))
+        return stage(totals.where(F.col("total") > n_groups * group_shingles).select(key))
+
+    crowded = heavier_than(_CROWDED_GROUPS, members, "anchor")
+    if crowded.isEmpty():
+        return _all_links(members, percent, group_shingles)
+    groups = stage(_groups(members.join(crowded, "anchor"), group_shingles))
+    tree = groups.where(F.col("parent") != F.col("family")).select("parent", "group")
+    first = stage(_links(groups, tree.toDF("asker", "group"), percent))
+
+    found = connected_components(first.select("doc_id", "reaches").toDF("a", "b"))
+    found = stage(found.toDF("doc_id", "component"))
+    large = found.join(heavier_than(1, members.join(found, "doc_id"), "component"), "component")
+    regrouped = members.join(large, "doc_id", "left").withColumns(
+        {"anchor": F.coalesce("component", "anchor"), "connected": F.col("component").isNotNull()}
+    )
+    return first.union(_all_links(stage(regrouped), percent, group_shingles))
+
+
+def _groups(members: DataFrame, group_shingles: int) -> DataFrame:
+    """Partition the sets, and store each group's ``row`` of the matrix and its ``probes``.
+
+    The groups of a ``connected`` anchor are one ``family``, and any other group is a family by
+    itself. ``parent`` is the family above it in a binary tree of its anchor's groups.
+    """
+    anchor = ["anchor", "connected"]
     n_groups = F.ceil(F.sum("weight") / group_shingles).alias("n_groups")
 
+    def family(number: Column) -> Column:
+        return F.xxhash64(*anchor, F.when(~F.col("connected"), number))
+
     @F.arrow_udf(from_arrow_type(GROUP))
     def matrix_row(groups: pa.Array) -> pa.Array:
         return pa.array([pack_group(group.values) for group in groups], GROUP)
 
     return (
-        sets.join(stage(sets.groupBy("anchor").agg(n_groups)), "anchor")
-        .groupBy(F.xxhash64("anchor", F.pmod("place", "n_groups")).alias("group"))
+        members.join(stage(members.groupBy(*anchor).agg(n_groups)), anchor)
+        .groupBy(*anchor, F.pmod("place", "n_groups").alias("number"))
         .agg(
             F.collect_list(F.struct("doc_id", "size", "copies", "shingles")).alias("row"),
             F.array_distinct(F.flatten(F.collect_list("probes"))).alias("probes"),
@@ -167,28 +224,48 @@ def _groups(members: DataFrame, percent: int, group_shingles: int) -> DataFrame:
             F.max("size").alias("largest"),
         )
         .withColumn("row", matrix_row("row"))
+        .withColumn("group", F.xxhash64(*anchor, "number"))
+        .withColumn("family", family(F.col("number")))
+        .withColumn("parent", family(F.shiftright("number", 1)))
     )
 
 
-def _links(groups: DataFrame, percent: int) -> DataFrame:
-    """Ask each group about itself and about those that its probes touch, each pair only once.
+def _touching(groups: DataFrame, percent: int) -> DataFrame:
+    """Pair each ``group`` with the other families that share a probe with it, each pair only once.
 
-    Returns ``n_links`` and a set that it ``reaches`` for every linked set, in one or more rows.
+    A lone group is the ``asker`` of a large family, and so meets only those that it touches there.
     """
-    columns = groups.select("group", "smallest", "largest", F.explode("probes").alias("shingle"))
-    askers = columns.toDF("asker", "its_smallest", "its_largest", "shingle")
+    probe = F.explode("probes").alias("shingle")
+    columns = groups.select(probe, "connected", "family", "smallest", "largest", "group")
+    askers = (
+        columns.groupBy("shingle", "connected", "family")
+        .agg(F.min("smallest"), F.max("largest"))
+        .toDF("shingle", "its_connected", "asker", "its_smallest", "its_largest")
+    )
+    of_one_kind = F.col("connected") == F.col("its_connected")
+    asks = F.when(of_one_kind, F.col("asker") < F.col("family")).otherwise(F.col("connected"))
     shortest, longest = F.least("largest", "its_largest"), F.greatest("smallest", "its_smallest")
-    foreign = (
+    return (
         columns.join(askers.hint("merge"), "shingle")
-        .where((F.col("asker") < F.col("group")) & (100 * shortest >= percent * longest))
+        .where(asks & (100 * shortest >= percent * longest))
         .select("asker", "group")
         .distinct()
-        .join(groups.select("group", "row").toDF("asker", "queries"), "asker")
+    )
+
+
+def _links(groups: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """Search each group for its own members, and for those of the families paired with it.
+
+    Returns ``n_links`` and a set that it ``reaches`` for every linked set, in one or more rows.
+    """
+    foreign = (
+        pairs.join(groups.select("family", "row").toDF("asker", "queries"), "asker")
         .repartition(parallelism(groups.sparkSession), "group")
         .join(groups.select("group", "row").hint("merge"), "group")
         .select("row", "queries")
     )
-    own = groups.where(F.size("row.ids") > 1).select("row", F.lit(None).alias("queries"))
+    unexplored = groups.where(~F.col("connected") & (F.size("row.ids") > 1))
+    own = unexplored.select("row", F.lit(None).alias("queries"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

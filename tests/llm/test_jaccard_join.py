@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from lagwood.llm import shingles
+from lagwood.llm import jaccard_join, shingles
 from lagwood.llm.components import connected_components
 from lagwood.llm.jaccard_join import drop_near_duplicates, jaccard_components
 from tests.llm.corpora import (
@@ -74,6 +74,30 @@ def test_components_and_link_counts_equal_those_of_all_pairs(spark, n, percent,
     assert {i: row[1:4] for i, row in found.items()} == all_pairs(texts, n, percent)
 
 
+def test_components_are_the_same_when_connected_groups_do_not_meet(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_CROWDED_GROUPS", 1)
+    texts = crowded_corpus()
+    found = jaccard_components(documents(spark, texts), group_shingles=2000, count_links=False)
+    assert "n_links" not in found.columns
+    expected = {i: facts[:2] for i, facts in all_pairs(texts, 5, 80).items()}
+    assert {i: row[1:3] for i, row in by_id(found).items()} == expected
+
+
+def test_a_family_of_near_copies_takes_about_one_meeting_per_group(spark, monkeypatch):
+    meetings, search = [], jaccard_join._links
+
+    def counting(groups, pairs, percent):
+        meetings.append(pairs.join(groups.select("family").toDF("asker"), "asker").count())
+        return search(groups, pairs, percent)
+
+    monkeypatch.setattr(jaccard_join, "_links", counting)
+    texts = [f"{prose(n % 40, 3)} {prose(99, 200)} {prose(50 + n // 40, 3)}" for n in range(1600)]
+    docs = documents(spark, texts)
+    found = jaccard_components(docs, group_shingles=16 * 512, count_links=False).collect()
+    assert [row.component_id for row in found] == [0] * len(texts)
+    assert sum(meetings) <= 2 * len(texts) / 16
+
+
 def test_a_similarity_exactly_at_the_threshold_links(spark):
     ours, theirs = prose(0, 103).split(), prose(1, 103).split()
     texts = [" ".join(words) for words in (ours, ours[:88], theirs, theirs[:87])]
