@@ -15,11 +15,12 @@ from itertools import cycle, islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lagwood.llm.arrays import mix, runs
-from lagwood.llm.frames import packed, unpacked, with_offset, with_text
+from lagwood.llm.catalog import ENTRY, Catalog
+from lagwood.llm.frames import unpacked, with_offset, with_text
 from lagwood.session import parallelism
 from lagwood.workspace import stage
 
@@ -27,25 +28,24 @@ from lagwood.workspace import stage
 MAX_SOURCES = 1_000_000
 
 _WORD = r"[^\x20\x09-\x0D]+"
-_DOCUMENT = ["doc_key", "copy"]
 
 
 @dataclass(frozen=True)
 class Mixture:
-    """The plan of a mix of ``docs``.
+    """The plan of a mix of the documents in ``catalog``.
 
     ``sizes`` has a row per document. ``manifest`` has a row per stretch of a document in a slot:
     ``shard``, ``slot``, ``position`` in the slot, ``epoch``, ``first_word`` and ``n_words``.
     """
 
-    docs: DataFrame
+    catalog: Catalog
     sizes: DataFrame
     manifest: DataFrame
 
     def usage(self) -> DataFrame:
         """Return each document's ``size`` and words ``taken``, and its source's size and target."""
-        taken = self.manifest.groupBy(*_DOCUMENT).agg(F.sum("n_words").alias("taken"))
-        used = self.sizes.join(taken, _DOCUMENT, "left").fillna({"taken": 0})
+        taken = self.manifest.groupBy(*ENTRY).agg(F.sum("n_words").alias("taken"))
+        used = self.sizes.join(taken, ENTRY, "left").fillna({"taken": 0})
         return used.select("doc_id", "size", "source_size", "target", "taken", "source")
 
     def blocks(self) -> DataFrame:
@@ -62,7 +62,7 @@ class Mixture:
         )
 
     def documents(self) -> DataFrame:
-        """Return the mix as rows of ``docs``, one for every epoch that takes some of a document.
+        """Return the mix as rows of the input, one for every epoch that takes some of a document.
 
         A document that an epoch takes only in part has just those words, with their spacing.
         """
@@ -81,9 +81,8 @@ class Mixture:
 
     def _stretches(self, *columns: str) -> DataFrame:
         stretches = F.sort_array(F.collect_list(F.struct("first_word", "n_words", *columns)))
-        wanted = self.manifest.groupBy(*_DOCUMENT, "size").agg(stretches.alias("stretches"))
-        distinct = packed(self.docs, doc_key=_doc_key()).dropDuplicates(["doc_key"])
-        return distinct.join(wanted, "doc_key")
+        wanted = self.manifest.groupBy(*ENTRY, "size").agg(stretches.alias("stretches"))
+        return self.catalog.fetch(wanted)
 
 
 def mix_sources(
@@ -108,12 +107,10 @@ def mix_sources(
     often it is repeated. An empty table gives an empty mix.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("bigint")
-    measured = docs.select(_doc_key().alias("doc_key"), "doc_id", "source", size.alias("size"))
-    copy = F.row_number().over(Window.partitionBy("doc_key").orderBy("doc_key"))
-    measured = stage(measured.withColumn("copy", copy))
-    sources = _plan_sources(measured, weights, total_words, max_epochs)
+    catalog = Catalog.of(docs, doc_id=F.col("doc_id"), source=F.col("source"), size=size)
+    sources = _plan_sources(catalog.entries, weights, total_words, max_epochs)
     named = F.broadcast(docs.sparkSession.createDataFrame(sources))
-    sizes = measured.join(named, F.col("source").eqNullSafe(F.col("name"))).drop("name")
+    sizes = catalog.entries.join(named, F.col("source").eqNullSafe(F.col("name"))).drop("name")
 
     # Written out, because Spark would take the slots for as few as their shards and broadcast them.
     slots = stage(_slots(docs.sparkSession, sources, block_words, blocks_per_shard, seed))
@@ -124,7 +121,7 @@ def mix_sources(
         .where(F.col("n_words") > 0)
         .drop("source_no", "length")
     )
-    return Mixture(docs, sizes, manifest)
+    return Mixture(catalog, sizes, manifest)
 
 
 def share_targets(caps: Sequence[int], weights: Sequence[float], total: int) -> list[Fraction]:
@@ -178,12 +175,6 @@ def permute(index: np.ndarray, size: np.ndarray, key: np.ndarray) -> np.ndarray:
     return values.view(np.int64)
 
 
-def _doc_key() -> Column:
-    """Tell rows apart by id and content, so that only true repeats share a key."""
-    content = F.xxhash64(F.isnull("source"), F.isnull("text"), F.struct("*").cast("string"))
-    return F.concat_ws(":", "doc_id", content)
-
-
 def _cut(words: Column, stretch: Column) -> Column:
     return F.slice(words, stretch["first_word"] + 1, stretch["n_words"])
 
@@ -208,8 +199,8 @@ def _plan_sources(
 
 def _pack(sizes: DataFrame, block_words: int, seed: int) -> DataFrame:
     """Return the stretch of each document in each block of its source."""
-    rows = sizes.where(F.col("size") > 0).select(*_DOCUMENT, "doc_id", "source_no", "size")
-    rows = rows.withColumn("place", F.xxhash64(F.lit(seed), *_DOCUMENT))
+    rows = sizes.where(F.col("size") > 0).select(*ENTRY, "doc_id", "source_no", "size")
+    rows = rows.withColumn("place", F.xxhash64(F.lit(seed), *ENTRY))
     start, end = F.col("offset"), F.col("offset") + F.col("size")
     blocks = F.expr(f"sequence(offset div {block_words}, (offset + size - 1) div {block_words})")
     block_start = F.col("block") * block_words
@@ -219,7 +210,7 @@ def _pack(sizes: DataFrame, block_words: int, seed: int) -> DataFrame:
         "first_word": first - start,
         "n_words": F.least(end, block_start + block_words) - first,
     }
-    laid_out = with_offset(rows, "source_no", F.col("size"), ["place", *_DOCUMENT])
+    laid_out = with_offset(rows, "source_no", F.col("size"), ["place", *ENTRY])
     in_blocks = laid_out.withColumn("block", F.explode(blocks))
     return in_blocks.withColumns(stretch).drop("place", "offset")
 

@@ -11,7 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lagwood.llm.frames import packed, uniform, unpacked, with_offset
+from lagwood.llm.catalog import ENTRY, Catalog
+from lagwood.llm.frames import uniform, unpacked, with_offset
 
 
 def shard_of(key: Column, weights: Sequence[float]) -> Column:
@@ -34,14 +35,15 @@ def assign_shards(docs: DataFrame, weights: Sequence[float], *, key: str = "doc_
     """Add ``shard``, and ``slot``: the row's place in its shard, gapless from 0.
 
     Rows with one ``key``, null included, share a shard. Slots follow a hash of the whole row, which
-    shuffles each shard and lets many tasks number it, even if one key or one id fills it. Repeated
-    rows all stay and get neighbouring slots. Texts play no other part, whatever their length, and
-    an empty table stays empty.
+    shuffles each shard and lets many tasks number it, even if one key or one row fills it. Repeated
+    rows all stay and are scattered over their shard, so a trainer does not read them back to back.
+    Texts play no other part, whatever their length, and an empty table stays empty.
     """
-    rows = packed(docs, shard=shard_of(F.col(key), weights), key=F.xxhash64(key))
-    rows = rows.withColumn("place", F.xxhash64(F.col("row").cast("string")))
-    rows = with_offset(rows, "shard", F.lit(1), ["place", "key"])
-    return unpacked(rows, shard=F.col("shard"), slot=F.col("offset"))
+    catalog = Catalog.of(docs, shard=shard_of(F.col(key), weights))
+    entries = catalog.entries.withColumn("place", F.xxhash64(*ENTRY))
+    numbered = with_offset(entries, "shard", F.lit(1), ["place", *ENTRY])
+    slots = numbered.select(*ENTRY, "shard", "offset")
+    return unpacked(catalog.fetch(slots), shard=F.col("shard"), slot=F.col("offset"))
 
 
 def write_shards(sharded: DataFrame, folder: str, *, rows_per_file: int = 100_000) -> None:

@@ -96,6 +96,12 @@ def test_repeated_rows_null_ids_long_texts_and_extra_columns(spark):
     assert all(map(keeps_clashing_columns, mixed))
 
 
+def test_every_copy_of_a_much_repeated_row_is_mixed(spark):
+    docs = table(spark, [(1, "a b", "x")] * 9000 + [(2, "c", "x")], SOURCED)
+    mixed = mix_sources(docs, {"x": 1}, total_words=2 * 18_001).documents()
+    assert dict(mixed.groupBy("text").count().collect()) == {"a b": 18_000, "c": 2}
+
+
 def test_an_empty_table_gives_an_empty_mix(spark):
     mixture = mix_sources(table(spark, [], SOURCED), (5, 2, 1))
     assert mixture.usage().count() == mixture.documents().count() == 0
