@@ -78,14 +78,14 @@ def align_series_stream(
 ) -> DataFrame:
     """Match the live signal and price feeds into ``pairs``, whichever side arrives first.
 
-    The lines of one series and time are spread over the square of ``lanes``. Keep that number
-    when resuming.
+    The lines of one series and time are spread over the square of ``lanes``. All lines so far are
+    kept in ``pairs_lines``.
     """
     outputs = Outputs.open(spark, output_dir, "align_series_stream")
     pairs = outputs.path("pairs")
     backfill = Backfill(data_dir, outputs, ["signal_readings", "price_quotes"])
     backfill.run(partial(series.match_feeds, folder=pairs, lanes=lanes))
-    return spark.read.parquet(pairs)
+    return spark.read.parquet(pairs).drop("batch_no")
 
 
 def forecast_stream(

@@ -1,8 +1,8 @@
 """Features, matches and forecasts from the live feeds.
 
 Per-key state functions would hand a series' whole batch to one task. The jobs here keep each
-series' few rows of history in a table instead, and run the batch operators on history and new
-lines together, so a busy series is spread over the cluster like any other.
+series' history in a table instead, and run the batch operators on history and new lines
+together, so a busy series is spread over the cluster like any other.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from lagwood.columns import BASE_FEATURES, LAGS, SERIES
+from lagwood.functions.dates import timestamp
 from lagwood.functions.numeric import nan_to_null
 from lagwood.functions.shaping import each_index
 from lagwood.models.forest import Forest
@@ -21,10 +22,11 @@ from lagwood.operators.feeds import dated
 from lagwood.operators.groups import Groups, top_rows
 from lagwood.operators.running import running_max
 from lagwood.operators.sequences import Sequences
+from lagwood.session import SHUFFLE_CLEANUP, parallelism, temporary_settings
 from lagwood.sources.feeds import with_time
 from lagwood.sources.keyed_table import KeyedTable
-from lagwood.streaming.runtime import append_to, for_each_batch
-from lagwood.workspace import stage
+from lagwood.streaming.runtime import Inbox, for_each_batch
+from lagwood.workspace import complete_subfolders, stage
 
 LANES = 2
 
@@ -37,20 +39,70 @@ def match_feeds(
 ) -> DataStreamWriter:
     """Append each pair of a reading and a quote of equal series and time, once both are there.
 
-    There is no watermark, because either side may come months late.
+    Either side may come months late, so every line is kept, in Parquet files beside ``folder``.
+    Joining those is far cheaper than a state store's lookups and writes for each line. A batch's
+    lines and pairs have folders of their own, so replaying it after a stop changes nothing.
     """
-    return append_to(live_pairs(signal, price, lanes), folder)
+
+    def pairs_of(readings: DataFrame, quotes: DataFrame) -> DataFrame:
+        return live_pairs(readings.where("is_reading"), quotes.where("NOT is_reading"), lanes)
+
+    def step(arrivals: DataFrame, batch_no: int) -> None:
+        spark = arrivals.sparkSession
+        new, earlier = _keep_lines(arrivals, f"{folder.rstrip('/')}_lines", batch_no)
+        if earlier is None:
+            pairs = pairs_of(new, new)
+        else:
+            near = _within_reach(earlier, new)
+            pairs = pairs_of(new, new.unionByName(near)).union(pairs_of(near, new))
+        with temporary_settings(spark, SHUFFLE_CLEANUP):
+            Inbox(spark, folder, pairs.schema.toDDL()).deliver(f"batch_no={batch_no}", pairs)
+
+    def lines(feed: DataFrame, is_reading: bool, *own: str) -> DataFrame:
+        side = F.lit(is_reading).alias("is_reading")
+        return _dated(feed).select(side, *SERIES, "ts", "received_at", *own)
+
+    readings = lines(signal, True, "reading_id", "data_value")
+    quotes = lines(price, False, "quote_id", "price")
+    return for_each_batch(readings.unionByName(quotes, allowMissingColumns=True), step)
+
+
+def _keep_lines(lines: DataFrame, folder: str, batch_no: int) -> tuple[DataFrame, DataFrame | None]:
+    """Store a batch's lines once. Return them, and those of earlier batches if there are any."""
+    spark = lines.sparkSession
+    stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+    names = [f"{number:08d}-{stream_id}" for number in range(batch_no + 1)]
+    if complete_subfolders(spark, folder) not in (names[:-1], names):
+        raise RuntimeError(f"The lines in {folder} are missing or belong to another checkpoint.")
+    Inbox(spark, folder, lines.schema.toDDL()).deliver(names[-1], lines)
+    *earlier, new = (f"{folder}/{name}" for name in names)
+    reader = spark.read.schema(lines.schema)
+    return reader.parquet(new), reader.parquet(*earlier) if earlier else None
+
+
+def _within_reach(earlier: DataFrame, new: DataFrame) -> DataFrame:
+    """Keep the earlier lines within the time that their series' new lines span.
+
+    The span of the whole batch lets the scan skip files.
+    """
+    spans = stage(new.groupBy(*SERIES).agg(F.min("ts").alias("start"), F.max("ts").alias("end")))
+    start, end = spans.agg(F.min("start").cast("string"), F.max("end").cast("string")).first()
+    recent = earlier.where(F.col("ts").between(timestamp(start), timestamp(end)))
+    same_series = [recent[key] == spans[key] for key in SERIES]
+    return recent.join(spans, [*same_series, recent.ts.between(spans.start, spans.end)], "semi")
 
 
 def live_pairs(signal: DataFrame, price: DataFrame, lanes: int) -> DataFrame:
-    """Join the feeds so that no single task or state partition holds a crowded timestamp.
+    """Join the feeds so that no single task holds a crowded timestamp.
 
     Each line takes one of its own feed's ``lanes`` by its id, and is repeated in every lane of the
-    other feed. So each pair meets exactly once, at the price of ``lanes`` times the state.
+    other feed. So each pair meets exactly once, at the price of ``lanes`` times the shuffle.
+    A feed's dates are parsed unless it has its ``ts`` already.
     """
+    on = [*SERIES, "ts", "reading_id_lane", "quote_id_lane"]
 
     def side(feed: DataFrame, line_id: str, other_id: str, value: str, arrival: str) -> DataFrame:
-        return _dated(feed).select(
+        lines = (feed if "ts" in feed.columns else _dated(feed)).select(
             *SERIES,
             "ts",
             line_id,
@@ -59,10 +111,11 @@ def live_pairs(signal: DataFrame, price: DataFrame, lanes: int) -> DataFrame:
             F.pmod(F.hash(line_id), F.lit(lanes)).alias(f"{line_id}_lane"),
             each_index(lanes).alias(f"{other_id}_lane"),
         )
+        return lines.repartition(parallelism(feed.sparkSession), *on)
 
     readings = side(signal, "reading_id", "quote_id", "data_value", "read_at")
     quotes = side(price, "quote_id", "reading_id", "price", "quoted_at")
-    pairs = readings.join(quotes, [*SERIES, "ts", "reading_id_lane", "quote_id_lane"])
+    pairs = readings.join(quotes.hint("merge"), on)
     complete_at = F.greatest("read_at", "quoted_at").alias("complete_at")
     columns = ["reading_id", "quote_id", *SERIES, "ts", "data_value", "price", complete_at]
     return pairs.select(*columns)

@@ -207,3 +207,35 @@ def test_a_table_refuses_a_stream_with_another_checkpoint(spark, odd_data, inbox
     run("one")
     with pytest.raises(StreamingQueryException, match="another checkpoint"):
         run("other")
+
+
+@pytest.mark.parametrize("last_written", ["00000001", "batch_no=1"])
+def test_matching_needs_no_state_store_and_replays_a_half_written_batch(
+    spark, odd_data, tmp_path, monkeypatch, last_written
+):
+    def deliver_then_fail(inbox, name, rows, deliver=Inbox.deliver):
+        deliver(inbox, name, rows)
+        if "/pairs" in inbox.folder and name.startswith(last_written):
+            raise OSError("lost the machine")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Inbox, "deliver", deliver_then_fail)
+        with pytest.raises(StreamingQueryException, match="lost the machine"):
+            streams.align_series_stream(spark, odd_data, tmp_path)
+    found = streams.align_series_stream(spark, odd_data, tmp_path, lanes=3)
+    assert_same_table(found, run_sql(streams_sql.ALIGN_SERIES_STREAM, odd_data))
+    assert not (tmp_path / "progress/state").exists()
+
+
+def test_matching_refuses_the_lines_of_another_checkpoint(spark, odd_data, inbox, tmp_path):
+    tables = LOGS[streams.align_series_stream]
+    for table in tables:
+        inbox(table).deliver("all", read_table(spark, odd_data, table))
+
+    def run(checkpoint):
+        writer = series.match_feeds(*(inbox(table).stream() for table in tables), f"{tmp_path}/out")
+        start(spark, writer, f"{tmp_path}/{checkpoint}").awaitTermination()
+
+    run("one")
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        run("other")
