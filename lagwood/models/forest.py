@@ -18,7 +18,7 @@ from lagwood.functions.numeric import all_finite, signed_log_inverse
 from lagwood.functions.shaping import names_where
 from lagwood.models.errors import MissingInputs, MissingModel
 from lagwood.models.scaler import Scaler
-from lagwood.models.trees import LEAF, Trees
+from lagwood.models.trees import LEAF, CellMemory, Trees
 from lagwood.workspace import exists
 
 logger = logging.getLogger(__name__)
@@ -123,11 +123,12 @@ class Forest:
         if absent := [name for name in self.features if name not in rows.columns]:
             raise MissingInputs(f"The model also needs {', '.join(absent)}.")
         trees = self.trees
+        memory = CellMemory(Trees(*trees.value), len(self.features))
 
         @F.arrow_udf("double")
         def mean_of_trees(*scaled: pa.Array) -> pa.Array:
             x = np.stack([column.to_numpy(zero_copy_only=False) for column in scaled])
-            return pa.array(Trees(*trees.value).mean_prediction(x), from_pandas=True)
+            return pa.array(memory.mean_prediction(Trees(*trees.value), x), from_pandas=True)
 
         raw = F.when(all_finite(self.features), mean_of_trees(*self.scaler.scaled().values()))
         in_price_units = signed_log_inverse if self.target_transform else F.col

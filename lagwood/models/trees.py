@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -15,6 +16,8 @@ _TIE = 1e-7
 _PURE = 1e-12
 # How many (tree, row) pairs are walked at once, so that the work stays in the CPU's cache.
 _WALK_BATCH = 16_384
+# A task remembers predictions in a table of up to 8 MB.
+_REMEMBERED_CELLS = 1 << 20
 
 
 class Nodes(NamedTuple):
@@ -70,6 +73,31 @@ class Trees(NamedTuple):
         return total / len(self.roots)
 
 
+class CellMemory:
+    """Rows between the same thresholds reach the same leaves, so one walk serves them all.
+
+    Where the thresholds make too many such cells, every row is walked. The results are equal.
+    """
+
+    def __init__(self, trees: Trees, n_features: int) -> None:
+        cuts = [np.unique(trees.threshold[trees.feature == k]) for k in range(n_features)]
+        self._shape = [len(own) + 1 for own in cuts]
+        self._cuts = cuts if math.prod(self._shape) <= _REMEMBERED_CELLS else None
+        self._known = None
+
+    def mean_prediction(self, trees: Trees, x: np.ndarray) -> np.ndarray:
+        """Return :meth:`Trees.mean_prediction` of the trees that this memory was made for."""
+        if self._cuts is None:
+            return trees.mean_prediction(x)
+        if self._known is None:
+            self._known = np.full(math.prod(self._shape), np.nan)
+        cell = np.ravel_multi_index(list(map(np.searchsorted, self._cuts, x)), self._shape)
+        unknown = np.flatnonzero(np.isnan(self._known.take(cell)))
+        new, first = np.unique(cell.take(unknown), return_index=True)
+        self._known[new] = trees.mean_prediction(x.take(unknown.take(first), 1))
+        return self._known.take(cell)
+
+
 def keep_freed_memory() -> None:
     """Spare a task the page faults of its many short-lived arrays.
 

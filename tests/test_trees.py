@@ -4,7 +4,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lagwood.models.trees import LEAF, Trees, grow, left_children
+from lagwood.models.trees import LEAF, CellMemory, Trees, grow, left_children
 
 
 def _fit_by_recursion(codes, weight, label, depth):
@@ -54,3 +54,21 @@ def test_a_constant_label_is_never_split():
     label = np.concatenate([np.random.default_rng(1).normal(size=30), [0.1] * 30, [0.0] * 30])
     nodes = _grow(codes, tree, np.ones(90), label, depth=4)
     assert list(np.bincount(nodes.tree)[1:]) == [1, 1]
+
+
+def test_rows_between_the_same_thresholds_are_walked_once(monkeypatch):
+    random = np.random.default_rng(2)
+    codes, label = random.integers(4, size=(3, 500)), random.normal(size=500)
+    trees = _walkable(_grow(codes, np.zeros(500, int), np.ones(500), label, depth=6), 0)
+    x = random.choice([*np.arange(-1, 5, 0.25), np.nan, np.inf, -np.inf], (3, 9000))
+    walk, walked = Trees.mean_prediction, []
+
+    def counted_walk(trees, x):
+        walked.append(x.shape[1])
+        return walk(trees, x)
+
+    monkeypatch.setattr(Trees, "mean_prediction", counted_walk)
+    memory = CellMemory(trees, 3)
+    for batch in np.split(x, [5, 50, 4000], axis=1):
+        assert np.array_equal(memory.mean_prediction(trees, batch), walk(trees, batch))
+    assert sum(walked) <= 4**3
