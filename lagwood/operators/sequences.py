@@ -201,7 +201,12 @@ def _cut_alike(groups: Groups, other: DataFrame, on: str) -> list[DataFrame] | N
     """Cut the heavy rows of both tables at the same values of ``on``; None if that is uneven."""
     sides = [groups.heavy, groups.alike(other).heavy]
     own, theirs = (side.withColumn("_side", F.lit(no)) for no, side in enumerate(sides))
-    both = _cut(groups, own.unionByName(theirs, allowMissingColumns=True), [on])
+    heavy = own.unionByName(theirs, allowMissingColumns=True)
+    # Cutting reads its input twice, and these rows are sifted out of the whole tables. A copy,
+    # written once and read twice, beats the second scan while it holds under a third of all rows.
+    if 2 * groups.census.heavy_rows < groups.census.light_rows:
+        heavy = stage(heavy)
+    both = _cut(groups, heavy, [on])
     n_rows, n_theirs = F.count("*"), F.sum("_side")
     load = F.greatest(n_rows, (n_rows - n_theirs) * n_theirs).alias("load")
     loads = both.groupBy(_BLOCK, *groups.keys, on).agg(load).groupBy(_BLOCK).sum("load")
