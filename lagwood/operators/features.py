@@ -113,16 +113,19 @@ def match_prices(
     quotes: DataFrame,
     keys: Sequence[str] = SERIES,
     prepare: Callable[[Sequences], Sequences] = lambda signal: signal,
+    sizes: DataFrame | None = None,
 ) -> Sequences:
     """Pair readings and quotes of equal time, and add ``row_idx`` and ``price_change``.
 
     The change is taken between successive pairs, so it skips quotes without a reading.
-    ``prepare`` is applied to the whole ordered signal before the match.
+    ``prepare`` is applied to the whole ordered signal before the match. ``sizes`` are the
+    ``group_sizes`` of both feeds together, if known; they spare a scan and only shape the plan.
     """
     signal_keys, price_keys = readings.select(*keys), quotes.select(*keys)
     if signal_keys.dtypes != price_keys.dtypes:
         raise TypeError(f"The feeds' keys differ: {signal_keys.dtypes} and {price_keys.dtypes}.")
-    signal = dated_signal(Groups.of(readings, keys, sized_by=signal_keys.union(price_keys)))
+    sized_by = signal_keys.union(price_keys) if sizes is None else sizes
+    signal = dated_signal(Groups.of(readings, keys, sized_by))
     prices = dated(quotes).withColumn("price", nan_to_null("price"))
     return (
         Sequences.matched(signal, prices, "ts", ("reading_id", "quote_id"), prepare)
@@ -132,13 +135,17 @@ def match_prices(
 
 
 def featured_pairs(
-    readings: DataFrame, quotes: DataFrame, keys: Sequence[str] = SERIES
+    readings: DataFrame,
+    quotes: DataFrame,
+    keys: Sequence[str] = SERIES,
+    sizes: DataFrame | None = None,
 ) -> Sequences:
     """Return every matched pair with features and target, complete or not.
 
     Lags are taken before the match, so they see readings that have no price.
     """
-    return match_prices(readings, quotes, keys, lag_signal).with_columns(**derived_features())
+    pairs = match_prices(readings, quotes, keys, lag_signal, sizes)
+    return pairs.with_columns(**derived_features())
 
 
 def drop_incomplete(pairs: Sequences) -> Sequences:
@@ -153,10 +160,13 @@ def incomplete_rows(pairs: Sequences) -> Sequences:
 
 
 def build_features(
-    readings: DataFrame, quotes: DataFrame, keys: Sequence[str] = SERIES
+    readings: DataFrame,
+    quotes: DataFrame,
+    keys: Sequence[str] = SERIES,
+    sizes: DataFrame | None = None,
 ) -> Sequences:
     """Return the clean feature table. With ``keys=()`` the feeds are one single series."""
-    return drop_incomplete(featured_pairs(readings, quotes, keys))
+    return drop_incomplete(featured_pairs(readings, quotes, keys, sizes))
 
 
 def latest_readings(readings: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:

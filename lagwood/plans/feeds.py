@@ -15,6 +15,7 @@ from lagwood.operators.feeds import (
     number_by_time,
     undated_lines,
 )
+from lagwood.operators.groups import group_sizes
 from lagwood.sources.feeds import Feeds
 from lagwood.sources.keyed_table import KeyedTable
 from lagwood.sources.outputs import Outputs
@@ -83,8 +84,10 @@ def feature_table_refresh(
     outputs = Outputs.open(spark, output_dir, "feature_table_refresh")
     table = KeyedTable(spark, outputs.path("feature_table"), SERIES)
     first_load, delivery = _divide(feeds, delivery_start)
-    table.overwrite(first_load.features().select(*FEATURE_TABLE, F.lit(False).alias("refreshed")))
-    refresh_features(table, feeds, delivery)
+    sizes = group_sizes(first_load.lines, SERIES)
+    features = first_load.features(sizes)
+    table.overwrite(features.select(*FEATURE_TABLE, F.lit(False).alias("refreshed")))
+    refresh_features(table, feeds, delivery, sizes)
     return table.read()
 
 
@@ -99,17 +102,23 @@ def merge_delivery(table: KeyedTable, delivery: Feeds) -> None:
     table.upsert(merged, changed=delivered)
 
 
-def refresh_features(table: KeyedTable, history: Feeds, delivery: Feeds) -> None:
+def refresh_features(
+    table: KeyedTable, history: Feeds, delivery: Feeds, sizes: DataFrame | None = None
+) -> None:
     """Rebuild the series that a delivery touches from ``history``, which includes the delivery.
 
     One late line can renumber all later rows of its series, so a series is replaced whole.
+    With ``sizes``, the ``group_sizes`` from before the delivery, the history is not counted again.
     """
-    touched = stage(dated(delivery.lines).select(*SERIES).distinct())
+    delivered = group_sizes(dated(delivery.lines), SERIES)
+    touched = delivered.select(*SERIES)
+    if sizes is not None:
+        sizes = sizes.join(touched, list(SERIES), "left_semi").unionByName(delivered)
     affected = Feeds(
         history.signal.join(touched, list(SERIES), "left_semi"),
         history.price.join(touched, list(SERIES), "left_semi"),
     )
-    rebuilt = affected.features().select(*FEATURE_TABLE, F.lit(True).alias("refreshed"))
+    rebuilt = affected.features(sizes).select(*FEATURE_TABLE, F.lit(True).alias("refreshed"))
     table.upsert(rebuilt, changed=touched)
 
 

@@ -67,6 +67,6 @@ class Feeds:
         """Keep the lines of both feeds that meet ``condition``."""
         return Feeds(self.signal.where(condition), self.price.where(condition))
 
-    def features(self) -> Sequences:
-        """Build the clean feature table of all series."""
-        return build_features(self.readings, self.quotes)
+    def features(self, sizes: DataFrame | None = None) -> Sequences:
+        """Build the clean feature table of all series, given their ``group_sizes`` if known."""
+        return build_features(self.readings, self.quotes, sizes=sizes)

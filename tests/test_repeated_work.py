@@ -5,7 +5,7 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
-from lagwood.operators.groups import HEAVY_ROWS_SETTING, HEAVY_SHARE_SETTING
+from lagwood.operators.groups import HEAVY_ROWS_SETTING, HEAVY_SHARE_SETTING, Census
 from lagwood.plans import feeds, feeds_sql
 from lagwood.session import temporary_settings
 from lagwood.sources.feeds import Feeds
@@ -66,3 +66,35 @@ def test_heavy_rows_are_copied_only_if_that_is_less_than_a_scan(
 def test_a_refresh_of_long_and_odd_series_equals_a_rebuild(spark, data):
     expected = run_sql(feeds_sql.FEATURE_TABLE_REFRESH, data)
     assert_same_table(feeds.feature_table_refresh(spark, data), expected)
+
+
+@pytest.mark.parametrize(("long_days", "heavy_scans"), [(16, 0), (60, 1 + 2)])
+def test_a_refresh_does_not_count_the_history_again(
+    spark, tmp_path, monkeypatch, long_days, heavy_scans
+):
+    """The heavy series is copied in the first load, but is most of the rebuild, so not there."""
+    data = write_feeds(tmp_path, long_days)
+    history, n_scans = metered(spark, data)
+    monkeypatch.setattr(Feeds, "read", lambda *_: history)
+    feeds.feature_table_refresh(spark, data)
+    assert n_scans() == 4 + heavy_scans
+
+
+def test_a_series_can_become_heavy_through_a_small_delivery(spark, tmp_path, monkeypatch):
+    taken, take = [], Census.take
+
+    def take_and_note(rows, keys):
+        taken.append(take(rows, keys))
+        return taken[-1]
+
+    monkeypatch.setattr(Census, "take", take_and_note)
+    feeds.feature_table_refresh(spark, write_feeds(tmp_path, long_days=52))
+    assert [census.heavy_rows for census in taken] == [0, 2 * (52 + 3)]
+
+
+@pytest.mark.parametrize(("start", "refreshed"), [("2000-01-01", True), ("2100-01-01", False)])
+def test_the_first_load_or_the_delivery_may_be_empty(spark, data, start, refreshed):
+    found = feeds.feature_table_refresh(spark, data, delivery_start=start).toArrow()
+    expected = run_sql(feeds_sql.FEATURE_TABLE_REFRESH, data)
+    assert_same_table(found.drop_columns("refreshed"), expected.drop_columns("refreshed"))
+    assert set(found["refreshed"].to_pylist()) == {refreshed}
