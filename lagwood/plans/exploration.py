@@ -22,6 +22,7 @@ from lagwood.operators.sequences import Sequences
 from lagwood.operators.splits import number_rows
 from lagwood.sources.feeds import Feeds
 from lagwood.sources.outputs import Outputs
+from lagwood.workspace import stage
 
 _FEATURES_AND_TARGET = (*EXTENDED_FEATURES, TARGET)
 
@@ -34,16 +35,10 @@ def exploration_report(
     Writes ``shape``, ``head``, ``change_against_target``, ``target_histogram`` and
     ``target_density``.
     """
-    described = with_distribution_totals(number_rows(_features(spark, data_dir)), TARGET)
+    numbered = number_rows(_features(spark, data_dir).with_staged_blocks())
+    described = with_distribution_totals(numbered, TARGET)
     features = described.staged(*FEATURE_TABLE, "position", *DISTRIBUTION_TOTALS)
-    Outputs.open(spark, output_dir, "exploration_report").tables(
-        shape=views.shape(features.select(*FEATURE_TABLE)),
-        head=features.where(F.col("position") < views.HEAD_ROWS).select(*FEATURE_TABLE),
-        change_against_target=features.select("row_idx", "change_prev", TARGET),
-        target_histogram=histogram(features, TARGET, TARGET_BINS),
-        target_density=density_curve(features, TARGET, TARGET_BINS),
-    )
-    return features.rows.groupBy(*SERIES).agg(
+    per_series = features.rows.groupBy(*SERIES).agg(
         F.count("*").alias("n_rows"),
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
@@ -51,6 +46,15 @@ def exploration_report(
         correlation(TARGET, "pct_change").alias("corr_target_pct"),
         correlation("change_prev", "pct_change").alias("corr_change_pct"),
     )
+    report = stage(per_series)
+    Outputs.open(spark, output_dir, "exploration_report").tables(
+        shape=views.shape(features.select(*FEATURE_TABLE), counts=report),
+        head=features.where(F.col("position") < views.HEAD_ROWS).select(*FEATURE_TABLE),
+        change_against_target=features.select("row_idx", "change_prev", TARGET),
+        target_histogram=histogram(features, TARGET, TARGET_BINS),
+        target_density=density_curve(features, TARGET, TARGET_BINS),
+    )
+    return report
 
 
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,12 +4,13 @@ import math
 from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from lagwood.operators.groups import HEAVY_ROWS_SETTING, HEAVY_SHARE_SETTING, Census
-from lagwood.plans import feeds, feeds_sql
+from lagwood.plans import exploration, exploration_sql, feeds, feeds_sql
 from lagwood.session import temporary_settings
 from lagwood.sources.feeds import Feeds
-from tests.support import assert_same_table, run_sql, write_table
+from tests.support import assert_same_table, run_sql, tuples, write_table
 
 EARLY, LATE = datetime(2023, 11, 1), datetime(2023, 12, 2)
 
@@ -41,6 +42,27 @@ def data(tmp_path):
     return write_feeds(tmp_path / "data")
 
 
+@pytest.fixture
+def no_data(tmp_path):
+    for name in ("signal_readings", "price_quotes"):
+        write_table(tmp_path / "data", name, [])
+    return str(tmp_path / "data")
+
+
+@pytest.fixture
+def written_plans(spark, monkeypatch):
+    """The plan of every table that is written, by its path, for inputs too large to broadcast."""
+    plans, write = {}, DataFrameWriter.parquet
+
+    def explain_and_write(writer, path):
+        plans[path] = writer._df._jdf.queryExecution().sparkPlan().toString()
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield plans
+
+
 def metered(spark, data_dir):
     """Return the feeds, and a function that tells how many times over they have been read."""
     stored, n_read = Feeds.read(spark, data_dir), spark.sparkContext.accumulator(0)
@@ -98,3 +120,28 @@ def test_the_first_load_or_the_delivery_may_be_empty(spark, data, start, refresh
     expected = run_sql(feeds_sql.FEATURE_TABLE_REFRESH, data)
     assert_same_table(found.drop_columns("refreshed"), expected.drop_columns("refreshed"))
     assert set(found["refreshed"].to_pylist()) == {refreshed}
+
+
+def test_the_report_reuses_its_features_and_counts(spark, data, tmp_path, written_plans):
+    exploration.exploration_report(spark, data, f"{tmp_path}/out")
+    # Light series are matched once, a heavy one for its blocks' summary and then for its rows.
+    assert sum("SortMergeJoin" in plan for plan in written_plans.values()) == 3
+    assert "ReadSchema: struct<n_rows:bigint>" in written_plans[f"{tmp_path}/out/shape"]
+
+
+def test_the_report_and_its_side_tables_on_long_and_odd_series(spark, data, tmp_path):
+    report = exploration.exploration_report(spark, data, tmp_path)
+    assert_same_table(report, run_sql(exploration_sql.EXPLORATION_REPORT, data))
+    expected = {
+        "shape": run_sql(exploration_sql.TABLE_SHAPE, data),
+        "head": run_sql(exploration_sql.FEATURE_HEAD, data).drop_columns("n_rows"),
+        "target_histogram": run_sql(exploration_sql.TARGET_HISTOGRAM, data),
+        "target_density": run_sql(exploration_sql.TARGET_DENSITY, data),
+    }
+    for name, rows in expected.items():
+        assert_same_table(spark.read.parquet(f"{tmp_path}/{name}"), rows)
+
+
+def test_the_report_of_empty_feeds_still_has_a_shape(spark, no_data, tmp_path):
+    assert exploration.exploration_report(spark, no_data, tmp_path).count() == 0
+    assert tuples(spark.read.parquet(f"{tmp_path}/shape")) == [(0, 15)]
