@@ -6,11 +6,12 @@ from datetime import date, datetime, timedelta
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from lagwood.operators import views
 from lagwood.operators.groups import HEAVY_ROWS_SETTING, HEAVY_SHARE_SETTING, Census
 from lagwood.plans import exploration, exploration_sql, feeds, feeds_sql
 from lagwood.session import temporary_settings
 from lagwood.sources.feeds import Feeds
-from tests.support import assert_same_table, run_sql, tuples, write_table
+from tests.support import assert_rows, assert_same_table, frame, run_sql, tuples, write_table
 
 EARLY, LATE = datetime(2023, 11, 1), datetime(2023, 12, 2)
 
@@ -145,3 +146,24 @@ def test_the_report_and_its_side_tables_on_long_and_odd_series(spark, data, tmp_
 def test_the_report_of_empty_feeds_still_has_a_shape(spark, no_data, tmp_path):
     assert exploration.exploration_report(spark, no_data, tmp_path).count() == 0
     assert tuples(spark.read.parquet(f"{tmp_path}/shape")) == [(0, 15)]
+
+
+def test_the_grid_reads_its_features_once(spark, data, capsys):
+    grid = exploration.feature_target_grid(spark, data)
+    grid.explain()
+    assert capsys.readouterr().out.count("FileScan") == 1
+    assert_same_table(grid, run_sql(exploration_sql.FEATURE_TARGET_GRID, data))
+
+
+def test_each_feature_has_the_axes_of_its_own_finite_pairs(spark):
+    rows = [(0.0, 7.0, None, 0.0), (4.0, 7.0, math.nan, 1.0), (4.0, 7.0, math.nan, 1.0)]
+    rows += [(math.inf, 7.0, -math.inf, 10.0), (99.0, 99.0, 1.0, None), (-9.0, 0.0, 1.0, math.inf)]
+    features = frame(spark, rows, "a double, b double, c double, price_change double")
+    expected = [("a", 0, 0, 1, 0.0, 0.0), ("a", 1, 1, 2, 4.0, 1.0)]
+    expected += [("b", 1, 0, 3, 7.0, 2 / 3), ("b", 1, 1, 1, 7.0, 10.0)]
+    assert_rows(views.scatter_grid(features, 2, ["a", "b", "c"]), expected)
+    assert views.scatter_grid(features.limit(0), 2, ["a"]).count() == 0
+
+
+def test_empty_feeds_have_an_empty_grid(spark, no_data):
+    assert exploration.feature_target_grid(spark, no_data).count() == 0
